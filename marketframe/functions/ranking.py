@@ -8,6 +8,13 @@ partition numbers its rows locally (one ordered pass); a group that started
 in earlier partitions gets those partitions' counts as an offset.  Only the
 first group of a partition can continue an earlier one, so the offsets table
 has at most one row per partition and is broadcast with a proven bound.
+
+The locally numbered rows are checkpointed to the session's checkpoint
+folder before the offsets are derived.  Adaptive execution may otherwise
+replan the range shuffle (for example as a local shuffle read under a
+broadcast join), and the partition ids seen by the two consumers would no
+longer describe the same contiguous ranges.  The checkpoint also cuts the
+lineage, so a lost executor does not rerun the sampling and the shuffle.
 """
 
 from __future__ import annotations
@@ -20,6 +27,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketframe.session import checkpoint_root
+
 
 def _local_positions(group: str, output: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -49,7 +58,8 @@ def position_within(df: DataFrame, group: str, order: str, output: str = "positi
     schema = T.StructType(
         df.schema.fields + [T.StructField(output, T.LongType()), T.StructField("_pid", T.IntegerType())]
     )
-    local = ordered.mapInPandas(_local_positions(group, output), schema)
+    checkpoint_root(spark)
+    local = ordered.mapInPandas(_local_positions(group, output), schema).checkpoint(eager=True)
 
     stats = local.groupBy("_pid").agg(
         F.min(group).alias("_first"),

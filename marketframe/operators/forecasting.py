@@ -97,7 +97,7 @@ def walk_forward_backtest(bars: DataFrame, k: int = 20) -> DataFrame:
             b = NEXT_DAY_FEATURES[j]
             sums[f"_s_{a}_{b}"] = F.sum(F.col(f"_z_{a}") * F.col(f"_z_{b}")).over(before)
         sums[f"_s_{a}_label"] = F.sum(F.col(f"_z_{a}") * F.col("_z_label")).over(before)
-    last = centred.where(F.col("_rn") > F.col("_n") - 1 - F.lit(k)).withColumns(sums)
+    last = centred.withColumns(sums).where(F.col("_rn") > F.col("_n") - 1 - F.lit(k))
 
     n = F.col("n_train").cast("double")
 

@@ -21,7 +21,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,20 +32,32 @@ from marketframe.session import checkpoint_root
 
 
 def _local_positions(group: str, output: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Number each partition's rows within their group; rows arrive sorted by (group, order).
+
+    Works on Arrow record batches directly, so every other column passes
+    through untouched (NaN stays NaN, null stays null).
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pid = TaskContext.get().partitionId()
         last_group, last_count = None, 0
-        for pdf in batches:
-            if pdf.empty:
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
                 continue
-            keys = pdf[group]
-            local = keys.groupby(keys, sort=False).cumcount().astype("int64") + 1
-            # A group continuing from the previous batch of this partition.
-            if last_group is not None:
-                local = local + (keys == last_group).astype("int64") * last_count
-            last_group = keys.iloc[-1]
-            last_count = int(local.iloc[-1])
-            yield pdf.assign(**{output: local.to_numpy(), "_pid": pid})
+            keys = batch.column(batch.schema.get_field_index(group)).to_numpy(zero_copy_only=False)
+            idx = np.arange(n, dtype=np.int64)
+            starts = np.ones(n, dtype=bool)
+            starts[1:] = keys[1:] != keys[:-1]
+            local = idx - np.maximum.accumulate(np.where(starts, idx, 0)) + 1
+            if last_group is not None and keys[0] == last_group:
+                first_run = np.argmax(starts[1:]) + 1 if starts[1:].any() else n
+                local[:first_run] += last_count
+            last_group, last_count = keys[-1], int(local[-1])
+            yield pa.RecordBatch.from_arrays(
+                batch.columns + [pa.array(local, pa.int64()), pa.array(np.full(n, pid, np.int32), pa.int32())],
+                names=batch.schema.names + [output, "_pid"],
+            )
 
     return run
 
@@ -59,7 +72,7 @@ def position_within(df: DataFrame, group: str, order: str, output: str = "positi
         df.schema.fields + [T.StructField(output, T.LongType()), T.StructField("_pid", T.IntegerType())]
     )
     checkpoint_root(spark)
-    local = ordered.mapInPandas(_local_positions(group, output), schema).checkpoint(eager=True)
+    local = ordered.mapInArrow(_local_positions(group, output), schema).checkpoint(eager=True)
 
     stats = local.groupBy("_pid").agg(
         F.min(group).alias("_first"),

@@ -251,6 +251,14 @@ def _latest_candle_close(decoded_candles: DataFrame) -> DataFrame:
 def decode_feed_payloads(payloads: DataFrame) -> DataFrame:
     """One price record per request: ``request_id, endpoint, symbol, requested_at, received_at, price, error``.
 
+    ``decode_feed_rows`` followed by the removal of redelivered copies.
+    """
+    return dedupe_payloads(decode_feed_rows(payloads))
+
+
+def decode_feed_rows(payloads: DataFrame) -> DataFrame:
+    """One price record per stored row (copies included), as ``decode_feed_payloads`` defines it.
+
     Each endpoint uses its own decoder (quote ``c``; the close of the latest
     candle; the latest intraday close; the first quote-list price); an
     unknown endpoint is ``malformed``.  The table is scanned once: every row
@@ -303,5 +311,4 @@ def decode_feed_payloads(payloads: DataFrame) -> DataFrame:
         .when(ep == "intraday", F.coalesce(F.col("_i_err"), F.lit("malformed")))
         .otherwise(F.when(F.col("_l_ok"), F.lit("no_data")).otherwise(F.lit("malformed")))
     )
-    out = decoded.select(*PASS_THROUGH, F.when(known, F.col("price")).alias("price"), error.alias("error"))
-    return dedupe_payloads(out)
+    return decoded.select(*PASS_THROUGH, F.when(known, F.col("price")).alias("price"), error.alias("error"))

@@ -1,0 +1,74 @@
+"""Versioned table snapshots written from ``foreachBatch``, for exactly-once upserts.
+
+Micro-batch ``b`` reads the newest complete version older than ``b``, merges
+its rows, and writes version ``b`` (replacing a partial one).  A batch that is
+replayed after a failure therefore recomputes the same version from the same
+inputs: no row is lost or applied twice.  A version is complete once its
+``_COMMITTED`` marker exists; readers only ever see complete versions.
+Paths go through the Hadoop file system of the session, so any shared store
+(HDFS, object stores) works.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+MARKER = "_COMMITTED"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+
+
+def _version_dir(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/v={version:012d}"
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    fs, hpath, jvm = _fs(spark, root)
+    if not fs.exists(hpath):
+        return []
+    versions = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)):
+            versions.append(int(name[2:]))
+    return sorted(versions)
+
+
+def latest_before(spark: SparkSession, root: str, version: int) -> int | None:
+    earlier = [v for v in committed_versions(spark, root) if v < version]
+    return earlier[-1] if earlier else None
+
+
+def read_version(spark: SparkSession, root: str, version: int, table: str) -> DataFrame:
+    return spark.read.parquet(f"{_version_dir(root, version)}/{table}")
+
+
+def read_latest(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
+    """The newest committed version of ``table``; an empty table of ``schema`` before the first."""
+    versions = committed_versions(spark, root)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return read_version(spark, root, versions[-1], table)
+
+
+def read_previous(spark: SparkSession, root: str, version: int, table: str, schema: str) -> DataFrame:
+    prev = latest_before(spark, root, version)
+    if prev is None:
+        return spark.createDataFrame([], schema)
+    return read_version(spark, root, prev, table)
+
+
+def write_version(spark: SparkSession, root: str, version: int, tables: dict[str, DataFrame],
+                  commit: bool = True) -> None:
+    """Write every table of one version, then (unless ``commit`` is false) its commit marker."""
+    base = _version_dir(root, version)
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{base}/{name}")
+    if not commit:
+        return
+    fs, _, jvm = _fs(spark, base)
+    fs.create(jvm.org.apache.hadoop.fs.Path(base, MARKER), True).close()

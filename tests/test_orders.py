@@ -159,3 +159,10 @@ def test_list_orders_positions(spark):
     out = {(r.portfolio_id, r.seq): r.position for r in P.list_orders(spark.createDataFrame(rows, ORDER_SCHEMA)).collect()}
     assert out == {(1, 3): 1, (1, 7): 2, (1, 10): 3, (2, 1): 1}
     assert set(ORDER_COLUMNS) <= set(P.list_orders(spark.createDataFrame(rows, ORDER_SCHEMA)).columns)
+
+
+def test_position_within_keeps_nan_and_null(spark):
+    df = spark.createDataFrame([(1, 2, float("nan")), (1, 1, None), (2, 1, 1.5)], "g long, s long, x double")
+    out = {(r.g, r.s): (r.pos, r.x) for r in position_within(df, "g", "s", "pos").collect()}
+    assert out[(1, 1)] == (1, None) and out[(2, 1)] == (1, 1.5)
+    assert out[(1, 2)][0] == 2 and out[(1, 2)][1] != out[(1, 2)][1]

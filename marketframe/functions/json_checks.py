@@ -46,12 +46,33 @@ def is_string(v: Column) -> Column:
 
 
 def is_number_array(v: Column, integers: bool = False) -> Column:
-    """An array whose items are all JSON numbers (whole numbers if ``integers``); no null items."""
+    """An array whose items are all JSON numbers (whole numbers if ``integers``); no null items.
+
+    The merged item type from one ``schema_of_variant`` walk rules out
+    strings, objects and fractions; null items merge away there, so they are
+    counted with ``array_compact`` (no per-item lambda).
+    """
     t = json_type(v)
     if integers:
         shape = t.isin("ARRAY<BIGINT>", "ARRAY<INT>", "ARRAY<VOID>")
     else:
         shape = t.isin(*[f"ARRAY<{n}>" for n in NUMBER_TYPES], "ARRAY<VOID>") | t.startswith("ARRAY<DECIMAL")
     items = F.try_variant_get(v, "$", "array<double>")
-    no_nulls = ~F.exists(items, lambda x: x.isNull())
+    no_nulls = F.size(F.array_compact(items)) == F.size(items)
     return F.coalesce(shape & items.isNotNull() & no_nulls, F.lit(False))
+
+
+# One back-quoted key of an object in a ``schema_of_variant`` text.
+_SCHEMA_KEY = r"`[^`]*`"
+
+
+def all_values_have_schema(v: Column, value_schema: str) -> Column:
+    """True when ``v`` is an object and every value's JSON schema is exactly ``value_schema``.
+
+    One native walk of the object (``schema_of_variant``) and one
+    replacement that deletes every conforming entry, instead of a lambda per
+    entry.  A false answer is only a miss of this fast test: callers fall
+    back to checking the entries one by one.
+    """
+    entry = _SCHEMA_KEY + r": \Q" + value_schema + r"\E(, )?"
+    return F.coalesce(F.regexp_replace(json_type(v), entry, "") == "OBJECT<>", F.lit(False))

@@ -24,6 +24,8 @@ CANDLE_ARRAYS = ["t", "o", "h", "l", "c", "v"]
 INTRADAY_FIELDS = ["open", "high", "low", "close", "volume"]
 TIME_SERIES = "Time Series (1min)"
 INTRADAY_SCHEMA = "map<string,struct<open:string,high:string,low:string,close:string,volume:string>>"
+# How schema_of_variant writes an entry whose five fields are all strings.
+ENTRY_SCHEMA = "OBJECT<close: STRING, high: STRING, low: STRING, open: STRING, volume: STRING>"
 ERRORS = ("request_failed", "malformed", "no_data", "provider_message")
 PASS_THROUGH = ["request_id", "endpoint", "symbol", "requested_at", "received_at"]
 
@@ -67,7 +69,8 @@ def _intraday_parts(v: Column) -> dict[str, Column]:
     """Intermediate intraday columns; kept as columns so each is computed once per row."""
     ts = J.field(v, f'$["{TIME_SERIES}"]')
     entries = F.try_variant_get(ts, "$", "map<string,variant>")
-    entry_ok = F.forall(
+    exact = J.all_values_have_schema(ts, ENTRY_SCHEMA)
+    entry_ok = exact | F.forall(
         F.map_values(entries),
         lambda x: F.coalesce(
             J.is_string(J.field(x, "$.open")) & J.is_string(J.field(x, "$.high"))

@@ -14,14 +14,14 @@ from marketframe.operators import bars as B
 from marketframe.operators import candles as C
 from marketframe.operators import feed_stats as S
 from marketframe.operators import feeds as D
-from marketframe.sources.tables import read_table, write_job_table
+from marketframe.sources.tables import read_table, spread, write_job_table
 
 DEFAULT_SYMBOLS = ["QZV", "XJQ"]
 DEFAULT_AS_OF = "2024-07-01 00:00:00"
 
 
 def payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feed_payloads")
+    return spread(read_table(spark, data_dir, "feed_payloads"))
 
 
 def _endpoint(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:

@@ -72,14 +72,24 @@ def classify_raw_bars(raw: DataFrame) -> DataFrame:
 
 
 def _resolved_keys(valid: DataFrame) -> DataFrame:
-    """One row per (symbol, date) with the smallest and greatest distinct value tuple.
+    """One row per (symbol, date): ``_same`` when all its rows carry the same values, and those values.
 
-    Equal tuples mean every row of the key is the same bar (null equals null,
-    NaN equals NaN); different tuples mean a conflict.  min/max are mergeable,
-    so a key repeated a million times aggregates map-side before the shuffle.
+    Rows agree when, column by column, the smallest and greatest value are
+    equal (NaN equals NaN in Spark) and the column is null in all rows or in
+    none.  These are plain min/max/count aggregates, so the step stays on the
+    hash-aggregation path and combines map-side: a key repeated a million
+    times costs one partial row per task.
     """
-    values = F.struct(*[F.col(c) for c in VALUE_COLUMNS])
-    return valid.groupBy("symbol", "_date").agg(F.min(values).alias("_lo"), F.max(values).alias("_hi"))
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for c in VALUE_COLUMNS:
+        aggs += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}"), F.count(c).alias(f"_n_{c}")]
+    keyed = valid.groupBy("symbol", "_date").agg(*aggs)
+    same = F.lit(True)
+    for c in VALUE_COLUMNS:
+        same = same & F.col(f"_min_{c}").eqNullSafe(F.col(f"_max_{c}")) & (
+            (F.col(f"_n_{c}") == 0) | (F.col(f"_n_{c}") == F.col("_rows"))
+        )
+    return keyed.select("symbol", "_date", same.alias("_same"), *[F.col(f"_min_{c}").alias(c) for c in VALUE_COLUMNS])
 
 
 def clean_bars(raw: DataFrame) -> DataFrame:
@@ -89,11 +99,11 @@ def clean_bars(raw: DataFrame) -> DataFrame:
     null and NaN included.
     """
     valid = classify_raw_bars(raw).where(F.col("reason").isNull())
-    resolved = _resolved_keys(valid).where(F.col("_lo").eqNullSafe(F.col("_hi")))
+    resolved = _resolved_keys(valid).where(F.col("_same"))
     return resolved.select(
         "symbol",
         F.col("_date").alias("date"),
-        *[F.col(f"_lo.{c}").alias(c) for c in ["open", "high", "low", "close", "adj_close", "volume"]],
+        *["open", "high", "low", "close", "adj_close", "volume"],
     )
 
 
@@ -105,7 +115,7 @@ def quarantined_bars(raw: DataFrame) -> DataFrame:
     classified = classify_raw_bars(raw)
     invalid = classified.where(F.col("reason").isNotNull())
     valid = classified.where(F.col("reason").isNull())
-    conflict_keys = _resolved_keys(valid).where(~F.col("_lo").eqNullSafe(F.col("_hi"))).select("symbol", "_date")
+    conflict_keys = _resolved_keys(valid).where(~F.col("_same")).select("symbol", "_date")
     conflicts = valid.join(conflict_keys, ["symbol", "_date"], "left_semi").withColumn("reason", F.lit("conflict"))
     return (
         invalid.unionByName(conflicts)

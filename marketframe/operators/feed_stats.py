@@ -43,10 +43,12 @@ def outcome():
 
 
 def feed_error_summary(decoded: DataFrame) -> DataFrame:
-    """Requests per (endpoint, outcome) and their share of the endpoint's requests."""
-    counts = decoded.groupBy("endpoint", outcome().alias("outcome")).agg(
-        F.count_distinct("request_id").alias("requests")
-    )
+    """Requests per (endpoint, outcome) and their share of the endpoint's requests.
+
+    Decoded records are already one per request, so a plain count (partial,
+    map-side) counts distinct requests without a distinct aggregation.
+    """
+    counts = decoded.groupBy("endpoint", outcome().alias("outcome")).agg(F.count(F.lit(1)).alias("requests"))
     total = F.sum("requests").over(Window.partitionBy("endpoint"))
     return counts.withColumn("share", F.col("requests") / total)
 

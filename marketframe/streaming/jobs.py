@@ -46,11 +46,18 @@ TOMBSTONE_SCHEMA = (
 )
 
 
-def read_landing(spark: SparkSession, landing_dir: str, schema: str, max_files: int | None = None) -> DataFrame:
-    """New Parquet files of ``landing_dir`` as a stream with a fixed schema."""
+def read_landing(spark: SparkSession, landing_dir: str, schema: str, max_files: int | None = None,
+                 file_format: str = "parquet") -> DataFrame:
+    """New files of ``landing_dir`` as a stream with a fixed schema (Parquet, or CSV with a header line)."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    if file_format == "csv":
+        return (
+            reader.option("header", True).option("enforceSchema", True).option("mode", "PERMISSIVE")
+            .option("nanValue", "NaN").option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).csv(landing_dir)
+        )
     return reader.parquet(landing_dir)
 
 
@@ -183,15 +190,17 @@ def stream_order_log(spark: SparkSession, landing_dir: str, table_root: str, che
 
 
 def stream_ingest_bars(spark: SparkSession, landing_dir: str, table_root: str, checkpoint_dir: str,
-                       trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
+                       trigger: dict | None = None, max_files: int | None = None,
+                       file_format: str = "parquet") -> StreamingQuery:
     """Keep the clean bars table and the quarantine current as raw bar files land.
 
-    Each version keeps the distinct raw rows seen so far; the clean table and
+    Files may be Parquet or bar CSV files (``file_format="csv"``: header line,
+    columns bound by position).  Each version keeps the distinct raw rows seen so far; the clean table and
     the quarantine are derived from them with the batch cleaning rules, so a
     key whose conflicting correction arrives later moves to the quarantine
     and a repeated row changes nothing, whatever the arrival order.
     """
-    stream = read_landing(spark, landing_dir, RAW_BARS_SCHEMA, max_files)
+    stream = read_landing(spark, landing_dir, RAW_BARS_SCHEMA, max_files, file_format)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession

@@ -1,4 +1,7 @@
-"""Orders: defaults, validation order, text rendering, keys, pricing, portfolios."""
+"""Orders: defaults, validation order, text rendering, keys, pricing, portfolios.
+
+All orders, symbols and prices below are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -130,13 +130,14 @@ def clean_filled(raw: DataFrame) -> DataFrame:
 
 
 def latest_bar(bars: DataFrame) -> DataFrame:
-    """Each symbol's bar with the greatest date, all columns kept.
+    """Each symbol's bar with the greatest date, all columns kept (nulls too).
 
-    A grouped ``max_by`` aggregates map-side, so a long series costs no sort.
+    One ``max_by(column, date)`` per column: dates are unique per symbol, so
+    all values come from the same bar, and each buffer is fixed-width, so the
+    aggregation stays hash-based and combines map-side without a sort.
     """
     others = [c for c in bars.columns if c != "symbol"]
-    picked = bars.groupBy("symbol").agg(F.max_by(F.struct(*others), F.col("date")).alias("_b"))
-    return picked.select("symbol", *[F.col(f"_b.{c}").alias(c) for c in others])
+    return bars.groupBy("symbol").agg(*[F.max_by(c, "date").alias(c) for c in others])
 
 
 def bars_quality_report(raw: DataFrame) -> DataFrame:

@@ -138,9 +138,7 @@ def multi_day_forecast(bars: DataFrame, horizon: int = 7) -> DataFrame:
         rolling_volatility(3).alias("rolling_volatility"),
     )
     models = fit_linear_by_symbol(rows, NEXT_DAY_FEATURES, "close")
-    last = rows.groupBy("symbol").agg(
-        F.max_by(F.struct(*NEXT_DAY_FEATURES), F.col("date")).alias("_last")
-    ).select("symbol", *[F.col(f"_last.{c}").alias(c) for c in NEXT_DAY_FEATURES])
+    last = rows.groupBy("symbol").agg(*[F.max_by(c, "date").alias(c) for c in NEXT_DAY_FEATURES])
     b = F.col("coefficients")
     joined = last.join(models, "symbol")
     base = F.col("intercept") + dot(b, SAME_DAY_FEATURES)

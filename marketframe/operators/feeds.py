@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from marketframe.functions import json_checks as J
 from marketframe.functions.text import parse_decimal, parse_whole
@@ -31,8 +32,18 @@ PASS_THROUGH = ["request_id", "endpoint", "symbol", "requested_at", "received_at
 
 
 def dedupe_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per ``request_id``; redelivered copies are identical, so any copy serves."""
-    return payloads.dropDuplicates(["request_id"])
+    """One row per ``request_id``; redelivered copies are identical, so any copy serves.
+
+    Copies are equal in every column (and so are their decoded rows), so a
+    batch uses ``distinct()``: an aggregation with grouping keys only, which
+    stays hash-based and combines map-side.  A stream keeps only the request
+    id in its de-duplication state, and rows holding a map (decoded
+    intraday series), which cannot be compared, are kept by request id.
+    """
+    has_map = any(isinstance(f.dataType, MapType) for f in payloads.schema.fields)
+    if payloads.isStreaming or has_map:
+        return payloads.dropDuplicates(["request_id"])
+    return payloads.distinct()
 
 
 def _parsed(payloads: DataFrame) -> DataFrame:

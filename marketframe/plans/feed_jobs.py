@@ -149,7 +149,7 @@ def approx_distinct_symbols_by_day(spark: SparkSession, data_dir: str) -> DataFr
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per request without the body, so de-duplication shuffles only small rows."""
     p = payloads(spark, data_dir).select("request_id", "endpoint", "symbol", "requested_at", "received_at")
-    return p.dropDuplicates(["request_id"])
+    return D.dedupe_payloads(p)
 
 
 def approx_feed_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

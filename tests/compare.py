@@ -49,7 +49,14 @@ def _close(a, b, rel=1e-7, abs_=1e-7):
     return a == b
 
 
-def duck(data_dir: str, sql: str, columns: list[str]) -> list[tuple]:
+def _norm_map(v):
+    if v is None:
+        return None
+    items = v.items() if isinstance(v, dict) else v
+    return tuple(sorted((k, _norm(x)) for k, x in items))
+
+
+def duck(data_dir: str, sql: str, columns: list[str], maps: set[str] | None = None) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for f in os.listdir(data_dir):
@@ -59,18 +66,26 @@ def duck(data_dir: str, sql: str, columns: list[str]) -> list[tuple]:
     names = [d[0] for d in rel.description]
     rows = rel.fetchall()
     idx = [names.index(c) for c in columns]
-    return [tuple(_norm(r[i]) for i in idx) for r in rows]
+    maps = maps or set()
+    return [tuple(_norm_map(r[i]) if c in maps else _norm(r[i]) for c, i in zip(columns, idx)) for r in rows]
+
+
+def map_columns(df) -> set[str]:
+    from pyspark.sql.types import MapType
+
+    return {f.name for f in df.schema.fields if isinstance(f.dataType, MapType)}
 
 
 def spark_rows(df) -> list[tuple]:
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
+    maps = map_columns(df)
+    return [tuple(_norm_map(r[c]) if c in maps else _norm(r[c]) for c in df.columns) for r in df.collect()]
 
 
 def diff(spark_df, data_dir: str, sql: str, limit: int = 5) -> list[str]:
     """Differences between the Spark result and the SQL result; empty when they agree."""
     cols = spark_df.columns
     got = sorted(spark_rows(spark_df), key=_key)
-    want = sorted(duck(data_dir, sql, cols), key=_key)
+    want = sorted(duck(data_dir, sql, cols, map_columns(spark_df)), key=_key)
     problems = []
     if len(got) != len(want):
         problems.append(f"row count {len(got)} != {len(want)}")

@@ -96,6 +96,38 @@ def residuals(scored: DataFrame, label: str = "label", prediction: str = "predic
     return scored.withColumn("residual", F.col(label) - F.col(prediction))
 
 
+def rmse(scored: DataFrame, by: list[str] | None = None, label: str = "label",
+         prediction: str = "prediction") -> DataFrame:
+    """Root mean squared error per group."""
+    by = ["symbol"] if by is None else by
+    return error_metrics(scored, by, label, prediction).select(*by, "rmse")
+
+
+def mae(scored: DataFrame, by: list[str] | None = None, label: str = "label",
+        prediction: str = "prediction") -> DataFrame:
+    """Mean absolute error per group."""
+    by = ["symbol"] if by is None else by
+    return error_metrics(scored, by, label, prediction).select(*by, "mae")
+
+
+def r2(scored: DataFrame, by: list[str] | None = None, label: str = "label",
+       prediction: str = "prediction") -> DataFrame:
+    """Coefficient of determination per group; null when the labels do not vary."""
+    by = ["symbol"] if by is None else by
+    return error_metrics(scored, by, label, prediction).select(*by, "r2")
+
+
+def assemble_features(df: DataFrame, features: list[str], output: str = "features") -> DataFrame:
+    """Pack feature columns into one ML vector column, in order, for MLlib estimators.
+
+    Rows with a null feature are dropped (``handleInvalid="skip"``), the same
+    rows the grouped fit leaves out.
+    """
+    from pyspark.ml.feature import VectorAssembler
+
+    return VectorAssembler(inputCols=features, outputCol=output, handleInvalid="skip").transform(df)
+
+
 def error_metrics(scored: DataFrame, by: list[str] | None = None, label: str = "label",
                   prediction: str = "prediction") -> DataFrame:
     """RMSE, MAE and R² per group in one aggregation; R² is null when the labels do not vary."""

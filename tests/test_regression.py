@@ -98,3 +98,37 @@ def test_same_day_fit_is_repeatable(spark, sf001):
     assert [r.is_test for r in a] == [r.is_test for r in b]
     share = sum(r.is_test for r in a) / len(a)
     assert 0.1 < share < 0.3
+
+
+def test_global_fit_matches_mllib(spark, sf001):
+    from pyspark.ml.regression import LinearRegression
+
+    bars = forecast_jobs.clean_filled(spark, sf001)
+    mine = R.fit_linear(bars, F4, "close").collect()[0]
+    assembled = R.assemble_features(bars, F4)
+    lr = LinearRegression(featuresCol="features", labelCol="close", regParam=0.0, solver="normal").fit(assembled)
+    np.testing.assert_allclose(mine.coefficients, lr.coefficients.toArray(), rtol=1e-6, atol=1e-9)
+    assert mine.intercept == pytest.approx(lr.intercept, rel=1e-6)
+
+
+def test_metric_functions_agree(spark):
+    df = spark.createDataFrame([("A", 1.0, 1.5), ("A", 2.0, 2.0), ("A", 4.0, 3.0), ("B", 1.0, 1.0)],
+                               "symbol string, label double, prediction double")
+    assert R.rmse(df).where("symbol = 'A'").first().rmse == pytest.approx(np.sqrt((0.25 + 0 + 1) / 3))
+    assert R.mae(df).where("symbol = 'A'").first().mae == pytest.approx(0.5)
+    assert R.r2(df).where("symbol = 'B'").first().r2 is None
+
+
+def test_job_count_does_not_grow_with_symbols(spark, sf0001, sf001):
+    tracker = spark.sparkContext.statusTracker()
+
+    def jobs_for(path, group):
+        spark.sparkContext.setJobGroup(group, group)
+        R.fit_linear_by_symbol(forecast_jobs.clean_filled(spark, path), F4, "close").write.format("noop").mode(
+            "overwrite").save()
+        spark.sparkContext.setJobGroup("other", "other")
+        return len(tracker.getJobIdsForGroup(group))
+
+    small = jobs_for(sf0001, "fit-small")
+    large = jobs_for(sf001, "fit-large")
+    assert large == small

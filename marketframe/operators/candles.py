@@ -7,8 +7,6 @@ that dominates the feed never lands in a single task.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ def format_epochs(exploded: DataFrame, tz: str = "UTC", column: str = "epoch") -
     The instant is built as a zone-less UTC timestamp and converted to ``tz``,
     so the text does not depend on the session or machine time zone.
     """
-    utc = F.timestamp_add("SECOND", F.col(column), F.lit(datetime(1970, 1, 1)).cast("timestamp_ntz"))
+    utc = F.timestamp_add("SECOND", F.col(column), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     local = F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
     return exploded.withColumn("time_text", F.date_format(local, "yyyy-MM-dd HH:mm:ss"))
 
@@ -29,10 +27,16 @@ def utc_date(epoch_col: str = "epoch"):
     return F.date_from_unix_date(F.floor(F.col(epoch_col) / F.lit(86400)).cast("int"))
 
 
+def utc_instant(text: str):
+    """The instant whose UTC wall-clock time is ``text``, whatever the session time zone."""
+    wall = F.lit(text).cast("timestamp_ntz")
+    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), wall).cast("timestamp")
+
+
 def in_lookback(as_of: str, days: int = 10):
     """``candle_time`` within ``[as_of - days, as_of]``, both ends inclusive (``as_of`` in UTC)."""
-    end = F.to_utc_timestamp(F.lit(as_of).cast("timestamp_ntz"), "UTC")
-    start = end - F.expr(f"INTERVAL {int(days)} DAYS")
+    end = utc_instant(as_of)
+    start = F.timestamp_micros(F.unix_micros(end) - F.lit(int(days) * 86_400_000_000))
     return F.col("candle_time").between(start, end)
 
 
@@ -63,7 +67,7 @@ def candles_to_daily_bars(exploded: DataFrame) -> DataFrame:
 
 def latest_quote_before(decoded_quotes: DataFrame, symbols: list[str], as_of: str) -> DataFrame:
     """Per chosen symbol, ``c`` of the valid quote received last at or before ``as_of``."""
-    end = F.to_utc_timestamp(F.lit(as_of).cast("timestamp_ntz"), "UTC")
+    end = utc_instant(as_of)
     valid = decoded_quotes.where(
         F.col("error").isNull() & F.col("symbol").isin(list(symbols)) & (F.col("received_at") <= end)
     )

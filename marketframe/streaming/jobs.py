@@ -79,16 +79,26 @@ def _upsert(spark: SparkSession, root: str, batch_id: int, updates: DataFrame, k
 
 
 def stream_decode_payloads(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
-                           trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
+                           trigger: dict | None = None, max_files: int | None = None,
+                           dedupe_horizon: str | None = None) -> StreamingQuery:
     """Decode responses as they land; each request is written once, copies in later batches included.
 
     Copies are dropped by streaming de-duplication on ``request_id``, whose
-    state lives in the checkpointed state store and spans all batches.
+    state lives in the checkpointed state store and spans all batches.  By
+    default that state keeps every request id, which is exact for any arrival
+    order.  With ``dedupe_horizon`` (e.g. ``"7 days"``) it is bounded by a
+    watermark on ``received_at``: a copy is still dropped when it arrives
+    within the horizon of the newest response seen, and responses older than
+    the watermark are no longer accepted, so use it only when the landing
+    order follows ``received_at``.
     """
     stream = read_landing(spark, landing_dir, PAYLOAD_SCHEMA, max_files)
-    decoded = D.decode_feed_payloads(stream).select(
-        "request_id", "endpoint", "symbol", "received_at", "price", "error"
-    )
+    if dedupe_horizon:
+        rows = D.decode_feed_rows(stream).withWatermark("received_at", dedupe_horizon)
+        rows = rows.dropDuplicatesWithinWatermark(["request_id"])
+    else:
+        rows = D.decode_feed_payloads(stream)
+    decoded = rows.select("request_id", "endpoint", "symbol", "received_at", "price", "error")
     writer = decoded.writeStream.format("parquet").outputMode("append").option("path", output_dir)
     return _start(writer, checkpoint_dir, trigger)
 

@@ -27,15 +27,19 @@ def price_range(decoded: DataFrame, by: list[str] | None = None) -> DataFrame:
 
 
 def latest_price_per_symbol(decoded: DataFrame) -> DataFrame:
-    """The most recently received valid price of each symbol (ties: greater request id)."""
-    valid = decoded.where(F.col("price").isNotNull())
-    best = valid.groupBy("symbol").agg(
-        F.max_by(
-            F.struct("price", F.col("received_at").alias("as_of"), "endpoint"),
-            F.struct("received_at", "request_id"),
-        ).alias("_b")
+    """The most recently received valid price of each symbol (ties: greater request id).
+
+    Rows without a price get a null ordering key, which ``max_by`` skips, so
+    no filter on the decoded price runs before the aggregation (a filter
+    there would be pushed into the decoding and evaluate it twice).  Copies
+    of a response cannot change the result, so the input need not be
+    de-duplicated; symbols without any price are dropped after aggregating.
+    """
+    order = F.when(F.col("price").isNotNull(), F.struct("received_at", "request_id"))
+    best = decoded.groupBy("symbol").agg(
+        F.max_by(F.struct("price", F.col("received_at").alias("as_of"), "endpoint"), order).alias("_b")
     )
-    return best.select("symbol", "_b.price", "_b.as_of", "_b.endpoint")
+    return best.where(F.col("_b").isNotNull()).select("symbol", "_b.price", "_b.as_of", "_b.endpoint")
 
 
 def outcome():

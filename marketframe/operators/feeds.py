@@ -47,12 +47,21 @@ def dedupe_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def _parsed(payloads: DataFrame) -> DataFrame:
+    """The payload rows with ``_no_body`` and the body parsed once into ``_v``.
+
+    ``_v`` comes out of a one-row generator (``inline`` of a one-element
+    array) rather than a plain projection.  A later filter on a decoded
+    column (``error IS NULL``, ``price IS NOT NULL``) can then not be pushed
+    below it, where the optimizer would inline the parse into the condition
+    once per reference; filters on the plain columns (endpoint, symbol) still
+    reach the Parquet scan.
+    """
     keep = [c for c in payloads.columns if c != "body"]
-    return payloads.select(
-        *keep,
+    parsed = F.struct(
         F.col("body").isNull().alias("_no_body"),
         F.when(J.is_object_text(F.col("body")), J.parse(F.col("body"))).alias("_v"),
     )
+    return payloads.select(*keep, F.inline(F.array(parsed)))
 
 
 def _error(no_body: Column, valid: Column, otherwise: Column | None = None) -> Column:
@@ -217,9 +226,10 @@ def latest_intraday_close(decoded_intraday: DataFrame) -> DataFrame:
 
 def intraday_entries(decoded_intraday: DataFrame) -> DataFrame:
     """One row per minute entry of every decoded series, prices read as numbers."""
-    valid = decoded_intraday.where(F.col("error").isNull())
+    # Failed decodes carry a null series, which explodes to no rows; no filter on
+    # the decoded error is needed (one would be pushed into the decoding itself).
     keep = [c for c in decoded_intraday.columns if c not in ("series", "message", "error")]
-    rows = valid.select(*keep, F.explode("series").alias("minute", "_e"))
+    rows = decoded_intraday.select(*keep, F.explode("series").alias("minute", "_e"))
     return rows.select(
         *keep, "minute",
         *[parse_decimal(F.col(f"_e.{f}")).alias(f) for f in ["open", "high", "low", "close"]],
@@ -233,11 +243,11 @@ def explode_candles(decoded_candles: DataFrame) -> DataFrame:
     Pairing stops at the shorter of ``t`` and ``c``; open, high, low and
     volume are null where their array is shorter.
     """
-    valid = decoded_candles.where(F.col("error").isNull())
+    # Failed or no-data responses carry null arrays, which explode to no rows.
     keep = [c for c in decoded_candles.columns if c not in CANDLE_ARRAYS + ["error"]]
     n = F.least(F.size("t"), F.size("c"))
     zipped = F.slice(F.arrays_zip("t", "o", "h", "l", "c", "v"), 1, n)
-    rows = valid.where(n > 0).select(*keep, F.posexplode(zipped).alias("_p", "_z"))
+    rows = decoded_candles.select(*keep, F.posexplode(zipped).alias("_p", "_z"))
     return rows.select(
         *keep,
         (F.col("_p") + 1).cast("int").alias("pos"),

@@ -126,14 +126,19 @@ def average_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.average_price(decoded(spark, data_dir))
 
 
+def decoded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded records with redelivered copies kept, for results that copies cannot change."""
+    return D.decode_feed_rows(payloads(spark, data_dir))
+
+
 def price_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lowest and highest decoded price per symbol (0.0 without one)."""
-    return S.price_range(decoded(spark, data_dir))
+    return S.price_range(decoded_rows(spark, data_dir))
 
 
 def latest_price_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most recently received valid price per symbol."""
-    return S.latest_price_per_symbol(decoded(spark, data_dir))
+    return S.latest_price_per_symbol(decoded_rows(spark, data_dir))
 
 
 def feed_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,13 +128,7 @@ def stream_latest_price(spark: SparkSession, landing_dir: str, table_root: str,
     streaming state; each batch upserts the symbols it changed.
     """
     stream = read_landing(spark, landing_dir, PAYLOAD_SCHEMA, max_files)
-    valid = D.decode_feed_rows(stream).where(F.col("price").isNotNull())
-    latest = valid.groupBy("symbol").agg(
-        F.max_by(
-            F.struct("price", F.col("received_at").alias("as_of"), "endpoint"),
-            F.struct("received_at", "request_id"),
-        ).alias("_b")
-    ).select("symbol", "_b.price", "_b.as_of", "_b.endpoint")
+    latest = S.latest_price_per_symbol(D.decode_feed_rows(stream))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         _upsert(batch.sparkSession, table_root, batch_id, batch, ["symbol"], LATEST_PRICE_SCHEMA)

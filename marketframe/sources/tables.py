@@ -52,8 +52,13 @@ def spread(df: DataFrame) -> DataFrame:
     would run on one core.  Large inputs already split into many tasks and
     are returned unchanged; the check only plans the scan, it runs no job.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
 

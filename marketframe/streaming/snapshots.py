@@ -5,6 +5,9 @@ its rows, and writes version ``b`` (replacing a partial one).  A batch that is
 replayed after a failure therefore recomputes the same version from the same
 inputs: no row is lost or applied twice.  A version is complete once its
 ``_COMMITTED`` marker exists; readers only ever see complete versions.
+Versions that this process wrote earlier in the same run are deleted once
+two newer committed versions exist, so storage does not grow with the
+number of micro-batches; versions written by other runs are never touched.
 Paths go through the Hadoop file system of the session, so any shared store
 (HDFS, object stores) works.
 """
@@ -14,6 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 MARKER = "_COMMITTED"
+KEEP = 2
+# Versions written by this process, per table root, oldest first.
+_written: dict[str, list[int]] = {}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -72,3 +78,17 @@ def write_version(spark: SparkSession, root: str, version: int, tables: dict[str
         return
     fs, _, jvm = _fs(spark, base)
     fs.create(jvm.org.apache.hadoop.fs.Path(base, MARKER), True).close()
+    _forget_old(spark, root, version)
+
+
+def _forget_old(spark: SparkSession, root: str, version: int) -> None:
+    """Delete versions this process wrote earlier, keeping the newest ``KEEP`` committed ones."""
+    mine = _written.setdefault(root, [])
+    if version not in mine:
+        mine.append(version)
+    committed = committed_versions(spark, root)
+    keep = set(committed[-KEEP:])
+    for old in [v for v in mine if v not in keep and v < version]:
+        fs, path, _ = _fs(spark, _version_dir(root, old))
+        fs.delete(path, True)
+        mine.remove(old)

@@ -27,7 +27,6 @@ from marketframe.operators import feeds as D
 from marketframe.operators import portfolio as P
 from marketframe.sources.tables import (
     ORDER_COLUMNS,
-    ORDER_KEY,
     ORDER_SCHEMA,
     ORDER_VALUE_COLUMNS,
     PAYLOAD_SCHEMA,
@@ -176,7 +175,7 @@ def stream_order_log(spark: SparkSession, landing_dir: str, table_root: str, che
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        log = batch.dropDuplicates(ORDER_KEY + ["op"])
+        log = batch.distinct()
         orders = snapshots.read_previous(s, table_root, batch_id, "orders", ORDER_SCHEMA)
         tombs = snapshots.read_previous(s, table_root, batch_id, "tombstones", TOMBSTONE_SCHEMA)
         removes = log.where(F.col("op") == "remove").select("portfolio_id", *ORDER_VALUE_COLUMNS,
@@ -185,7 +184,7 @@ def stream_order_log(spark: SparkSession, landing_dir: str, table_root: str, che
             F.max("_removed_at").alias("_removed_at")
         )
         adds = log.where(F.col("op") == "add").select(*ORDER_COLUMNS)
-        candidates = orders.unionByName(adds).dropDuplicates(ORDER_KEY)
+        candidates = orders.unionByName(adds).distinct()
         cond = P._same_order(candidates, tombs) & (candidates["seq"] < tombs["_removed_at"])
         survivors = candidates.join(tombs, cond, "left_anti")
         snapshots.write_version(s, table_root, batch_id, {"tombstones": tombs, "orders": survivors})

@@ -62,3 +62,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, job: str, table: str) -> str:
     """A fresh location for one written table of one job run under the shared folder."""
     return f"{checkpoint_root(spark)}/marketframe/{job}/{uuid.uuid4().hex}/{table}"
+
+
+def table_location(spark: SparkSession, job: str, table: str) -> str:
+    """The stable location of a job's output table under the shared folder; each run replaces it."""
+    return f"{checkpoint_root(spark)}/marketframe/tables/{job}/{table}"

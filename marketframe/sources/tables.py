@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketframe.session import output_path
+from marketframe.session import table_location
 
 # Column orders of the raw tables, as delivered.
 DAILY_BARS_COLUMNS = ["date", "symbol", "adj_close", "close", "high", "low", "open", "volume"]
@@ -78,5 +78,5 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def write_job_table(df: DataFrame, job: str, table: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write one output table of a job under the session's shared folder and return it."""
-    return write_table(df, output_path(df.sparkSession, job, table), partition_by)
+    """Write one output table of a job to its stable location (replacing the last run's) and return it."""
+    return write_table(df, table_location(df.sparkSession, job, table), partition_by)

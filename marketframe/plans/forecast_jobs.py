@@ -15,7 +15,6 @@ from marketframe.operators import bars as B
 from marketframe.operators import features as FT
 from marketframe.operators import forecasting as FC
 from marketframe.operators import regression as R
-from marketframe.session import checkpoint_root
 from marketframe.sources.tables import read_table, spread, write_job_table
 
 
@@ -31,15 +30,15 @@ def clean_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.clean_filled(raw_bars(spark, data_dir))
 
 
-def clean_filled_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, zero-filled bars checkpointed to the shared folder.
+def clean_filled_once(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """Clean, zero-filled bars written once as a Parquet table of ``job`` and read back.
 
     For jobs that use the bars in several branches (fit, scoring, metrics):
     the raw table is scanned, cleaned and shuffled once instead of once per
-    branch, and the lineage is cut.
+    branch, and the lineage is cut.  The table sits at the job's stable
+    location, so the next run replaces it instead of adding files.
     """
-    checkpoint_root(spark)
-    return clean_filled(spark, data_dir).checkpoint(eager=True)
+    return write_job_table(clean_filled(spark, data_dir), job, "clean_filled_bars")
 
 
 def fill_missing(spark: SparkSession, data_dir: str, value: float = 0.0) -> DataFrame:
@@ -138,21 +137,22 @@ def error_metrics(spark: SparkSession, data_dir: str, cutoff: str = SCORING_CUTO
 
 def same_day_all_symbols(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Per-symbol same-day fit on an 80/20 split; writes the models, returns scored bars."""
-    scored, models = FC.same_day_fit(clean_filled_once(spark, data_dir), 0.8, seed)
+    scored, models = FC.same_day_fit(clean_filled_once(spark, data_dir, "same_day_all_symbols"), 0.8, seed)
     write_job_table(models, "same_day_all_symbols", "models")
     return scored
 
 
 def same_day_one_symbol(spark: SparkSession, data_dir: str, symbol: str = "qzv", seed: int = 42) -> DataFrame:
     """The same-day fit for one symbol (upper-cased before matching)."""
-    bars = B.filter_symbols(clean_filled(spark, data_dir), [symbol]).checkpoint(eager=True)
+    bars = write_job_table(B.filter_symbols(clean_filled(spark, data_dir), [symbol]), "same_day_one_symbol",
+                           "clean_filled_bars")
     scored, _ = FC.same_day_fit(bars, 0.8, seed)
     return scored
 
 
 def next_day_backtest(spark: SparkSession, data_dir: str, holdout: int = 1) -> DataFrame:
     """Per-symbol next-day backtest over the last ``holdout`` labelled bars."""
-    return FC.next_day_backtest(clean_filled_once(spark, data_dir), holdout)
+    return FC.next_day_backtest(clean_filled_once(spark, data_dir, "next_day_backtest"), holdout)
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -162,5 +162,5 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, k: int = 20) -> Da
 
 def multi_day_forecast(spark: SparkSession, data_dir: str, horizon: int = 7) -> DataFrame:
     """Per-symbol ``horizon``-step forecasts, written as the forecasts table."""
-    forecasts = FC.multi_day_forecast(clean_filled_once(spark, data_dir), horizon)
+    forecasts = FC.multi_day_forecast(clean_filled_once(spark, data_dir, "multi_day_forecast"), horizon)
     return write_job_table(forecasts, "multi_day_forecast", "forecasts")

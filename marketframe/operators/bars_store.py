@@ -15,6 +15,11 @@ from marketframe.operators.bars import CLEAN_COLUMNS
 from marketframe.session import output_path
 
 KEY = ["symbol", "date"]
+# Stored layout: the clean bar columns plus the month partition column.
+STORE_SCHEMA = (
+    "symbol string, date date, open double, high double, low double, close double, adj_close double, "
+    "volume bigint, month string"
+)
 
 
 def _with_month(df: DataFrame) -> DataFrame:
@@ -28,7 +33,8 @@ def write_bars_table(bars: DataFrame, path: str) -> DataFrame:
 
 
 def read_bars_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*CLEAN_COLUMNS)
+    """The stored bars; an empty table (no data files yet) reads as empty, not as an error."""
+    return spark.read.schema(STORE_SCHEMA).parquet(path).select(*CLEAN_COLUMNS)
 
 
 def upsert_bars(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
@@ -40,7 +46,7 @@ def upsert_bars(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
     replace exactly those partitions.
     """
     batch = _with_month(batch.select(*CLEAN_COLUMNS))
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(STORE_SCHEMA).parquet(path)
     touched = batch.select("month").distinct()
     affected = stored.join(touched, "month", "left_semi")
     kept = affected.join(batch.select(*KEY), KEY, "left_anti")
@@ -48,7 +54,7 @@ def upsert_bars(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
     staging = output_path(spark, "upsert_bars", "staging")
     merged.write.mode("overwrite").partitionBy("month").parquet(staging)
     (
-        spark.read.parquet(staging).select(*CLEAN_COLUMNS, "month")
+        spark.read.schema(STORE_SCHEMA).parquet(staging).select(*CLEAN_COLUMNS, "month")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("month").parquet(path)
     )

@@ -101,3 +101,13 @@ def test_quality_report(spark):
 def test_filter_symbols(spark, symbols, expected):
     raw = spark.createDataFrame(SERIES, RAW_BARS_SCHEMA)
     assert B.filter_symbols(raw, symbols).count() == expected
+
+
+def test_upsert_handles_empty_store_and_empty_batch(spark):
+    raw = spark.createDataFrame(SERIES, RAW_BARS_SCHEMA)
+    clean = B.clean_bars(raw)
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/bars"
+    S.write_bars_table(clean.where("date > '2030-01-01'"), path)
+    assert S.read_bars_table(spark, path).count() == 0
+    assert S.upsert_bars(spark, path, clean).count() == clean.count()
+    assert S.upsert_bars(spark, path, clean.where("date > '2030-01-01'")).count() == clean.count()

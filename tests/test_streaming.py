@@ -93,3 +93,16 @@ def test_ingest_stream_moves_a_later_conflict_to_quarantine(spark):
     assert {r.reason for r in quarantine} == {"conflict"} and len(quarantine) == 2
     want = B.clean_bars(spark.createDataFrame(batch1 + batch2, RAW_BARS_SCHEMA))
     assert bag(clean.select(*want.columns)) == bag(want)
+
+
+def test_ingest_stream_reads_csv_files(spark):
+    from marketframe.sources.bars_csv import write_bars_csv
+
+    landing, root, cp = folder("landing"), folder("table"), folder("cp")
+    rows = [("2024-01-02", " AAA", 1.0, 1.0, 1.0, 1.0, 1.0, 5), ("2024/01/03", "AAA", 2.0, 2.0, 2.0, 2.0, 2.0, None)]
+    write_bars_csv(spark.createDataFrame(rows, RAW_BARS_SCHEMA), landing + "/b=1")
+    jobs.stream_ingest_bars(spark, landing, root, cp, file_format="csv").awaitTermination()
+    clean = jobs.read_table(spark, root, "clean_bars", "symbol string").collect()
+    assert [(r.symbol, str(r.date)) for r in clean] == [(" AAA", "2024-01-02")]
+    reasons = [r.reason for r in jobs.read_table(spark, root, "quarantine", "reason string").collect()]
+    assert reasons == ["bad_date"]

@@ -41,16 +41,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     not visible to the executors.
     """
     sc = spark.sparkContext
-    current = None
-    try:
-        current = sc.getCheckpointDir()
-    except Exception:
-        current = None
-    if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if current:
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        # The configured folder itself (Spark adds a per-application folder under it for RDD checkpoints),
+        # so job tables keep one location across applications and a rerun replaces them.
         if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(current)
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running marketframe jobs")

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.embeddings import embedding_near_copies
 from marketframe.llm.packing import pack_documents
+from marketframe.llm.sharding import balanced_shards
 from marketframe.llm.simhash import simhash_near_copies
+from marketframe.llm.toxicity import toxicity_scores
+from marketframe.llm.work import settle
 from marketframe.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -36,3 +39,20 @@ def near_copies_by_simhash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-copy group of every document: 3-word shingles, 3 bits at most."""
     found = simhash_near_copies(read_table(spark, data_dir, "documents"), shingle_words=3, distance=3)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 40 shards whose row counts are at most one apart, equal texts kept together."""
+    text = F.coalesce("text", F.lit(""))
+    sized = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.md5(text).alias("digest")
+    )
+    placed = balanced_shards(settle(sized, "sharded_documents", "sized"), "digest", 40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of the documents, by checksum of their id, is held out from learning."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 5
+    scored = toxicity_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), fold)
+    return scored.select("doc_id", (fold == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketframe.session import output_path
 from marketframe.sources.tables import write_table
@@ -36,3 +37,8 @@ def map_rows(df: DataFrame, columns: list, make: Callable[[pa.RecordBatch], dict
 def text_bytes(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of every text; a null text is empty."""
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
+
+
+def small_or_shuffled(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """``df``, a table of a few narrow columns, marked for broadcast if it has at most ``rows`` rows; else it joins by shuffle."""
+    return F.broadcast(df) if df.count() <= rows else df

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketframe.llm.contamination import benchmark_passages
 from marketframe.llm.embeddings import embedding_near_copies
 from marketframe.llm.packing import pack_documents
 from marketframe.llm.sharding import balanced_shards
@@ -56,3 +57,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     fold = F.crc32(F.col("doc_id").cast("string")) % 5
     scored = toxicity_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), fold)
     return scored.select("doc_id", (fold == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the place and the number of edits of its best match."""
+    return benchmark_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

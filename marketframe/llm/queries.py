@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketframe.llm.contamination import benchmark_passages
 from marketframe.llm.embeddings import embedding_near_copies
 from marketframe.llm.packing import pack_documents
+from marketframe.llm.personal_data import find_personal_data, train_tagger
 from marketframe.llm.sharding import balanced_shards
 from marketframe.llm.simhash import simhash_near_copies
 from marketframe.llm.toxicity import toxicity_scores
@@ -62,3 +63,11 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the place and the number of edits of its best match."""
     return benchmark_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a checksum of the pattern spans, and all spans."""
+    docs = read_table(spark, data_dir, "documents")
+    found = find_personal_data(docs, train_tagger(docs))
+    counts = [F.regexp_count("base_spans", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, F.sha2("base_spans", 256).alias("base_sha256"), "spans")

@@ -175,3 +175,29 @@ def find_personal_data(docs: DataFrame, tagger: SpanTagger | None, id_col: str =
 
     id_type = docs.select(id_col).dtypes[0][1]
     return docs.select(id_col, F.col(text_col).alias("text")).mapInArrow(run, f"{id_col} {id_type}, base_spans string, spans string, masked string")
+
+
+def mask_personal_data(docs: DataFrame, tagger: SpanTagger | None, text_col: str = "text") -> DataFrame:
+    """``docs`` with every span of personal data in the text replaced by its kind in brackets; all else stays as it is, null texts too."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch[text_col].to_pylist()
+            masked = [None if t is None else _masked(t, every) for t, (_, every) in zip(texts, personal_spans(tagger, [t or "" for t in texts]))]
+            yield batch.set_column(batch.schema.get_field_index(text_col), text_col, pa.array(masked, pa.string()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
+def redaction_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(id, text, edits)`` of the documents that hold pattern spans, with the edits that replace each span by its kind in brackets."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("text", pa.string())]))
+        for batch in batches:
+            edits = [[{"start": s, "end": e, "text": f"[{k.upper()}]"} for k, s, e in pattern_spans(t or "")] for t in batch["text"].to_pylist()]
+            hit = pa.array([k for k, found in enumerate(edits) if found], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch[id_col].take(hit), batch["text"].take(hit), pa.array(edits, kind).take(hit)], names=[id_col, "text", "edits"])
+
+    id_type = docs.select(id_col).dtypes[0][1]
+    return docs.select(id_col, F.col(text_col).alias("text")).mapInArrow(run, f"{id_col} {id_type}, text string, edits array<struct<start:bigint,end:bigint,text:string>>")

@@ -10,15 +10,21 @@ from pyspark.sql import functions as F
 from marketframe.llm.contamination import benchmark_passages
 from marketframe.llm.embeddings import embedding_near_copies
 from marketframe.llm.packing import pack_documents
-from marketframe.llm.personal_data import find_personal_data, train_tagger
+from marketframe.llm.personal_data import find_personal_data, redaction_edits, train_tagger
+from marketframe.llm.quality import quality_scores
 from marketframe.llm.sharding import balanced_shards
 from marketframe.llm.simhash import simhash_near_copies
+from marketframe.llm.token_counts import recounted, token_trees
 from marketframe.llm.toxicity import toxicity_scores
+from marketframe.llm.urls import filter_urls
 from marketframe.llm.work import settle
 from marketframe.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.tiktoken"
 END_OF_DOCUMENT = 2
+#: Site rules of the page filter: host and all its subdomains, then the beginning of the path.
+SITE_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 
 def tokenizer_file(name: str) -> str:
@@ -71,3 +77,24 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_personal_data(docs, train_tagger(docs))
     counts = [F.regexp_count("base_spans", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
     return found.select("doc_id", *counts, F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each web page is allowed or blocked, by site rule or by mined URL token combinations."""
+    return filter_urls(read_table(spark, data_dir, "pages"), SITE_RULES)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is good, from its text and its source's and language's record."""
+    return quality_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def token_counts_after_redaction(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Every document's token count as it is and with its personal data redacted, re-encoding only what the redaction touches."""
+    ranks_path = ranks_path or tokenizer_file(BYTE_TOKENIZER)
+    docs = read_table(spark, data_dir, "documents")
+    trees = settle(token_trees(docs, ranks_path), "token_counts", "trees")
+    redacted = recounted(redaction_edits(docs), trees, ranks_path).select("doc_id", F.col("tokens").alias("after"), "encoded_chars")
+    return trees.select("doc_id", "tokens").join(settle(redacted, "token_counts", "redacted"), "doc_id", "left").select(
+        "doc_id", "tokens", F.coalesce("after", "tokens").alias("redacted_tokens"), F.coalesce("encoded_chars", F.lit(0)).alias("encoded_chars")
+    )

@@ -121,10 +121,8 @@ def embedding_near_copies(
     )
     firsts = usable.withColumn("class_id", F.col(id_col).cast("long")).join(classes, ["class_id", "group", "digest"])
     firsts = settle(firsts.select("class_id", "group", "copies", "codes", "unit"), job, "firsts")
-    buckets = firsts.select("*", F.posexplode("codes").alias("table_no", "code"))
-    blocks = bucket_blocks(
-        buckets.withColumn("table_key", F.col("table_no")), ["table_key", "group", "code"], ["class_id", "table_no", "copies", "codes", "unit"], job, block
-    ).withColumn("table_no", F.col("members")[0]["table_no"])
+    buckets = firsts.select("class_id", "group", F.posexplode("codes").alias("table_no", "code"))
+    blocks = bucket_blocks(buckets, ["table_no", "group", "code"], "class_id", firsts.drop("group"), job, block)
     found = settle(blocks.mapInArrow(_close_pairs(cosine), "class_id bigint, links bigint, root bigint"), job, "found")
     groups = connected_components(found.select(F.col("class_id").alias("a"), F.col("root").alias("b")).distinct(), job)
     counted = found.groupBy("class_id").agg(F.sum("links").alias("links"))

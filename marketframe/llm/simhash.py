@@ -88,7 +88,7 @@ def simhash_near_copies(
     masked = classes.select(
         "fingerprint", F.posexplode(F.array(*[F.lit(m).cast("long") for m in covering_masks(distance)])).alias("mask_no", "mask")
     ).select("fingerprint", "mask_no", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("masked"))
-    links = bucket_blocks(masked, ["mask_no", "masked"], ["fingerprint"], job, block).mapInArrow(_close_pairs(distance), "a bigint, b bigint")
+    links = bucket_blocks(masked, ["mask_no", "masked"], "fingerprint", classes.select("fingerprint"), job, block).mapInArrow(_close_pairs(distance), "a bigint, b bigint")
     groups = connected_components(links.distinct(), job).withColumnsRenamed({"id": "fingerprint", "component": "root"})
     members = classes.join(groups, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     lowest = members.groupBy("root").agg(F.min("first_id").alias("component_id"))

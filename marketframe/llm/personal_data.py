@@ -97,9 +97,9 @@ def tagged_spans(tagger: SpanTagger, texts: list[str]) -> list[list[Span]]:
                 owners.append((number, at))
         sums = [np.zeros((end - start, tagger.tags)) for _, start, end in part]
         weights = [np.zeros((end - start, 1)) for _, start, end in part]
-        for some in range(0, len(windows), 4096):
-            scores = tagger.emissions(np.array(windows[some : some + 4096]).T)
-            for column, (number, at) in enumerate(owners[some : some + 4096]):
+        for some in range(0, len(windows), 512):
+            scores = tagger.emissions(np.array(windows[some : some + 512]).T)
+            for column, (number, at) in enumerate(owners[some : some + 512]):
                 size = min(WINDOW, len(sums[number]) - at)
                 sums[number][at : at + size] += scores[:size, column] * weight[:size]
                 weights[number][at : at + size] += weight[:size]
@@ -129,13 +129,14 @@ def personal_spans(tagger: SpanTagger | None, texts: list[str]) -> list[tuple[li
 
 
 def train_tagger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", documents: int = TRAINING_DOCUMENTS, steps: int = TRAINING_STEPS) -> SpanTagger | None:
-    """A tagger fitted on up to ``documents`` documents with digits or at-signs, chosen by a hash of id and text; None if there are none.
+    """A tagger fitted on up to ``documents`` documents with digits or at-signs, chosen by a hash of the id; None if there are none.
 
     Only the first 20,000 characters of a training document are used; detection reads whole texts.
     """
-    text = F.col(text_col)
-    sample = docs.where(text.rlike("[0-9@]")).select(F.xxhash64(id_col, text).alias("dealt"), F.substring(text, 1, 20_000).alias("text"))
-    texts = [row.text for row in sample.orderBy("dealt", "text").limit(documents).collect()]
+    hinted = docs.where(F.col(text_col).rlike("[0-9@]")).select(F.xxhash64(id_col).alias("dealt"), F.substring(text_col, 1, 20_000).alias("text"))
+    # Only hashes are ranked; the texts of the chosen documents follow in a second pass.
+    last = hinted.select("dealt").orderBy("dealt").limit(documents).agg(F.max("dealt")).first()[0]
+    texts = [row.text for row in hinted.where(F.col("dealt") <= last).orderBy("dealt", "text").limit(documents).collect()] if last is not None else []
     chars, tags = training_windows(texts)
     if not tags.any():
         return None

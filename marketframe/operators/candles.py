@@ -7,30 +7,35 @@ that dominates the feed never lands in a single task.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketframe.operators.feeds import in_calendar
+
 
 def format_epochs(exploded: DataFrame, tz: str = "UTC", column: str = "epoch") -> DataFrame:
     """Add ``time_text``: the epoch seconds as ``yyyy-MM-dd HH:mm:ss`` wall-clock time in ``tz``.
 
     The instant is built as a zone-less UTC timestamp and converted to ``tz``,
-    so the text does not depend on the session or machine time zone.
+    so the text does not depend on the session or machine time zone.  It is null
+    for seconds outside the years 1 to 9999.
     """
-    utc = F.timestamp_add("SECOND", F.col(column), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    seconds = F.when(in_calendar(column), F.col(column))
+    utc = F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     local = F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
     return exploded.withColumn("time_text", F.date_format(local, "yyyy-MM-dd HH:mm:ss"))
 
 
 def utc_date(epoch_col: str = "epoch"):
     """The UTC calendar date of epoch seconds, independent of the session zone."""
-    return F.date_from_unix_date(F.floor(F.col(epoch_col) / F.lit(86400)).cast("int"))
+    return F.when(in_calendar(epoch_col), F.date_from_unix_date(F.floor(F.col(epoch_col) / F.lit(86400)).cast("int")))
 
 
 def utc_instant(text: str):
     """The instant whose UTC wall-clock time is ``text``, whatever the session time zone."""
-    wall = F.lit(text).cast("timestamp_ntz")
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), wall).cast("timestamp")
+    return F.timestamp_seconds(F.lit(datetime.fromisoformat(text).replace(tzinfo=timezone.utc).timestamp()))
 
 
 def in_lookback(as_of: str, days: int = 10):
@@ -54,8 +59,8 @@ def price_history(exploded: DataFrame, symbols: list[str], as_of: str, days: int
 
 
 def candles_to_daily_bars(exploded: DataFrame) -> DataFrame:
-    """Daily bars per (symbol, UTC date) from all candles; the latest received response wins."""
-    rows = exploded.withColumn("date", utc_date("epoch"))
+    """Daily bars per (symbol, UTC date) from all candles with a valid time; the latest received response wins."""
+    rows = exploded.withColumn("date", utc_date("epoch")).where("date is not null")
     order = F.struct("received_at", "request_id", "candle_time")
     values = F.struct("open", "high", "low", "close", "volume", F.col("request_id").alias("source_request_id"))
     best = rows.groupBy("symbol", "date").agg(F.max_by(values, order).alias("_b"))

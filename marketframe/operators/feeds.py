@@ -27,7 +27,6 @@ TIME_SERIES = "Time Series (1min)"
 INTRADAY_SCHEMA = "map<string,struct<open:string,high:string,low:string,close:string,volume:string>>"
 # How schema_of_variant writes an entry whose five fields are all strings.
 ENTRY_SCHEMA = "OBJECT<close: STRING, high: STRING, low: STRING, open: STRING, volume: STRING>"
-ERRORS = ("request_failed", "malformed", "no_data", "provider_message")
 PASS_THROUGH = ["request_id", "endpoint", "symbol", "requested_at", "received_at"]
 
 
@@ -237,11 +236,17 @@ def intraday_entries(decoded_intraday: DataFrame) -> DataFrame:
     )
 
 
+def in_calendar(epoch_col: str) -> Column:
+    """Whether epoch seconds lie in the years 1 to 9999, the range of timestamps."""
+    return F.col(epoch_col).between(-62_135_596_800, 253_402_300_799)
+
+
 def explode_candles(decoded_candles: DataFrame) -> DataFrame:
     """One row per candle of every valid response, pairing ``t`` and ``c`` by position.
 
     Pairing stops at the shorter of ``t`` and ``c``; open, high, low and
-    volume are null where their array is shorter.
+    volume are null where their array is shorter.  A time beyond the year 9999,
+    such as one in microseconds, keeps its row with a null ``candle_time``.
     """
     # Failed or no-data responses carry null arrays, which explode to no rows.
     keep = [c for c in decoded_candles.columns if c not in CANDLE_ARRAYS + ["error"]]
@@ -252,7 +257,7 @@ def explode_candles(decoded_candles: DataFrame) -> DataFrame:
         *keep,
         (F.col("_p") + 1).cast("int").alias("pos"),
         F.col("_z.t").alias("epoch"),
-        F.timestamp_seconds(F.col("_z.t")).alias("candle_time"),
+        F.when(in_calendar("_z.t"), F.timestamp_seconds(F.col("_z.t"))).alias("candle_time"),
         F.col("_z.o").alias("open"),
         F.col("_z.h").alias("high"),
         F.col("_z.l").alias("low"),
@@ -261,17 +266,6 @@ def explode_candles(decoded_candles: DataFrame) -> DataFrame:
     )
 
 
-def _latest_candle_close(decoded_candles: DataFrame) -> DataFrame:
-    """Close at the greatest time among a response's paired candles."""
-    n = F.least(F.size("t"), F.size("c"))
-    pairs = F.slice(F.arrays_zip(F.col("t").alias("t"), F.col("c").alias("c")), 1, n)
-    best = F.array_max(pairs)
-    price = F.when(F.col("error").isNull() & (n > 0), best["c"])
-    error = F.when(F.col("error").isNotNull(), F.col("error")).when(price.isNull(), F.lit("no_data"))
-    keep = [c for c in decoded_candles.columns if c not in CANDLE_ARRAYS + ["error"]]
-    return decoded_candles.select(*keep, price.alias("price"), error.alias("error"))
-
-
 def decode_feed_payloads(payloads: DataFrame) -> DataFrame:
     """One price record per request: ``request_id, endpoint, symbol, requested_at, received_at, price, error``.
 

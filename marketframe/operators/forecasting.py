@@ -150,4 +150,4 @@ def multi_day_forecast(bars: DataFrame, horizon: int = 7) -> DataFrame:
         .otherwise(acc),
     )
     stepped = joined.withColumn("_a", base).select("symbol", F.posexplode(path).alias("_pos", "prediction"))
-    return stepped.select("symbol", (F.col("_pos") + 1).cast("int").alias("step"), "prediction")
+    return stepped.select("symbol", (F.col("_pos") + 1).cast("int").alias("step"), "prediction").where(F.col("step") <= horizon)

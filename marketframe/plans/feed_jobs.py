@@ -14,14 +14,14 @@ from marketframe.operators import bars as B
 from marketframe.operators import candles as C
 from marketframe.operators import feed_stats as S
 from marketframe.operators import feeds as D
-from marketframe.sources.tables import read_table, spread, write_job_table
+from marketframe.sources.tables import read_table, write_job_table
 
 DEFAULT_SYMBOLS = ["QZV", "XJQ"]
 DEFAULT_AS_OF = "2024-07-01 00:00:00"
 
 
 def payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "feed_payloads"))
+    return read_table(spark, data_dir, "feed_payloads")
 
 
 def _endpoint(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
@@ -74,6 +74,11 @@ def _exploded(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.explode_candles(decoded)
 
 
+def _candle_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candles with redelivered copies kept, for results where the latest response wins."""
+    return D.explode_candles(D.decode_candles(_endpoint(spark, data_dir, "candles")))
+
+
 def explode_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per candle of every valid candle response."""
     return _exploded(spark, data_dir).select(
@@ -89,12 +94,12 @@ def format_epochs(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFr
 def price_history(spark: SparkSession, data_dir: str, symbols: list[str] | None = None,
                   as_of: str = DEFAULT_AS_OF, days: int = 10) -> DataFrame:
     """Closes of chosen symbols over ``days`` before ``as_of``, latest response winning."""
-    return C.price_history(_exploded(spark, data_dir), symbols or DEFAULT_SYMBOLS, as_of, days)
+    return C.price_history(_candle_rows(spark, data_dir), DEFAULT_SYMBOLS if symbols is None else symbols, as_of, days)
 
 
 def candles_to_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars per symbol and UTC date from all candles, latest response winning."""
-    return C.candles_to_daily_bars(_exploded(spark, data_dir))
+    return C.candles_to_daily_bars(_candle_rows(spark, data_dir))
 
 
 def intraday_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,9 +111,9 @@ def intraday_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_and_history(spark: SparkSession, data_dir: str, symbols: list[str] | None = None,
                       as_of: str = DEFAULT_AS_OF, days: int = 10) -> DataFrame:
     """Look-back closes of chosen symbols with each symbol's latest valid quote at ``as_of``."""
-    symbols = symbols or DEFAULT_SYMBOLS
+    symbols = DEFAULT_SYMBOLS if symbols is None else symbols
     quotes = D.decode_quotes(_endpoint(spark, data_dir, "quote"))
-    return C.quote_and_history(_exploded(spark, data_dir), quotes, symbols, as_of, days)
+    return C.quote_and_history(_candle_rows(spark, data_dir), quotes, symbols, as_of, days)
 
 
 def decoded(spark: SparkSession, data_dir: str) -> DataFrame:

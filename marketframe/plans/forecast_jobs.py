@@ -15,11 +15,12 @@ from marketframe.operators import bars as B
 from marketframe.operators import features as FT
 from marketframe.operators import forecasting as FC
 from marketframe.operators import regression as R
-from marketframe.sources.tables import read_table, spread, write_job_table
+from marketframe.session import output_path
+from marketframe.sources.tables import read_table, write_job_table, write_table
 
 
 def raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "daily_bars"))
+    return read_table(spark, data_dir, "daily_bars")
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,15 +31,18 @@ def clean_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.clean_filled(raw_bars(spark, data_dir))
 
 
-def clean_filled_once(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    """Clean, zero-filled bars written once as a Parquet table of ``job`` and read back.
+def clean_filled_once(spark: SparkSession, data_dir: str, job: str, symbols: list[str] | None = None) -> DataFrame:
+    """Clean, zero-filled bars, of the chosen symbols if any are named, written once for one run of ``job`` and read back.
 
     For jobs that use the bars in several branches (fit, scoring, metrics):
     the raw table is scanned, cleaned and shuffled once instead of once per
-    branch, and the lineage is cut.  The table sits at the job's stable
-    location, so the next run replaces it instead of adding files.
+    branch, and the lineage is cut.  Each run has a folder of its own, so the
+    result of an earlier run can still be read.
     """
-    return write_job_table(clean_filled(spark, data_dir), job, "clean_filled_bars")
+    bars = clean_filled(spark, data_dir)
+    if symbols is not None:
+        bars = B.filter_symbols(bars, symbols)
+    return write_table(bars, output_path(spark, job, "clean_filled_bars"))
 
 
 def fill_missing(spark: SparkSession, data_dir: str, value: float = 0.0) -> DataFrame:
@@ -144,15 +148,13 @@ def same_day_all_symbols(spark: SparkSession, data_dir: str, seed: int = 42) ->
 
 def same_day_one_symbol(spark: SparkSession, data_dir: str, symbol: str = "qzv", seed: int = 42) -> DataFrame:
     """The same-day fit for one symbol (upper-cased before matching)."""
-    bars = write_job_table(B.filter_symbols(clean_filled(spark, data_dir), [symbol]), "same_day_one_symbol",
-                           "clean_filled_bars")
-    scored, _ = FC.same_day_fit(bars, 0.8, seed)
+    scored, _ = FC.same_day_fit(clean_filled_once(spark, data_dir, "same_day_one_symbol", [symbol]), 0.8, seed)
     return scored
 
 
-def next_day_backtest(spark: SparkSession, data_dir: str, holdout: int = 1) -> DataFrame:
-    """Per-symbol next-day backtest over the last ``holdout`` labelled bars."""
-    return FC.next_day_backtest(clean_filled_once(spark, data_dir, "next_day_backtest"), holdout)
+def next_day_backtest(spark: SparkSession, data_dir: str, holdout: int = 1, symbols: list[str] | None = None) -> DataFrame:
+    """Next-day backtest over the last ``holdout`` labelled bars of every symbol, or of the chosen ones."""
+    return FC.next_day_backtest(clean_filled_once(spark, data_dir, "next_day_backtest", symbols), holdout)
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -160,7 +162,7 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, k: int = 20) -> Da
     return FC.walk_forward_backtest(clean_filled(spark, data_dir), k)
 
 
-def multi_day_forecast(spark: SparkSession, data_dir: str, horizon: int = 7) -> DataFrame:
-    """Per-symbol ``horizon``-step forecasts, written as the forecasts table."""
-    forecasts = FC.multi_day_forecast(clean_filled_once(spark, data_dir, "multi_day_forecast"), horizon)
+def multi_day_forecast(spark: SparkSession, data_dir: str, horizon: int = 7, symbols: list[str] | None = None) -> DataFrame:
+    """``horizon``-step forecasts of every symbol, or of the chosen ones, written as the forecasts table."""
+    forecasts = FC.multi_day_forecast(clean_filled_once(spark, data_dir, "multi_day_forecast", symbols), horizon)
     return write_job_table(forecasts, "multi_day_forecast", "forecasts")

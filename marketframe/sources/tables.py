@@ -44,25 +44,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A small input stored as one Parquet row group is read by a single task,
-    and every CPU-heavy step before the first shuffle (parsing payloads)
-    would run on one core.  Large inputs already split into many tasks and
-    are returned unchanged; the check only plans the scan, it runs no job.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    if partitions < cores:
-        return df.repartition(cores)
-    return df
-
-
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (replacing it) and return the written table.
 

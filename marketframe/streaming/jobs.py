@@ -72,6 +72,8 @@ def _same_key(left: DataFrame, right: DataFrame, key: list[str]) -> Column:
 
 
 def _upsert(spark: SparkSession, root: str, batch_id: int, updates: DataFrame, key: list[str], schema: str) -> None:
+    # The batch runs once, also when it is replayed, so that the state of the stream is kept.
+    updates = snapshots.stage_updates(root, batch_id, updates)
     previous = snapshots.read_previous(spark, root, batch_id, "table", schema)
     kept = previous.join(updates, _same_key(previous, updates, key), "left_anti")
     snapshots.write_version(spark, root, batch_id, {"table": kept.unionByName(updates.select(*kept.columns))})

@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketframe.sources.tables import write_table
+
 MARKER = "_COMMITTED"
 KEEP = 2
 # Versions written by this process, per table root, oldest first.
@@ -68,9 +70,19 @@ def read_previous(spark: SparkSession, root: str, version: int, table: str, sche
     return read_version(spark, root, prev, table)
 
 
+def stage_updates(root: str, version: int, updates: DataFrame) -> DataFrame:
+    """Write a batch's rows beside the tables of its version, which uses them more than once, and read them back."""
+    return write_table(updates, f"{_version_dir(root, version)}/updates")
+
+
 def write_version(spark: SparkSession, root: str, version: int, tables: dict[str, DataFrame],
                   commit: bool = True) -> None:
-    """Write every table of one version, then (unless ``commit`` is false) its commit marker."""
+    """Write every table of one version, then (unless ``commit`` is false) its commit marker.
+
+    A committed version stays as it is: a replayed batch holds the same data.
+    """
+    if version in committed_versions(spark, root):
+        return
     base = _version_dir(root, version)
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{base}/{name}")

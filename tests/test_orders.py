@@ -16,7 +16,7 @@ from marketframe.operators import pricing as PR
 from marketframe.sources.tables import ORDER_COLUMNS, ORDER_SCHEMA
 
 
-def order(pid, seq, action="Buy", qty=10, kind="Stock", sym="AAPL", opt=None, strike=None, expiry=None,
+def order(pid, seq, action="Buy", qty=10, kind="Stock", sym="QAXO", opt=None, strike=None, expiry=None,
           otype="Market", price=None, tif="GTC", tkind=None, tprice=None, status="Pending"):
     return (pid, seq, action, qty, kind, sym, opt, strike, expiry, otype, price, tif, tkind, tprice, status)
 
@@ -24,33 +24,33 @@ def order(pid, seq, action="Buy", qty=10, kind="Stock", sym="AAPL", opt=None, st
 def test_describe_and_summarize(spark):
     rows = [
         order(1, 1),
-        order(1, 2, qty=20, kind="StockOption", sym="MMM", opt="Call", strike=132.0, expiry="2024-12-31",
-              otype="Limit", price=145.0),
+        order(1, 2, qty=20, kind="StockOption", sym="TRVK", opt="Call", strike=88.5, expiry="2025-06-20",
+              otype="Limit", price=91.0),
         order(1, 3, otype=None),
-        order(1, 4, action="Sell", qty=50, kind="StockOption", sym="GOOGL", opt="Call", strike=2500.0,
-              expiry="2024-12-31"),
+        order(1, 4, action="Sell", qty=50, kind="StockOption", sym="VXQR", opt="Call", strike=310.0,
+              expiry="2025-06-20"),
         order(1, 5, kind="StockOption", sym="X", opt="Put", strike=1.0e7, otype="Stop", price=float("nan")),
     ]
     df = spark.createDataFrame(rows, ORDER_SCHEMA)
     lines = {r.seq: r.line for r in O.describe_orders(df).collect()}
-    assert lines[1] == "Buy 10 of Stock(AAPL) as Market with GTC"
-    assert lines[2] == "Buy 20 of StockOption(MMM,Call,Some(132.0),Some(2024-12-31)) as Limit(145.0) with GTC"
-    assert lines[3] == "Buy 10 of Stock(AAPL) with no specific order type"
+    assert lines[1] == "Buy 10 of Stock(QAXO) as Market with GTC"
+    assert lines[2] == "Buy 20 of StockOption(TRVK,Call,Some(88.5),Some(2025-06-20)) as Limit(91.0) with GTC"
+    assert lines[3] == "Buy 10 of Stock(QAXO) with no specific order type"
     assert lines[5] == "Buy 10 of StockOption(X,Put,Some(1.0E7),None) as Stop(NaN) with GTC"
     summary = {r.seq: r.line for r in O.summarize_orders(df).collect()}
     assert summary[4] == (
-        "Order(Sell,Quantity(50),StockOption(GOOGL,Call,Some(2500.0),Some(2024-12-31)),Some(Market),GTC,Pending)"
+        "Order(Sell,Quantity(50),StockOption(VXQR,Call,Some(310.0),Some(2025-06-20)),Some(Market),GTC,Pending)"
     )
-    assert summary[3] == "Order(Buy,Quantity(10),Stock(AAPL),None,GTC,Pending)"
+    assert summary[3] == "Order(Buy,Quantity(10),Stock(QAXO),None,GTC,Pending)"
 
 
 def test_validation_first_failure_wins(spark):
     rows = [
-        order(1, 1, action="Sell", qty=-100, sym="", otype="Limit", price=-150.0),
+        order(1, 1, action="Sell", qty=-100, sym="", otype="Limit", price=-61.25),
         order(1, 2, sym=""),
-        order(1, 3, kind="StockOption", opt="Call", strike=132.0, expiry="12/31/2024"),
-        order(1, 4, kind="StockOption", opt="Call", strike=132.0, expiry="2024-99-99"),
-        order(1, 5, kind="StockOption", opt="Call", strike=132.0, expiry="2024-12-31\n"),
+        order(1, 3, kind="StockOption", opt="Call", strike=88.5, expiry="12/31/2024"),
+        order(1, 4, kind="StockOption", opt="Call", strike=88.5, expiry="2024-99-99"),
+        order(1, 5, kind="StockOption", opt="Call", strike=88.5, expiry="2025-06-20\n"),
         order(1, 6, otype="Limit", price=float("nan")),
         order(1, 7, action="Sell", sym="TSLA", otype="Stop", price=700.0, tif="FOK", tkind="PriceBelow", tprice=680.0),
         order(1, 8, tkind="PriceAbove", tprice=0.0),
@@ -84,32 +84,32 @@ def test_build_orders_defaults_only_absent(spark):
 
 def test_prices_and_keys(spark):
     book = spark.createDataFrame(
-        [("AAPL", 240.91), ("GOOGL", 2740.56), ("AMZN", 3341.21), ("AAPL_PUT_250.0", 5.25), ("GOOGL_CALL_2800.0", 100.75)],
+        [("QAXO", 61.5), ("VXQR", 388.2), ("ZEDU", 17.3), ("QAXO_PUT_75.0", 2.6), ("VXQR_CALL_420.0", 8.4)],
         "price_key string, price double",
     )
     rows = [
         order(1, 1),
-        order(1, 2, kind="StockOption", sym="GOOGL", opt="Call", strike=2800.0, expiry="2030-01-01"),
-        order(1, 3, kind="StockOption", sym="AAPL", opt="PUT", strike=250.0),
-        order(1, 4, kind="StockOption", sym="AAPL", opt="Put", strike=None),
+        order(1, 2, kind="StockOption", sym="VXQR", opt="Call", strike=420.0, expiry="2030-01-01"),
+        order(1, 3, kind="StockOption", sym="QAXO", opt="PUT", strike=75.0),
+        order(1, 4, kind="StockOption", sym="QAXO", opt="Put", strike=None),
         order(1, 5, kind="Bond"),
     ]
     priced = {r.seq: r.price for r in PR.price_assets(spark.createDataFrame(rows, ORDER_SCHEMA), book).collect()}
-    assert priced == {1: 240.91, 2: 100.75, 3: 5.25, 4: None, 5: None}
+    assert priced == {1: 61.5, 2: 8.4, 3: 2.6, 4: None, 5: None}
 
 
 def test_price_service_tables(spark):
-    feed = spark.createDataFrame([("AAPL", 150.0), ("GOOG", 2800.0), ("MSFT", None)], "symbol string, price double")
-    req = spark.createDataFrame([(1, "AAPL"), (1, "GOOG"), (1, "AAPL"), (2, "MSFT"), (2, None), (2, "ZZZ")],
+    feed = spark.createDataFrame([("QAXO", 61.25), ("VXQR", 420.0), ("PLYK", None)], "symbol string, price double")
+    req = spark.createDataFrame([(1, "QAXO"), (1, "VXQR"), (1, "QAXO"), (2, "PLYK"), (2, None), (2, "ZZZ")],
                                 "batch_id bigint, symbol string")
     found = sorted((r.batch_id, r.symbol, r.price) for r in PR.lookup_prices(req, feed).collect())
-    assert found == [(1, "AAPL", 150.0), (1, "GOOG", 2800.0)]
+    assert found == [(1, "QAXO", 61.25), (1, "VXQR", 420.0)]
     errors = {(r.batch_id, r.symbol): r.error for r in PR.lookup_prices_or_null(req, feed).collect()}
-    assert errors[(2, "MSFT")] == "source_failed" and errors[(2, None)] == "no_symbol"
-    assert errors[(2, "ZZZ")] == "unknown_symbol" and errors[(1, "AAPL")] is None
-    known = spark.createDataFrame([("AAPL", 151.0)], "symbol string, price double")
+    assert errors[(2, "PLYK")] == "source_failed" and errors[(2, None)] == "no_symbol"
+    assert errors[(2, "ZZZ")] == "unknown_symbol" and errors[(1, "QAXO")] is None
+    known = spark.createDataFrame([("QAXO", 61.75)], "symbol string, price double")
     nxt = {r.symbol: (r.price, r.source) for r in PR.resolve_prices(req, known, feed).collect()}
-    assert nxt == {"AAPL": (151.0, "known"), "GOOG": (2800.0, "feed")}
+    assert nxt == {"QAXO": (61.75, "known"), "VXQR": (420.0, "feed")}
     again = PR.resolve_prices(req, PR.resolve_prices(req, known, feed).select("symbol", "price"), feed)
     assert again.count() == 2
 
@@ -122,7 +122,7 @@ def test_remove_and_append(spark):
     assert left == [(1, 2), (2, 1)]
     new = spark.createDataFrame([order(1, 7, sym="TSLA"), order(1, 3, sym="NEW"), order(3, 1)], ORDER_SCHEMA)
     out = {(r.portfolio_id, r.seq): r.symbol for r in P.append_orders(book, new).collect()}
-    assert out[(1, 5)] == "NEW" and out[(1, 6)] == "TSLA" and out[(3, 1)] == "AAPL"
+    assert out[(1, 5)] == "NEW" and out[(1, 6)] == "TSLA" and out[(3, 1)] == "QAXO"
     assert len(out) == 7
 
 

@@ -62,7 +62,7 @@ def edited_tree(encoder, text: str, lengths: list[int], nodes: list[int], edits:
         at += n
     groups: list[list] = []
     leaf, done = 0, 0
-    for start, end, new in sorted(edits):
+    for start, end, new in sorted(edits, key=lambda edit: edit[:2]):
         start, end = max(start, done), max(end, start, done)
         done = end
         while leaf + 1 < len(lengths) and starts[leaf] + lengths[leaf] + 2 <= start:

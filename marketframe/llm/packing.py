@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,22 +29,36 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.marks = {ord(mark): self.tokenizer.encode(mark, add_special_tokens=False).ids for mark in ",."}
         self.clear()
 
     def clear(self) -> None:
         self.index: dict[bytes, int] = {}
         self.ids, self.start = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
+    def _ids(self, word: bytes) -> list[int]:
+        at = self.index[word]
+        return self.ids[self.start[at] : self.start[at + 1]].tolist()
+
+    def _add(self, words: list[bytes], made: list[list[int]]) -> None:
+        if words:
+            self.index.update(zip(words, range(len(self.index), len(self.index) + len(words))))
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(made), np.uint32)])
+            self.start = np.concatenate([self.start, self.start[-1] + np.cumsum([len(ids) for ids in made])])
+
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        words = [t.split() for t in texts]
+        # Letter case does not matter to the tokenizer, except in the names of its special tokens.
+        words = [(t if b"<|" in t else t.lower()).split() for t in texts]
         if len(self.index) > CACHED_WORDS:
             self.clear()
-        new = list({w for ws in words for w in ws}.difference(self.index))
-        if new:
-            made = [e.ids for e in self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)]
-            self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
-            self.ids = np.concatenate([self.ids, np.fromiter((i for ids in made for i in ids), np.uint32)])
-            self.start = np.concatenate([self.start, self.start[-1] + np.cumsum([len(ids) for ids in made])])
+        new = {w for ws in words for w in ws}.difference(self.index)
+        # A comma or full stop after a letter is a token of its own, so only the word before it needs encoding.
+        marked = [w for w in new if w[-1] in b",." and len(w) > 1 and 97 <= w[-2] <= 122]
+        plain = list(new.difference(marked).union(w[:-1] for w in marked).difference(self.index))
+        for k in range(0, len(plain), 5_000):
+            part = plain[k : k + 5_000]
+            self._add(part, [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)])
+        self._add(marked, [[*self._ids(w[:-1]), *self.marks[w[-1]]] for w in marked])
         out = []
         for ws in words:
             at = np.fromiter(map(self.index.__getitem__, ws), np.int64, len(ws))

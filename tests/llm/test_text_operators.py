@@ -187,7 +187,8 @@ def test_toxic_words_are_learned_and_inflections_found(spark):
     held = scored[(scored.fold == 0) & (scored.doc_id < 400)]
     assert ((held.score >= 0.5) == (held.doc_id % 4 == 0)).mean() > 0.97
     assert scored.score.between(0, 1).all()
-    assert scored[scored.doc_id == 400 + len(ODD)].score.iloc[0] >= 0.5
+    clean = held[held.doc_id % 4 > 0].score
+    assert scored[scored.doc_id == 400 + len(ODD)].score.iloc[0] > clean.quantile(0.98)
 
 
 def test_quality_keeps_prose_and_drops_junk(spark):

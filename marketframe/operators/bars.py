@@ -8,12 +8,16 @@ fits, forecasts) starts from it.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.text import parse_iso_date
 from marketframe.sources.tables import DAILY_BARS_COLUMNS
 
+KEY = ["symbol", "date"]
 PRICE_COLUMNS = ["adj_close", "close", "high", "low", "open"]
 VALUE_COLUMNS = PRICE_COLUMNS + ["volume"]
 CLEAN_COLUMNS = ["symbol", "date", "open", "high", "low", "close", "adj_close", "volume"]
@@ -172,3 +176,24 @@ def bars_quality_report(raw: DataFrame) -> DataFrame:
         F.sum("_missing").cast("bigint").alias("missing_values"),
         F.sum("_hbl").cast("bigint").alias("high_below_low"),
     )
+
+
+def backfill_bars(bars: DataFrame, candles: DataFrame) -> DataFrame:
+    """Clean bars completed from candle bars: whole days that are missing, and single null or NaN values.
+
+    A stored number is never replaced, 0 included.  ``source`` says where a row comes from: ``bars`` unchanged,
+    ``filled`` in part from candles, or ``candles`` alone.
+    """
+    shared = ["open", "high", "low", "close", "volume"]
+    stored = bars.select(*KEY, F.lit(True).alias("stored"), *[_number(c).alias(c) for c in [*shared, "adj_close"]])
+    other = candles.select(*KEY, *[F.col(c).cast("double").alias(f"candle_{c}") for c in shared])
+    filled = reduce(or_, [F.col(c).isNull() & F.col(f"candle_{c}").isNotNull() for c in shared])
+    source = F.when(F.col("stored").isNull(), "candles").when(filled, "filled").otherwise("bars")
+    values = {c: F.coalesce(c, f"candle_{c}") for c in shared[:4]} | {"adj_close": F.col("adj_close"), "volume": F.coalesce("volume", "candle_volume")}
+    return stored.join(other, KEY, "full").select(*KEY, *[v.alias(c) for c, v in values.items()], source.alias("source"))
+
+
+def _number(c: str) -> Column:
+    """A column as double, with null for NaN."""
+    value = F.col(c).cast("double")
+    return F.when(~F.isnan(value), value)

@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.operators.bars import CLEAN_COLUMNS
+from marketframe.operators.bars import CLEAN_COLUMNS, KEY
 from marketframe.session import output_path
 
-KEY = ["symbol", "date"]
 # Stored layout: the clean bar columns plus the month partition column.
 STORE_SCHEMA = (
     "symbol string, date date, open double, high double, low double, close double, adj_close double, "

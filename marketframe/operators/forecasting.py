@@ -1,6 +1,6 @@
 """Same-day fits, next-day backtests, walk-forward backtests and multi-day forecasts.
 
-Every function takes clean, zero-filled bars (``bars.clean_filled``) and
+Every function starts from clean, zero-filled bars (``bars.clean_filled``) and
 handles all symbols in one plan.  Per-symbol work is a window over one
 symbol's series (bounded by the calendar) or a grouped aggregation with
 map-side combine; no step loops over symbols or forecast steps on the driver.
@@ -21,7 +21,7 @@ from marketframe.operators.features import (
     rolling_volatility,
     split_is_test,
 )
-from marketframe.operators.regression import error_metrics, fit_linear_by_symbol, predict
+from marketframe.operators.regression import drop_unlabelled, error_metrics, fit_linear_by_symbol, predict, training_frame
 
 
 def same_day_fit(bars: DataFrame, train: float = 0.8, seed: int = 42) -> tuple[DataFrame, DataFrame]:
@@ -30,10 +30,8 @@ def same_day_fit(bars: DataFrame, train: float = 0.8, seed: int = 42) -> tuple[D
     Returns ``(scored, models)``: every bar with ``is_test``, ``label``,
     ``prediction`` and the symbol's test ``rmse``, and the per-symbol models.
     """
-    rows = bars.select(
-        "symbol", "date", *SAME_DAY_FEATURES, F.col("close").alias("label"),
-        split_is_test(train, seed).alias("is_test"),
-    )
+    split = bars.withColumn("is_test", split_is_test(train, seed))
+    rows = training_frame(split, SAME_DAY_FEATURES, "close", ["symbol", "date", "is_test"])
     models = fit_linear_by_symbol(rows.where(~F.col("is_test")), SAME_DAY_FEATURES, "label")
     scored = predict(rows, models, SAME_DAY_FEATURES)
     e = F.col("label") - F.col("prediction")
@@ -54,14 +52,14 @@ def next_day_rows(bars: DataFrame) -> DataFrame:
     )
 
 
-def next_day_backtest(bars: DataFrame, holdout: int = 1) -> DataFrame:
+def next_day_backtest(rows: DataFrame, holdout: int = 1) -> DataFrame:
     """Train on all labelled bars but the last ``holdout``, score those, per symbol.
 
-    The last bar of a series has no next close and is dropped.  Metrics are
+    ``rows`` comes from ``next_day_rows``, best written first, as it is read once to fit and once to score.  The last bar of a series has no next close and is dropped.  Metrics are
     null for a symbol without training rows; R² is null when the test labels
     do not vary (always so for one test row).
     """
-    rows = next_day_rows(bars).where(F.col("_rn") < F.col("_n"))
+    rows = drop_unlabelled(rows)
     rows = rows.withColumn("is_test", F.col("_rn") > F.col("_n") - 1 - F.lit(holdout))
     counts = rows.groupBy("symbol").agg(
         F.count_if(~F.col("is_test")).alias("n_train"), F.count_if(F.col("is_test")).alias("n_test")
@@ -123,20 +121,15 @@ def walk_forward_backtest(bars: DataFrame, k: int = 20) -> DataFrame:
     return fitted.unionByName(unfitted)
 
 
-def multi_day_forecast(bars: DataFrame, horizon: int = 7) -> DataFrame:
+def multi_day_forecast(rows: DataFrame, horizon: int = 7) -> DataFrame:
     """Fit the six-feature same-day model per symbol and roll it ``horizon`` steps from the last bar.
 
     Step 1 is the fitted value of the last bar; each later step feeds the
     previous prediction in as the rolling mean, with volatility 0 and the last
     bar's open, high, low and volume unchanged:
     ``p[k] = A + b_mean * p[k-1]``.  The steps are one array expression per
-    symbol, not one job per step.
+    symbol, not one job per step.  ``rows`` comes from ``next_day_rows``.
     """
-    rows = bars.select(
-        "symbol", "date", "open", "high", "low", "volume", "close",
-        rolling_mean(3).alias("rolling_mean"),
-        rolling_volatility(3).alias("rolling_volatility"),
-    )
     models = fit_linear_by_symbol(rows, NEXT_DAY_FEATURES, "close")
     last = rows.groupBy("symbol").agg(*[F.max_by(c, "date").alias(c) for c in NEXT_DAY_FEATURES])
     b = F.col("coefficients")
@@ -151,3 +144,19 @@ def multi_day_forecast(bars: DataFrame, horizon: int = 7) -> DataFrame:
     )
     stepped = joined.withColumn("_a", base).select("symbol", F.posexplode(path).alias("_pos", "prediction"))
     return stepped.select("symbol", (F.col("_pos") + 1).cast("int").alias("step"), "prediction").where(F.col("step") <= horizon)
+
+
+def forecast_symbols(rows: DataFrame, horizon: int = 7) -> DataFrame:
+    """The next close, the path of the ``horizon`` steps and the last known error of each symbol.
+
+    ``next_close`` comes from the next-day model fitted on every labelled bar and applied to the last bar, which has no
+    label yet; ``backtest_mae`` is that of ``next_day_backtest`` for one held-out bar.  ``rows`` comes from ``next_day_rows``.
+    """
+    models = fit_linear_by_symbol(drop_unlabelled(rows), NEXT_DAY_FEATURES, "label")
+    last = rows.where(F.col("_rn") == F.col("_n")).withColumnRenamed("date", "last_date")
+    ahead = predict(last, models, NEXT_DAY_FEATURES, output="next_close").select("symbol", "last_date", "next_close")
+    error = next_day_backtest(rows, 1).select("symbol", F.col("mae").alias("backtest_mae"))
+    path = multi_day_forecast(rows, horizon)
+    return path.join(ahead.join(error, "symbol", "left"), "symbol").select(
+        "symbol", "step", "last_date", "prediction", "next_close", "backtest_mae"
+    )

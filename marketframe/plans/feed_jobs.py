@@ -102,6 +102,12 @@ def candles_to_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.candles_to_daily_bars(_candle_rows(spark, data_dir))
 
 
+def backfill_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean daily bars with missing days and values completed from candle responses; written."""
+    bars = B.clean_bars(read_table(spark, data_dir, "daily_bars"))
+    return write_job_table(B.backfill_bars(bars, candles_to_daily_bars(spark, data_dir)), "backfill_daily_bars", "completed_bars")
+
+
 def intraday_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per minute entry of every decoded intraday series."""
     d = D.dedupe_payloads(D.decode_intraday(_endpoint(spark, data_dir, "intraday")))

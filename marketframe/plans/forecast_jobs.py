@@ -45,6 +45,14 @@ def clean_filled_once(spark: SparkSession, data_dir: str, job: str, symbols: lis
     return write_table(bars, output_path(spark, job, "clean_filled_bars"))
 
 
+def next_day_rows_once(spark: SparkSession, data_dir: str, job: str, symbols: list[str] | None = None) -> DataFrame:
+    """Next-day features and labels of all symbols, or of the chosen ones, written once for one run of ``job``."""
+    bars = clean_filled(spark, data_dir)
+    if symbols is not None:
+        bars = B.filter_symbols(bars, symbols)
+    return write_table(FC.next_day_rows(bars), output_path(spark, job, "next_day_rows"))
+
+
 def fill_missing(spark: SparkSession, data_dir: str, value: float = 0.0) -> DataFrame:
     """Raw bars with null/NaN prices and null volume replaced by ``value``."""
     return B.fill_missing(raw_bars(spark, data_dir), value)
@@ -154,7 +162,7 @@ def same_day_one_symbol(spark: SparkSession, data_dir: str, symbol: str = "qzv",
 
 def next_day_backtest(spark: SparkSession, data_dir: str, holdout: int = 1, symbols: list[str] | None = None) -> DataFrame:
     """Next-day backtest over the last ``holdout`` labelled bars of every symbol, or of the chosen ones."""
-    return FC.next_day_backtest(clean_filled_once(spark, data_dir, "next_day_backtest", symbols), holdout)
+    return FC.next_day_backtest(next_day_rows_once(spark, data_dir, "next_day_backtest", symbols), holdout)
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -164,5 +172,11 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, k: int = 20) -> Da
 
 def multi_day_forecast(spark: SparkSession, data_dir: str, horizon: int = 7, symbols: list[str] | None = None) -> DataFrame:
     """``horizon``-step forecasts of every symbol, or of the chosen ones, written as the forecasts table."""
-    forecasts = FC.multi_day_forecast(clean_filled_once(spark, data_dir, "multi_day_forecast", symbols), horizon)
+    forecasts = FC.multi_day_forecast(next_day_rows_once(spark, data_dir, "multi_day_forecast", symbols), horizon)
     return write_job_table(forecasts, "multi_day_forecast", "forecasts")
+
+
+def forecast_symbols(spark: SparkSession, data_dir: str, symbols: list[str] | None = None, horizon: int = 7) -> DataFrame:
+    """Next close, ``horizon``-step path and last known error of every symbol, or of the chosen ones; written."""
+    forecasts = FC.forecast_symbols(next_day_rows_once(spark, data_dir, "forecast_symbols", symbols), horizon)
+    return write_job_table(forecasts, "forecast_symbols", "forecasts")

@@ -12,6 +12,7 @@ from marketframe.functions.ranking import position_within
 from marketframe.operators import orders as O
 from marketframe.operators import portfolio as P
 from marketframe.operators import pricing as PR
+from marketframe.operators.bars import clean_bars
 from marketframe.sources.tables import ORDER_COLUMNS, read_table, write_job_table
 
 
@@ -106,6 +107,11 @@ def portfolio_diversification(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.portfolio_diversification(order_book(spark, data_dir), read_table(spark, data_dir, "price_book"))
 
 
+def portfolio_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per portfolio, the daily movement of its stock holdings' value and how much diversification takes off it."""
+    return P.portfolio_risk(order_book(spark, data_dir), clean_bars(read_table(spark, data_dir, "daily_bars")))
+
+
 def lookup_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed prices of requested symbols, failures left out."""
     return PR.lookup_prices(read_table(spark, data_dir, "lookup_requests"), read_table(spark, data_dir, "price_feed"))

@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from compare import diff
-from marketframe.plans import feed_jobs, forecast_jobs, oracle, order_jobs
+from marketframe.plans import feed_jobs, forecast_jobs, news_jobs, oracle, order_jobs
 
 
 def job(name):
-    for module in (forecast_jobs, feed_jobs, order_jobs):
+    for module in (forecast_jobs, feed_jobs, order_jobs, news_jobs):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)

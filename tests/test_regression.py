@@ -50,7 +50,7 @@ def test_global_fit_is_one_row(spark, sf001):
 
 def test_multi_day_forecast_matches_a_loop(spark, sf001):
     bars = forecast_jobs.clean_filled(spark, sf001)
-    got = FC.multi_day_forecast(bars, 7).toPandas()
+    got = FC.multi_day_forecast(FC.next_day_rows(bars), 7).toPandas()
     rows = bars.select(
         "symbol", "date", "open", "high", "low", "volume", "close",
         FC.rolling_mean(3).alias("rolling_mean"), FC.rolling_volatility(3).alias("rolling_volatility"),

@@ -2,105 +2,28 @@
 
 ``row_number()`` over ``partitionBy(group)`` moves every row of a group to a
 single task; a portfolio holding a third of all orders would then be ranked
-by one core.  Instead the rows are range-partitioned on ``(group, order)``:
-the sampled range bounds split a large group across many partitions.  Each
-partition numbers its rows locally (one ordered pass); a group that started
-in earlier partitions gets those partitions' counts as an offset.  Only the
-first group of a partition can continue an earlier one, so the offsets table
-has at most one row per partition and is broadcast with a proven bound.
-
-The locally numbered rows are checkpointed to the session's checkpoint
-folder before the offsets are derived.  Adaptive execution may otherwise
-replan the range shuffle (for example as a local shuffle read under a
-broadcast join), and the partition ids seen by the two consumers would no
-longer describe the same contiguous ranges.  The checkpoint also cuts the
-lineage, so a lost executor does not rerun the sampling and the shuffle.
+by one core.  Instead each group is cut into ranges of the order column.  Rows
+are numbered within their range, and the counts of the earlier ranges, a small
+table, are added.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from marketframe.session import checkpoint_root
+SPAN = 10_000
 
 
-def _local_positions(group: str, output: str):
-    """Number each partition's rows within their group; rows arrive sorted by (group, order).
+def position_within(df: DataFrame, group: str, order: str, output: str = "position", span: int = SPAN) -> DataFrame:
+    """Add ``output``: the 1-based rank of ``order`` within ``group``.
 
-    Works on Arrow record batches directly, so every other column passes
-    through untouched (NaN stays NaN, null stays null).
+    ``order`` holds whole numbers, unique per group, so a range of ``span`` numbers has at most that many rows.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pid = TaskContext.get().partitionId()
-        last_group, last_count = None, 0
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            keys = batch.column(batch.schema.get_field_index(group)).to_numpy(zero_copy_only=False)
-            idx = np.arange(n, dtype=np.int64)
-            starts = np.ones(n, dtype=bool)
-            starts[1:] = keys[1:] != keys[:-1]
-            local = idx - np.maximum.accumulate(np.where(starts, idx, 0)) + 1
-            if last_group is not None and keys[0] == last_group:
-                first_run = np.argmax(starts[1:]) + 1 if starts[1:].any() else n
-                local[:first_run] += last_count
-            last_group, last_count = keys[-1], int(local[-1])
-            yield pa.RecordBatch.from_arrays(
-                batch.columns + [pa.array(local, pa.int64()), pa.array(np.full(n, pid, np.int32), pa.int32())],
-                names=batch.schema.names + [output, "_pid"],
-            )
-
-    return run
-
-
-def position_within(df: DataFrame, group: str, order: str, output: str = "position",
-                    partitions: int | None = None) -> DataFrame:
-    """Add ``output``: the 1-based rank of ``order`` within ``group`` (orders unique per group)."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, F.col(group), F.col(order)).sortWithinPartitions(group, order)
-    schema = T.StructType(
-        df.schema.fields + [T.StructField(output, T.LongType()), T.StructField("_pid", T.IntegerType())]
-    )
-    checkpoint_root(spark)
-    local = ordered.mapInArrow(_local_positions(group, output), schema).checkpoint(eager=True)
-
-    stats = local.groupBy("_pid").agg(
-        F.min(group).alias("_first"),
-        F.max(F.struct(F.col(group), F.col(output))).alias("_last"),
-    )
-    in_order = Window.orderBy("_pid")
-    stats = stats.select(
-        "_pid", "_first",
-        F.col(f"_last.{group}").alias("_last_group"),
-        F.col(f"_last.{output}").alias("_last_count"),
-    )
-    # Running count of a group across the consecutive partitions that end with it.
-    chain = Window.partitionBy("_last_group").orderBy("_pid").rowsBetween(Window.unboundedPreceding, 0)
-    stats = stats.withColumn("_carried", F.sum("_last_count").over(chain))
-    offsets = stats.select(
-        F.lead("_pid").over(in_order).alias("_pid"),
-        F.col("_last_group").alias("_group"),
-        F.col("_carried").alias("_offset"),
-        F.lead("_first").over(in_order).alias("_next_first"),
-    ).where(F.col("_pid").isNotNull() & (F.col("_group") == F.col("_next_first")))
-    offsets = offsets.select("_pid", "_group", "_offset")
-    # One row per partition at most: a bounded broadcast.
-    joined = local.join(
-        F.broadcast(offsets),
-        (local["_pid"] == offsets["_pid"]) & (local[group] == offsets["_group"]),
-        "left",
-    )
-    return joined.select(
-        *[local[c] for c in df.columns],
-        (local[output] + F.coalesce(offsets["_offset"], F.lit(0))).alias(output),
-    )
+    ranged = df.withColumn("_range", F.floor(F.col(order) / span))
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = ranged.groupBy(group, "_range").agg(F.count("*").alias("_count"))
+    offsets = counts.select(group, "_range", F.sum("_count").over(earlier).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy(group, "_range").orderBy(order))
+    numbered = ranged.withColumn("_place", place).join(offsets, [group, "_range"], "left")
+    return numbered.select(*df.columns, (F.col("_place") + F.coalesce("_offset", F.lit(0))).alias(output))

@@ -65,14 +65,14 @@ def distinct_symbols(bars: DataFrame) -> DataFrame:
     return bars.select("symbol").distinct()
 
 
-def classify_raw_bars(raw: DataFrame) -> DataFrame:
-    """Raw rows plus the parsed ``_date`` and a ``reason`` for rows that cannot be keyed."""
+def classify_raw_bars(raw: DataFrame, *keep: str) -> DataFrame:
+    """Raw rows, with the columns to ``keep``, plus the parsed ``_date`` and a ``reason`` for rows that cannot be keyed."""
     parsed = parse_iso_date(F.col("date"))
     reason = (
         F.when(F.col("symbol").isNull() | (F.col("symbol") == ""), F.lit("null_symbol"))
         .when(parsed.isNull(), F.lit("bad_date"))
     )
-    return raw.select(*DAILY_BARS_COLUMNS, parsed.alias("_date"), reason.alias("reason"))
+    return raw.select(*DAILY_BARS_COLUMNS, *keep, parsed.alias("_date"), reason.alias("reason"))
 
 
 def _resolved_keys(valid: DataFrame) -> DataFrame:
@@ -111,21 +111,22 @@ def clean_bars(raw: DataFrame) -> DataFrame:
     )
 
 
-def quarantined_bars(raw: DataFrame) -> DataFrame:
-    """Rows that cleaning rejects, each distinct row once with its reason and copy count.
+def counted_rows(raw: DataFrame) -> DataFrame:
+    """Each distinct raw row once, with its number of ``copies``."""
+    return raw.groupBy(*DAILY_BARS_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def quarantined_bars(counted: DataFrame) -> DataFrame:
+    """Rows of ``counted_rows`` that cleaning rejects, with their reason and copy count.
 
     Reasons, first applicable: ``null_symbol``, ``bad_date``, ``conflict``.
     """
-    classified = classify_raw_bars(raw)
+    classified = classify_raw_bars(counted, "copies")
     invalid = classified.where(F.col("reason").isNotNull())
     valid = classified.where(F.col("reason").isNull())
     conflict_keys = _resolved_keys(valid).where(~F.col("_same")).select("symbol", "_date")
     conflicts = valid.join(conflict_keys, ["symbol", "_date"], "left_semi").withColumn("reason", F.lit("conflict"))
-    return (
-        invalid.unionByName(conflicts)
-        .groupBy(*DAILY_BARS_COLUMNS, "reason")
-        .agg(F.count(F.lit(1)).alias("copies"))
-    )
+    return invalid.unionByName(conflicts).select(*DAILY_BARS_COLUMNS, "reason", "copies")
 
 
 def clean_filled(raw: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketframe.operators.bars import CLEAN_COLUMNS, KEY
 from marketframe.session import output_path
+from marketframe.sources.tables import write_table
 
 # Stored layout: the clean bar columns plus the month partition column.
 STORE_SCHEMA = (
@@ -39,12 +40,12 @@ def read_bars_table(spark: SparkSession, path: str) -> DataFrame:
 def upsert_bars(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
     """Merge ``batch`` into the stored table at ``path``: batch rows replace stored rows of the same key.
 
-    The months touched are found with a semi join on the partition column,
+    The batch is written once for its several uses.  The months touched are found with a semi join on the partition column,
     so only those partitions are read; the merged months go to a staging
     folder first (a table cannot be overwritten while it is read) and then
     replace exactly those partitions.
     """
-    batch = _with_month(batch.select(*CLEAN_COLUMNS))
+    batch = write_table(_with_month(batch.select(*CLEAN_COLUMNS)), output_path(spark, "upsert_bars", "batch"))
     stored = spark.read.schema(STORE_SCHEMA).parquet(path)
     touched = batch.select("month").distinct()
     affected = stored.join(touched, "month", "left_semi")

@@ -93,9 +93,9 @@ def bars_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate raw bars, write the clean table and the quarantine, return the clean table."""
-    raw = raw_bars(spark, data_dir)
-    write_job_table(B.quarantined_bars(raw), "ingest_daily_bars", "quarantine")
-    return write_job_table(B.clean_bars(raw), "ingest_daily_bars", "clean_bars")
+    counted = write_table(B.counted_rows(raw_bars(spark, data_dir)), output_path(spark, "ingest_daily_bars", "counted_rows"))
+    write_job_table(B.quarantined_bars(counted), "ingest_daily_bars", "quarantine")
+    return write_job_table(B.clean_bars(counted), "ingest_daily_bars", "clean_bars")
 
 
 def holdout_last(spark: SparkSession, data_dir: str, n: int = 1) -> DataFrame:

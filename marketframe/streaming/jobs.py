@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketframe.operators import alerts as A
 from marketframe.operators import bars as B
 from marketframe.operators import feed_stats as S
 from marketframe.operators import feeds as D
@@ -39,6 +40,10 @@ ORDER_LOG_SCHEMA = (
     "portfolio_id bigint, seq bigint, op string, " + ORDER_SCHEMA.split(", ", 2)[2] + ", logged_at timestamp"
 )
 LATEST_PRICE_SCHEMA = "symbol string, price double, as_of timestamp, endpoint string"
+ALERT_SCHEMA = (
+    "portfolio_id bigint, seq bigint, symbol string, trigger_kind string, trigger_price double, "
+    "price double, received_at timestamp, request_id bigint"
+)
 ERROR_COUNT_SCHEMA = "hour timestamp, endpoint string, outcome string, requests bigint"
 TOMBSTONE_SCHEMA = (
     "portfolio_id bigint, " + ", ".join(ORDER_SCHEMA.split(", ")[2:]) + ", _removed_at bigint"
@@ -137,6 +142,24 @@ def stream_latest_price(spark: SparkSession, landing_dir: str, table_root: str,
     return _start(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint_dir, trigger)
 
 
+def stream_trigger_alerts(spark: SparkSession, landing_dir: str, orders: DataFrame, table_root: str, checkpoint_dir: str,
+                          trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
+    """Keep one alert per pending stock order whose price trigger a quote has met, with the earliest such quote.
+
+    A late quote may replace an alert's price; a redelivered one changes nothing.
+    """
+    stream = read_landing(spark, landing_dir, PAYLOAD_SCHEMA, max_files).where("endpoint = 'quote'")
+    quotes = D.decode_quotes(stream).where("error is null").select("symbol", "received_at", "request_id", F.col("c").alias("price"))
+    watched = A.watched_orders(orders)
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        previous = snapshots.read_previous(s, table_root, batch_id, "table", ALERT_SCHEMA)
+        snapshots.write_version(s, table_root, batch_id, {"table": A.earliest(previous.unionByName(A.triggered(watched, batch)))})
+
+    return _start(quotes.writeStream.foreachBatch(alert), checkpoint_dir, trigger)
+
+
 def stream_feed_error_counts(spark: SparkSession, landing_dir: str, table_root: str, checkpoint_dir: str,
                              lateness: str = "3 days", trigger: dict | None = None,
                              max_files: int | None = None) -> StreamingQuery:
@@ -214,7 +237,7 @@ def stream_ingest_bars(spark: SparkSession, landing_dir: str, table_root: str, c
         snapshots.write_version(s, table_root, batch_id, {"seen": seen}, commit=False)
         raw = snapshots.read_version(s, table_root, batch_id, "seen")
         snapshots.write_version(
-            s, table_root, batch_id, {"clean_bars": B.clean_bars(raw), "quarantine": B.quarantined_bars(raw)}
+            s, table_root, batch_id, {"clean_bars": B.clean_bars(raw), "quarantine": B.quarantined_bars(B.counted_rows(raw))}
         )
 
     return _start(stream.writeStream.foreachBatch(apply), checkpoint_dir, trigger)

@@ -52,7 +52,7 @@ def test_cleaning_rules(spark):
     clean = {(r.symbol, str(r.date)) for r in B.clean_bars(raw).collect()}
     assert ("AAA", "2024-01-03") not in clean and ("AAA", "2024-01-02") in clean
     assert (" CCC", "2024-01-05") in clean and not any(s == "CCC" for s, _ in clean)
-    reasons = {(r.date, r.symbol, r.reason) for r in B.quarantined_bars(raw).collect()}
+    reasons = {(r.date, r.symbol, r.reason) for r in B.quarantined_bars(B.counted_rows(raw)).collect()}
     assert ("2024-01-03", "AAA", "conflict") in reasons
     assert ("2024/01/05", "CCC", "bad_date") in reasons and ("2024-02-30", "CCC", "bad_date") in reasons
     assert ("2024-01-05", None, "null_symbol") in reasons and ("2024-01-05", "", "null_symbol") in reasons

@@ -150,7 +150,7 @@ def test_replay_matches_a_list(spark, log):
 def test_position_within_large_group_over_many_partitions(spark):
     pdf = pd.DataFrame({"g": [1] * 500 + [2] * 3 + [3] * 200, "s": list(range(1000, 1500)) + [5, 1, 9] + list(range(200))})
     df = spark.createDataFrame(pdf.sample(frac=1, random_state=1))
-    got = position_within(df, "g", "s", "pos", partitions=7).toPandas()
+    got = position_within(df, "g", "s", "pos", span=100).toPandas()
     want = pdf.assign(pos=pdf.groupby("g").s.rank().astype(int))
     merged = got.merge(want, on=["g", "s"], suffixes=("", "_want"))
     assert len(merged) == len(pdf)

@@ -79,9 +79,10 @@ def _same_key(left: DataFrame, right: DataFrame, key: list[str]) -> Column:
 def _upsert(spark: SparkSession, root: str, batch_id: int, updates: DataFrame, key: list[str], schema: str) -> None:
     # The batch runs once, also when it is replayed, so that the state of the stream is kept.
     updates = snapshots.stage_updates(root, batch_id, updates)
-    previous = snapshots.read_previous(spark, root, batch_id, "table", schema)
+    parts = snapshots.touched_parts(updates, key[0])
+    previous = snapshots.read_previous(spark, root, batch_id, "table", schema, parts)
     kept = previous.join(updates, _same_key(previous, updates, key), "left_anti")
-    snapshots.write_version(spark, root, batch_id, {"table": kept.unionByName(updates.select(*kept.columns))})
+    snapshots.write_version(spark, root, batch_id, {"table": kept.unionByName(updates.select(*kept.columns))}, key=key[0], parts=parts)
 
 
 def stream_decode_payloads(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
@@ -200,9 +201,10 @@ def stream_order_log(spark: SparkSession, landing_dir: str, table_root: str, che
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        log = batch.distinct()
-        orders = snapshots.read_previous(s, table_root, batch_id, "orders", ORDER_SCHEMA)
-        tombs = snapshots.read_previous(s, table_root, batch_id, "tombstones", TOMBSTONE_SCHEMA)
+        log = snapshots.stage_updates(table_root, batch_id, batch.distinct())
+        parts = snapshots.touched_parts(log, "portfolio_id")
+        orders = snapshots.read_previous(s, table_root, batch_id, "orders", ORDER_SCHEMA, parts)
+        tombs = snapshots.read_previous(s, table_root, batch_id, "tombstones", TOMBSTONE_SCHEMA, parts)
         removes = log.where(F.col("op") == "remove").select("portfolio_id", *ORDER_VALUE_COLUMNS,
                                                               F.col("seq").alias("_removed_at"))
         tombs = tombs.unionByName(removes).groupBy("portfolio_id", *ORDER_VALUE_COLUMNS).agg(
@@ -212,7 +214,7 @@ def stream_order_log(spark: SparkSession, landing_dir: str, table_root: str, che
         candidates = orders.unionByName(adds).distinct()
         cond = P._same_order(candidates, tombs) & (candidates["seq"] < tombs["_removed_at"])
         survivors = candidates.join(tombs, cond, "left_anti")
-        snapshots.write_version(s, table_root, batch_id, {"tombstones": tombs, "orders": survivors})
+        snapshots.write_version(s, table_root, batch_id, {"tombstones": tombs, "orders": survivors}, key="portfolio_id", parts=parts)
 
     return _start(stream.writeStream.foreachBatch(apply), checkpoint_dir, trigger)
 
@@ -232,12 +234,19 @@ def stream_ingest_bars(spark: SparkSession, landing_dir: str, table_root: str, c
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        seen = snapshots.read_previous(s, table_root, batch_id, "seen", RAW_BARS_SCHEMA)
-        seen = seen.unionByName(batch.select(*seen.columns)).distinct()
-        snapshots.write_version(s, table_root, batch_id, {"seen": seen}, commit=False)
+        if batch_id in snapshots.committed_versions(s, table_root):
+            return
+        new = snapshots.stage_updates(table_root, batch_id, batch.distinct())
+        parts = snapshots.touched_parts(new, "symbol")
+        if not parts:
+            return
+        seen = snapshots.read_previous(s, table_root, batch_id, "seen", RAW_BARS_SCHEMA, parts)
+        seen = seen.unionByName(new.select(*seen.columns)).distinct()
+        snapshots.write_version(s, table_root, batch_id, {"seen": seen}, commit=False, key="symbol")
         raw = snapshots.read_version(s, table_root, batch_id, "seen")
         snapshots.write_version(
-            s, table_root, batch_id, {"clean_bars": B.clean_bars(raw), "quarantine": B.quarantined_bars(B.counted_rows(raw))}
+            s, table_root, batch_id, {"clean_bars": B.clean_bars(raw), "quarantine": B.quarantined_bars(B.counted_rows(raw))},
+            key="symbol", parts=parts,
         )
 
     return _start(stream.writeStream.foreachBatch(apply), checkpoint_dir, trigger)

@@ -1,25 +1,27 @@
-"""Versioned table snapshots written from ``foreachBatch``, for exactly-once upserts.
-
-Micro-batch ``b`` reads the newest complete version older than ``b``, merges
-its rows, and writes version ``b`` (replacing a partial one).  A batch that is
-replayed after a failure therefore recomputes the same version from the same
-inputs: no row is lost or applied twice.  A version is complete once its
-``_COMMITTED`` marker exists; readers only ever see complete versions.
-Versions that this process wrote earlier in the same run are deleted once
-two newer committed versions exist, so storage does not grow with the
-number of micro-batches; versions written by other runs are never touched.
+"""Versioned tables written from ``foreachBatch``, for exactly-once upserts.
+
+A table is dealt into parts by a hash of its key.  Micro-batch ``b`` reads only
+the parts that its rows touch, merges them, and writes these parts as version
+``b``; every other part stays where an earlier version wrote it.  A batch that is
+replayed after a failure recomputes the same version from the same inputs: no
+row is lost or applied twice.  A version is complete once its ``_COMMITTED``
+marker exists; readers only ever see complete versions.  Versions that this
+process wrote in the same run are deleted once no part of them is in use by the
+two newest versions; versions written by other runs are never touched.
 Paths go through the Hadoop file system of the session, so any shared store
 (HDFS, object stores) works.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketframe.sources.tables import write_table
 
 MARKER = "_COMMITTED"
 KEEP = 2
+PARTS = 64
 # Versions written by this process, per table root, oldest first.
 _written: dict[str, list[int]] = {}
 
@@ -46,28 +48,49 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(versions)
 
 
-def latest_before(spark: SparkSession, root: str, version: int) -> int | None:
-    earlier = [v for v in committed_versions(spark, root) if v < version]
-    return earlier[-1] if earlier else None
+def part_of(key: str | None) -> Column:
+    """The part that a row belongs to by its ``key`` column; 0 for tables that are kept whole."""
+    return F.lit(0) if key is None else F.pmod(F.xxhash64(key), F.lit(PARTS)).cast("int")
+
+
+def touched_parts(rows: DataFrame, key: str) -> list[int]:
+    """The parts, at most ``PARTS``, that ``rows`` fall into."""
+    return sorted(r.part for r in rows.select(part_of(key).alias("part")).distinct().collect())
+
+
+def _names(spark: SparkSession, path: str) -> list[str]:
+    fs, hpath, _ = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def _newest(spark: SparkSession, root: str, versions: list[int]) -> dict[int, int]:
+    """For every part, the newest of the ``versions`` that wrote it."""
+    return {int(part): v for v in versions for part in _names(spark, f"{_version_dir(root, v)}/parts")}
 
 
 def read_version(spark: SparkSession, root: str, version: int, table: str) -> DataFrame:
+    """What one version wrote of ``table``, with the number of its ``part``."""
     return spark.read.parquet(f"{_version_dir(root, version)}/{table}")
 
 
+def _read(spark: SparkSession, root: str, versions: list[int], table: str, schema: str, parts: list[int] | None) -> DataFrame:
+    newest = _newest(spark, root, versions)
+    folders = {v: set(_names(spark, f"{_version_dir(root, v)}/{table}")) for v in set(newest.values())}
+    paths = [
+        f"{_version_dir(root, v)}/{table}/part={part}" for part, v in newest.items()
+        if (parts is None or part in parts) and f"part={part}" in folders[v]
+    ]
+    return spark.read.parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def read_latest(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
-    """The newest committed version of ``table``; an empty table of ``schema`` before the first."""
-    versions = committed_versions(spark, root)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return read_version(spark, root, versions[-1], table)
+    """The newest committed state of ``table``; an empty table of ``schema`` before the first."""
+    return _read(spark, root, committed_versions(spark, root), table, schema, None)
 
 
-def read_previous(spark: SparkSession, root: str, version: int, table: str, schema: str) -> DataFrame:
-    prev = latest_before(spark, root, version)
-    if prev is None:
-        return spark.createDataFrame([], schema)
-    return read_version(spark, root, prev, table)
+def read_previous(spark: SparkSession, root: str, version: int, table: str, schema: str, parts: list[int] | None = None) -> DataFrame:
+    """The state of ``table`` before ``version``, or only the given parts of it."""
+    return _read(spark, root, [v for v in committed_versions(spark, root) if v < version], table, schema, parts)
 
 
 def stage_updates(root: str, version: int, updates: DataFrame) -> DataFrame:
@@ -76,30 +99,36 @@ def stage_updates(root: str, version: int, updates: DataFrame) -> DataFrame:
 
 
 def write_version(spark: SparkSession, root: str, version: int, tables: dict[str, DataFrame],
-                  commit: bool = True) -> None:
-    """Write every table of one version, then (unless ``commit`` is false) its commit marker.
+                  commit: bool = True, key: str | None = None, parts: list[int] | None = None) -> None:
+    """Write the touched ``parts`` of every table of one version, then (unless ``commit`` is false) its commit marker.
 
-    A committed version stays as it is: a replayed batch holds the same data.
+    ``key`` is the column that deals rows into parts; without it a table is one part.  A committed version stays as it is: a replayed batch holds the same data.
     """
     if version in committed_versions(spark, root):
         return
     base = _version_dir(root, version)
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{base}/{name}")
+        dealt = df.withColumn("part", part_of(key)).hint("rebalance", "part")
+        dealt.write.mode("overwrite").partitionBy("part").parquet(f"{base}/{name}")
     if not commit:
         return
     fs, _, jvm = _fs(spark, base)
+    # A touched part may have lost all its rows, so the parts are listed apart from their files.
+    for part in [0] if parts is None else parts:
+        fs.create(jvm.org.apache.hadoop.fs.Path(f"{base}/parts", str(part)), True).close()
     fs.create(jvm.org.apache.hadoop.fs.Path(base, MARKER), True).close()
     _forget_old(spark, root, version)
 
 
 def _forget_old(spark: SparkSession, root: str, version: int) -> None:
-    """Delete versions this process wrote earlier, keeping the newest ``KEEP`` committed ones."""
+    """Delete versions this process wrote earlier, but for those that the newest ``KEEP`` committed states use."""
     mine = _written.setdefault(root, [])
     if version not in mine:
         mine.append(version)
     committed = committed_versions(spark, root)
     keep = set(committed[-KEEP:])
+    for back in range(min(KEEP, len(committed))):
+        keep |= set(_newest(spark, root, committed[: len(committed) - back]).values())
     for old in [v for v in mine if v not in keep and v < version]:
         fs, path, _ = _fs(spark, _version_dir(root, old))
         fs.delete(path, True)

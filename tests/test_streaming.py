@@ -12,7 +12,7 @@ from marketframe.operators import bars as B
 from marketframe.operators import feeds as D
 from marketframe.operators import portfolio as P
 from marketframe.sources.tables import ORDER_COLUMNS, PAYLOAD_SCHEMA, RAW_BARS_SCHEMA
-from marketframe.streaming import jobs
+from marketframe.streaming import jobs, snapshots
 
 T = dt.datetime(2024, 3, 1, 12, 0, 0)
 QUOTE = '{"c":%s,"d":1,"dp":1,"h":1,"l":1,"o":1,"pc":1}'
@@ -79,6 +79,21 @@ def test_order_log_stream_applies_late_entries_by_seq(spark):
     assert sorted(r.seq for r in got.collect()) == [3]
 
 
+def test_a_batch_rewrites_only_the_parts_it_touches(spark):
+    landing, root, cp = folder("landing"), folder("table"), folder("cp")
+    other = next(n for n in range(8, 99) if len(snapshots.touched_parts(spark.createDataFrame([(7,), (n,)], "id long"), "id")) == 2)
+    elsewhere = [(other, *entry(1, "add", "A", T)[1:])]
+    land(spark, [entry(1, "add", "A", T), *elsewhere], LOG_SCHEMA, landing + "/b=1")
+    jobs.stream_order_log(spark, landing, root, cp).awaitTermination()
+    land(spark, [entry(2, "remove", "A", T)], LOG_SCHEMA, landing + "/b=2")
+    jobs.stream_order_log(spark, landing, root, cp).awaitTermination()
+    first, second = snapshots.committed_versions(spark, root)
+    assert snapshots.read_version(spark, root, second, "tombstones").select("portfolio_id").distinct().collect() == [(7,)]
+    # The removed order was the last of its part, and the other portfolio's order is still read from the first version.
+    got = jobs.read_table(spark, root, "orders", ", ".join(f"{c} string" for c in ORDER_COLUMNS)).collect()
+    assert [r.portfolio_id for r in got] == [other]
+
+
 def test_ingest_stream_moves_a_later_conflict_to_quarantine(spark):
     landing, root, cp = folder("landing"), folder("table"), folder("cp")
     batch1 = [("2024-01-02", "AAA", 1.0, 1.0, 1.0, 1.0, 1.0, 5), ("2024-01-03", "AAA", 2.0, 2.0, 2.0, 2.0, 2.0, 5)]

@@ -21,7 +21,7 @@ from marketframe.sources.tables import write_table
 
 MARKER = "_COMMITTED"
 KEEP = 2
-PARTS = 64
+PARTS = 16
 # Versions written by this process, per table root, oldest first.
 _written: dict[str, list[int]] = {}
 

@@ -15,8 +15,8 @@ from marketframe.llm.work import settle, small_or_shuffled, text_bytes
 
 GRAM_BYTES = 5
 DISCOUNT = 0.75
-MODEL_GRAMS = 1 << 20
 CALIBRATION_ROWS = 20_000
+BROADCAST_WORDS = 800_000
 #: A-Z become a-z, other ASCII characters but letters part words, and bytes of other characters stay.
 SPELLING = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or 97 <= c <= 122 else 32 for c in range(256))
 
@@ -53,13 +53,12 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (found, lengths[first].astype(np.int32), sums[1], sums[0])], names=["gram", "length", "toxic", "ordinary"])
 
 
-def kneser_ney_ratios(grams: DataFrame, job: str) -> DataFrame:
-    """``(length, key, ratio, evidence)``: log of toxic over ordinary probability of each counted gram and, as length 0, of other bytes after a known context.
+def kneser_ney_ratios(grams: DataFrame, job: str) -> tuple[DataFrame, DataFrame]:
+    """``(gram, ratio)`` and ``(context, fallback)``: log of toxic over ordinary probability of each counted gram, and of other bytes after a known context.
 
     ``grams(gram, length, toxic, ordinary)`` holds document counts.  Each class discounts its own counts and
     backs off to one distribution that both share: in how many contexts a byte follows the shorter context.
     After a context that neither class has seen both give the same backoff, so such a byte scores nothing.
-    ``evidence`` is how much would change without the row, times its documents.
     """
     shorter = F.col("gram").bitwiseAND(F.expr("shiftleft(1L, 8 * (length - 1)) - 1"))
     grams = settle(grams.withColumn("context", F.shiftright("gram", 8)).withColumn("shorter", shorter), job, "grams")
@@ -79,44 +78,71 @@ def kneser_ney_ratios(grams: DataFrame, job: str) -> DataFrame:
         return own + backoff(c) * F.col("shared")
 
     ratio, fallback = F.log(chance("toxic") / chance("ordinary")), F.log(backoff("toxic") / backoff("ordinary"))
-    seen = grams.join(totals, "context").join(shared, "shorter").select(
-        "length", F.col("gram").alias("key"), ratio.alias("ratio"), (F.abs(ratio - fallback) * (F.col("toxic") + F.col("ordinary"))).alias("evidence")
-    )
-    unseen = totals.select(
-        F.lit(0).alias("length"), F.col("context").alias("key"), fallback.alias("ratio"), (F.abs(fallback) * (F.col("toxic_total") + F.col("ordinary_total"))).alias("evidence")
-    )
-    return seen.unionByName(unseen)
+    seen = grams.join(totals, "context").join(shared, "shorter").select("gram", ratio.alias("ratio"))
+    return settle(seen, job, "gram_ratios"), settle(totals.select("context", fallback.alias("fallback")), job, "context_ratios")
 
 
-def _scorer(model: dict[str, np.ndarray], id_col: str):
-    def lookup(keys: np.ndarray, ratios: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not len(keys):
-            return np.zeros(len(wanted), bool), np.zeros(len(wanted))
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        return keys[at] == wanted, ratios[at]
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = Counter(w for text in text_bytes(batch["text"]) for w in set(spelled_words(text)))
+        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], names=["word", "texts"])
+
 
+def _list_words(id_col: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [list(set(spelled_words(t))) for t in text_bytes(batch["text"])]
-            words = list({w for t in texts for w in t})
-            grams, _, word = word_grams(words)
-            known, ratio = lookup(model["grams"], model["gram_ratios"], grams)
-            context, fallback = lookup(model["contexts"], model["context_ratios"], grams >> 8)
-            total = np.bincount(word, np.where(known, ratio, np.where(context, fallback, 0.0)), len(words))
-            mean = total / np.maximum(np.bincount(word, minlength=len(words)), 1)
-            index = dict(zip(words, range(len(words))))
-            peaks = np.zeros((len(texts), 2))
-            for k, text in enumerate(texts):
-                if text:
-                    at = np.fromiter(map(index.__getitem__, text), np.int64, len(text))
-                    peaks[k] = mean[at].max(), total[at].max()
-            yield pa.RecordBatch.from_arrays([batch[id_col], pa.array(peaks[:, 0]), pa.array(peaks[:, 1])], names=[id_col, "mean_ratio", "total_ratio"])
+            words = [list(set(spelled_words(t))) for t in text_bytes(batch["text"])]
+            yield pa.RecordBatch.from_arrays([batch[id_col], pa.array(words, pa.list_(pa.binary()))], names=[id_col, "words"])
 
     return run
 
 
+def _list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        grams, _, word = word_grams(batch["word"].to_pylist())
+        yield pa.RecordBatch.from_arrays([batch["number"].take(pa.array(word)), pa.array(grams)], names=["number", "gram"])
+
+
+def rated_words(texts: DataFrame, ratios: DataFrame, fallbacks: DataFrame, job: str) -> DataFrame:
+    """``(word, texts, mean_ratio, total_ratio)``: mean and sum of the byte ratios of every distinct word, and how many texts hold it."""
+    words = texts.select("text").mapInArrow(_count_words, "word binary, texts bigint").groupBy("word").agg(F.sum("texts").alias("texts"))
+    words = settle(words.withColumn("number", F.monotonically_increasing_id()), job, "words")
+    grams = words.select("number", "word").mapInArrow(_list_grams, "number bigint, gram bigint").withColumn("context", F.shiftright("gram", 8))
+    known = grams.join(small_or_shuffled(ratios), "gram", "left").join(small_or_shuffled(fallbacks), "context", "left")
+    ratio = F.coalesce("ratio", "fallback", F.lit(0.0))
+    rated = known.groupBy("number").agg(F.avg(ratio).alias("mean_ratio"), F.sum(ratio).alias("total_ratio"))
+    return settle(words.join(rated, "number").drop("number"), job, "rated_words")
+
+
+def rated_texts(texts: DataFrame, words: DataFrame, id_col: str) -> DataFrame:
+    """``(id, mean_ratio, total_ratio)``: the highest mean and the highest sum among the words of each text.
+
+    The most frequent words are broadcast, so that only rare ones, which few texts hold, are joined by shuffle.
+    """
+    often, held_by = 0, 1
+    for row in words.groupBy("texts").count().orderBy(F.desc("texts")).collect():
+        often += row["count"]
+        if often > BROADCAST_WORDS:
+            held_by = row["texts"] + 1
+            break
+    peaks = [F.max(c).alias(c) for c in ("mean_ratio", "total_ratio")]
+    common, rare = words.where(F.col("texts") >= held_by).drop("texts"), words.where(F.col("texts") < held_by)
+    id_type = texts.schema[id_col].dataType.simpleString()
+    listed = texts.mapInArrow(_list_words(id_col), f"{id_col} {id_type}, words array<binary>").withColumn("row", F.monotonically_increasing_id())
+    found = listed.select("row", id_col, F.explode_outer("words").alias("word")).join(F.broadcast(common), "word", "left")
+    # Rated words of a text become one row; its number stands in for the word, and equals none as words hold no digits.
+    done = F.col("word").isNull() | F.col("mean_ratio").isNotNull()
+    found = found.withColumn("word", F.when(done, F.col("row").cast("string").cast("binary")).otherwise(F.col("word"))).groupBy("row", id_col, "word").agg(*peaks)
+    if held_by > 1:
+        rare = rare.select("word", F.col("mean_ratio").alias("rare_mean"), F.col("total_ratio").alias("rare_total"))
+        found = found.join(rare, "word", "left").select(
+            "row", id_col, F.coalesce("mean_ratio", "rare_mean").alias("mean_ratio"), F.coalesce("total_ratio", "rare_total").alias("total_ratio")
+        )
+    return found.groupBy("row", id_col).agg(*peaks).select(id_col, *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("mean_ratio", "total_ratio")])
+
+
 def toxicity_scores(
-    docs: DataFrame, labels: DataFrame, fold: Column, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", model_grams: int = MODEL_GRAMS
+    docs: DataFrame, labels: DataFrame, fold: Column, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
 ) -> DataFrame:
     """``(id, mean_ratio, total_ratio, score)``: how much likelier a text's worst expression is in toxic than in ordinary documents.
 
@@ -126,8 +152,7 @@ def toxicity_scores(
     highest log-likelihood ratio per byte; a logistic curve turns it into a score from 0 to 1.
 
     ``fold`` is a whole-number column over the id: 0 marks rows never learned from, 1 those that only set the
-    curve (at most ``CALIBRATION_ROWS`` of them), and all others are counted.  The ``model_grams`` grams and contexts with
-    most evidence form the model that is sent to tasks; the others would hardly change a score.
+    curve (at most ``CALIBRATION_ROWS`` of them), and all others are counted.
 
     Null and empty texts have ratios of 0 and get the curve's value there; null labels are ignored; a label
     table without rows or with one class gives every text the share of toxic labels, or 0; an empty table gives an empty
@@ -140,14 +165,7 @@ def toxicity_scores(
     taught = texts.join(small_or_shuffled(known.where("fold != 1")), F.col(id_col) == F.col("label_id")).select("text", "label")
     counted = taught.mapInArrow(_count_grams, "gram bigint, length int, toxic bigint, ordinary bigint")
     counted = counted.groupBy("gram").agg(F.first("length").alias("length"), F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-    table = kneser_ney_ratios(counted, job).where("evidence > 0").orderBy(F.desc("evidence"), "length", "key").limit(model_grams).toPandas()
-    model = {}
-    for name, rows in (("gram", table[table.length > 0]), ("context", table[table.length == 0])):
-        rows = rows.sort_values("key")
-        model |= {f"{name}s": rows.key.to_numpy(np.int64), f"{name}_ratios": rows.ratio.to_numpy(np.float64)}
-
-    id_type = texts.dtypes[0][1]
-    rated = settle(texts.mapInArrow(_scorer(model, id_col), f"{id_col} {id_type}, mean_ratio double, total_ratio double"), job, "rated")
+    rated = settle(rated_texts(texts, rated_words(texts, *kneser_ney_ratios(counted, job), job), id_col), job, "rated")
     sample = known.where("fold = 1").orderBy(F.xxhash64("label_id"), "label_id").limit(CALIBRATION_ROWS)
     fitted = rated.join(sample, F.col(id_col) == F.col("label_id")).select("mean_ratio", "total_ratio", "label").toPandas()
     curve = fit_logistic(fitted[["mean_ratio", "total_ratio"]].to_numpy(float) / [1, 5], fitted.label.to_numpy(float)) if len(fitted) else np.array([-30.0, 0, 0])

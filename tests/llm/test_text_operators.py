@@ -191,6 +191,17 @@ def test_toxic_words_are_learned_and_inflections_found(spark):
     assert scored[scored.doc_id == 400 + len(ODD)].score.iloc[0] > clean.quantile(0.98)
 
 
+def test_rare_toxic_words_count_beside_a_million_common_grams(spark):
+    rng = random.Random(12)
+    common = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(500)) for _ in range(320)]
+    texts = ["zqxzqj", "zqxzqj", *common * 3]
+    labels = spark.createDataFrame([(k, int(k == 1)) for k in range(1, len(texts))], "doc_id bigint, toxic int")
+    fold = F.when(F.col("doc_id") == 0, 0).otherwise(2)
+    scored = toxicity.toxicity_scores(docs(spark, texts), labels, fold)
+    # Without the grams that only the one toxic text holds it would be about 9.
+    assert scored.where("doc_id = 0").first().total_ratio > 12
+
+
 def test_quality_keeps_prose_and_drops_junk(spark):
     rng = random.Random(10)
     texts = [prose(rng, 80) if k % 3 else " ".join(["same"] * 60) + " $$$ ###" for k in range(150)]

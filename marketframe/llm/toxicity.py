@@ -151,8 +151,8 @@ def toxicity_scores(
     are judged by the parts they have in common with others.  A document is judged by the expression with the
     highest log-likelihood ratio per byte; a logistic curve turns it into a score from 0 to 1.
 
-    ``fold`` is a whole-number column over the id: 0 marks rows never learned from, 1 those that only set the
-    curve (at most ``CALIBRATION_ROWS`` of them), and all others are counted.
+    ``fold`` is a whole-number column over the id: 0 marks rows never learned from; up to ``CALIBRATION_ROWS``
+    rows of fold 1, chosen by a hash of the id, only set the curve, and all others are counted.
 
     Null and empty texts have ratios of 0 and get the curve's value there; null labels are ignored; a label
     table without rows or with one class gives every text the share of toxic labels, or 0; an empty table gives an empty
@@ -161,12 +161,13 @@ def toxicity_scores(
     job = "toxicity_scores"
     known = labels.select(F.col(id_col).alias("label_id"), F.col(label_col).alias("label"), fold.alias("fold")).where("label is not null and fold != 0")
     known = settle(known, job, "labels")
+    sample = settle(known.where("fold = 1").orderBy(F.xxhash64("label_id"), "label_id").limit(CALIBRATION_ROWS), job, "sample")
+    counted_labels = settle(known.join(F.broadcast(sample), "label_id", "left_anti"), job, "counted_labels")
     texts = docs.select(F.col(id_col), F.col(text_col).alias("text"))
-    taught = texts.join(small_or_shuffled(known.where("fold != 1")), F.col(id_col) == F.col("label_id")).select("text", "label")
+    taught = texts.join(small_or_shuffled(counted_labels), F.col(id_col) == F.col("label_id")).select("text", "label")
     counted = taught.mapInArrow(_count_grams, "gram bigint, length int, toxic bigint, ordinary bigint")
     counted = counted.groupBy("gram").agg(F.first("length").alias("length"), F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
     rated = settle(rated_texts(texts, rated_words(texts, *kneser_ney_ratios(counted, job), job), id_col), job, "rated")
-    sample = known.where("fold = 1").orderBy(F.xxhash64("label_id"), "label_id").limit(CALIBRATION_ROWS)
     fitted = rated.join(sample, F.col(id_col) == F.col("label_id")).select("mean_ratio", "total_ratio", "label").toPandas()
     curve = fit_logistic(fitted[["mean_ratio", "total_ratio"]].to_numpy(float) / [1, 5], fitted.label.to_numpy(float)) if len(fitted) else np.array([-30.0, 0, 0])
     height = F.lit(float(curve[0])) + F.col("mean_ratio") * float(curve[1]) + F.col("total_ratio") / 5 * float(curve[2])

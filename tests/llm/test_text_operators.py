@@ -202,6 +202,16 @@ def test_rare_toxic_words_count_beside_a_million_common_grams(spark):
     assert scored.where("doc_id = 0").first().total_ratio > 12
 
 
+def test_labels_that_do_not_set_the_curve_are_counted(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "CALIBRATION_ROWS", 10)
+    rng = random.Random(13)
+    texts = [prose(rng, 20) + (" grumpk" if k % 2 else "") for k in range(60)]
+    labels = spark.createDataFrame([(k, k % 2) for k in range(60)], "doc_id bigint, toxic int")
+    scored = toxicity.toxicity_scores(docs(spark, texts), labels, F.when(F.col("doc_id") < 2, 0).otherwise(1))
+    totals = {r.doc_id: r.total_ratio for r in scored.where("doc_id < 2").collect()}
+    assert totals[1] > totals[0] + 1
+
+
 def test_quality_keeps_prose_and_drops_junk(spark):
     rng = random.Random(10)
     texts = [prose(rng, 80) if k % 3 else " ".join(["same"] * 60) + " $$$ ###" for k in range(150)]

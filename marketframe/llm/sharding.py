@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +10,6 @@ from marketframe.llm.work import settle
 
 BUCKETS = 1024
 PART_ROWS = 100_000
-ROUNDS = 6
 
 
 def _hash_bucket(*columns: str) -> Column:
@@ -33,55 +33,56 @@ def _running(rows: DataFrame, within: list[str], hashed: list[str], order: list[
     )
 
 
-def _per_shard(values: list[int]) -> Column:
-    return F.array(*[F.lit(v).cast("long") for v in values])
+def _even_places(room: np.ndarray, size: int, groups: int) -> np.ndarray:
+    """How many of ``groups`` groups of ``size`` rows each shard takes whole, the emptiest first."""
+    if (room // size).sum() <= groups:
+        return room // size
+    low, high = 0, int(room.max())
+    while high - low > 1:
+        level = (low + high) // 2
+        low, high = (level, high) if (np.maximum(room - level, 0) // size).sum() >= groups else (low, level)
+    taken = np.maximum(room - low, 0) // size
+    last = np.flatnonzero((taken > 0) & ((room - low) % size == 0))
+    taken[last[: taken.sum() - groups]] -= 1
+    return taken
 
 
-def _loads(state: DataFrame, shards: int) -> list[int]:
-    found = {r["shard"]: r["load"] for r in state.groupBy("shard").agg(F.sum("copies").alias("load")).collect()}
-    return [int(found.get(s, 0)) for s in range(shards)]
+def shard_spans(sizes: list[tuple[int, int]], quotas: list[int]) -> list[list[tuple[int, int, int]]]:
+    """Where the rows of each ``(size, groups)`` go, as spans ``(end, shard, shift)``; sizes must fall.
 
-
-def _propagate(state: DataFrame, quotas: list[int], job: str) -> DataFrame:
-    """Move the copies of each part towards the shard where most of them are, as far as quotas allow.
-
-    ``state(link, part, shard, copies)`` counts interchangeable documents.  Only smaller
-    counts move to larger ones, so the number of linked pairs within a shard never falls.
+    The rows of equally large groups stand in one line, group after group.  A span ends before row ``end``, and a row's
+    slot is its place in the line plus ``shift``.  A group is cut only if no shard has room for all of it.
     """
-    for turn in range(ROUNDS):
-        # Parts of a large link settle on their own first; later rounds bring them together.
-        group = ["link"] if turn else ["link", "part"]
-        loads = _loads(state, len(quotas))
-        room = _per_shard([q - used for q, used in zip(quotas, loads)])
-        votes = settle(state.groupBy(*group, "shard").agg(F.sum("copies").alias("near")), job, "votes")
-        rank = F.struct("near", F.xxhash64(*group, "shard"))
-        best = votes.where(room[F.col("shard")] > 0).groupBy(*group).agg(F.max_by("shard", rank).alias("target"), F.max(rank).alias("best"))
-        lesser = settle(votes.join(best, group).where(rank < F.col("best")).select(*group, "shard", "target"), job, "lesser")
-        movers = settle(state.join(lesser, [*group, "shard"]).select("link", "part", "shard", "target", "copies"), job, "movers")
-        placed = _running(movers, ["target"], ["link", "part"], ["link", "part", "shard"], F.col("copies"), job)
-        moved = placed.withColumn("moved", F.least("copies", room[F.col("target")] - F.col("before"))).where("moved > 0")
-        moved = settle(moved.select("link", "part", "shard", "target", "moved"), job, "moved")
-        if turn and moved.isEmpty():
-            break
-        changes = state.unionByName(moved.select("link", "part", F.col("target").alias("shard"), F.col("moved").alias("copies"))).unionByName(
-            moved.select("link", "part", "shard", (-F.col("moved")).alias("copies"))
-        )
-        state = settle(changes.groupBy("link", "part", "shard").agg(F.sum("copies").alias("copies")).where("copies > 0"), job, "state")
-    return state
+    room, quota, result = np.array(quotas, np.int64), np.array(quotas, np.int64), []
+    for size, groups in sizes:
+        spans, at = [], 0
+
+        def give(shard: int, rows: int) -> None:
+            nonlocal at
+            spans.append((at + rows, int(shard), int(quota[shard] - room[shard]) - at))
+            room[shard] -= rows
+            at += rows
+
+        taken = _even_places(room, size, groups)
+        for shard in np.flatnonzero(taken):
+            give(shard, int(taken[shard]) * size)
+        while at < size * groups:
+            shard = room.argmax()
+            give(shard, min(int(room[shard]), size * groups - at))
+        result.append(spans)
+    return result
 
 
 def balanced_shards(rows: DataFrame, link_col: str, shards: int, id_col: str = "doc_id") -> DataFrame:
     """Add ``shard`` and ``slot``: linked rows together where possible, row counts at most one apart.
 
-    Rows with the same ``link_col`` are linked.  Label propagation starts from a hash of the id; in
-    each round linked rows move to the shard where most of their neighbours are, under every shard's
-    quota.  As the rows of one link are interchangeable, a round joins and moves counts, not rows.
-    Unlinked rows then fill what the quotas leave, so the counts come out exact.  Links with very many rows are
-    dealt into parts of at most a quarter of a shard (``PART_ROWS`` at most), which settle independently.
+    Rows with the same ``link_col`` are linked.  Equally large groups of linked rows are interchangeable, so counts of
+    groups by size suffice to give every group a shard: the largest come first, each shard takes as many as the others,
+    and smaller groups and unlinked rows fill what is left.  A group is cut only if no shard has room for all of it.
 
     A null link links with nothing.  Repeated rows and null ids each take a slot of their own; an empty
     table gives an empty result.  ``slot`` counts from 0 without gaps in every shard.  ``rows`` must be
-    deterministic; its other columns are kept and must not be named shard, slot, link, part, home or place.
+    deterministic; its other columns are kept and must not be named shard, slot, link, copies, large, dealt, before or spans.
     """
     job = "balanced_shards"
     total = rows.count()
@@ -90,40 +91,18 @@ def balanced_shards(rows: DataFrame, link_col: str, shards: int, id_col: str = "
 
     known = rows.where(F.col(link_col).isNotNull())
     sizes = settle(known.groupBy(F.col(link_col).alias("link")).agg(F.count("*").alias("copies")).where("copies > 1"), job, "links")
-    dealt = rows.withColumn("link", F.col(link_col)).join(sizes, "link", "left")
-    parts = F.ceil(F.col("copies") / part_rows).cast("int")
-    dealt = settle(
-        dealt.withColumn("part", F.pmod(F.xxhash64(F.lit("part"), id_col), parts).cast("int"))
-        .withColumn("home", F.pmod(F.xxhash64(id_col), F.lit(shards)).cast("int")).drop("copies"),
-        job, "dealt",
-    )
-    linked = dealt.where("part is not null")
-    state = settle(linked.groupBy("link", "part", F.col("home").alias("shard")).agg(F.count("*").alias("copies")), job, "state")
-    state = _propagate(state, quotas, job)
-
-    upto = F.sum("copies").over(Window.partitionBy("link", "part").orderBy("shard"))
-    spans = state.select("link", "part", F.struct(upto.alias("upto"), "shard").alias("span")).groupBy("link", "part").agg(F.array_sort(F.collect_list("span")).alias("spans"))
-    place = F.row_number().over(Window.partitionBy("link", "part").orderBy(id_col))
-    settled = settle(
-        linked.withColumn("place", place).join(spans, ["link", "part"])
-        .withColumn("shard", F.filter("spans", lambda s: s["upto"] >= F.col("place"))[0]["shard"]).drop("spans", "place", "home"),
-        job, "linked",
-    )
-    one = F.lit(1).cast("long")
-    numbered = _running(settled, ["shard"], ["link", "part"], ["link", "part", id_col], one, job)
-    numbered = settle(numbered.withColumn("stays", F.col("before") < _per_shard(quotas)[F.col("shard")]), job, "numbered")
-    kept = {r["shard"]: r["count"] for r in numbered.where("stays").groupBy("shard").count().collect()}
-
-    free = dealt.where("part is null").drop("home").unionByName(numbered.where("not stays").drop("shard", "before", "stays"))
-    filled = _running(settle(free, job, "free").withColumn("every", F.lit(0)), ["every"], [id_col, "part"], ["link", "part", id_col], one, job)
-    ends, end = [], 0
-    for s in range(shards):
-        end += quotas[s] - kept.get(s, 0)
-        ends.append(end)
-    starts = [e - (quotas[s] - kept.get(s, 0)) for s, e in enumerate(ends)]
-    at = F.size(F.filter(_per_shard(ends), lambda e: e <= F.col("before")))
-    filled = filled.withColumn("shard", at).withColumn(
-        "slot", F.col("before") - _per_shard(starts)[F.col("shard")] + _per_shard([kept.get(s, 0) for s in range(shards)])[F.col("shard")]
-    )
-    columns = [*rows.columns, "shard", "slot"]
-    return numbered.where("stays").withColumnRenamed("before", "slot").select(*columns).unionByName(filled.select(*columns))
+    sized = rows.withColumn("link", F.col(link_col)).join(sizes, "link", "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
+    # Groups too large for one window get a line of their own, in which their rows may stand in any order.
+    large = F.col("copies") > part_rows
+    sized = sized.withColumn("large", F.when(large & (F.col("copies") > 1), F.xxhash64("link")).otherwise(0))
+    alone = large | (F.col("copies") == 1)
+    sized = settle(sized.withColumn("dealt", F.when(alone, F.xxhash64(id_col)).otherwise(F.xxhash64("link"))), job, "dealt")
+
+    lines = sized.groupBy("copies", "large").count().orderBy(F.desc("copies"), "large").collect()
+    spans = shard_spans([(r["copies"], r["count"] // r["copies"]) for r in lines], quotas)
+    table = [(r["copies"], r["large"], s) for r, s in zip(lines, spans)]
+    places = rows.sparkSession.createDataFrame(table, "copies bigint, large bigint, spans array<struct<end:bigint,shard:int,shift:bigint>>")
+    line = _running(sized, ["copies", "large"], ["dealt"], ["dealt", "link", id_col], F.lit(1).cast("long"), job)
+    span = F.filter("spans", lambda s: s["end"] > F.col("before"))[0]
+    placed = line.join(F.broadcast(places), ["copies", "large"]).withColumn("span", span)
+    return placed.select(*rows.columns, F.col("span.shard").alias("shard"), (F.col("before") + F.col("span.shift")).alias("slot"))

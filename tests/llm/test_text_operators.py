@@ -88,6 +88,15 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert sharding.balanced_shards(rows.limit(3), "text", 10).count() == 3
 
 
+def test_shards_cut_no_group_that_fits(spark):
+    pairs = spark.range(4000).select(F.col("id").alias("doc_id"), F.expr("id div 2").alias("text"))
+    mixed = spark.range(4000).select(F.col("id").alias("doc_id"), F.floor(F.sqrt("id")).alias("text"))
+    for rows in (pairs, mixed):
+        placed = sharding.balanced_shards(rows, "text", 10).toPandas()
+        assert all(sorted(g.slot) == list(range(400)) for _, g in placed.groupby("shard"))
+        assert (placed.groupby("text").shard.nunique() > 1).sum() <= (0 if rows is pairs else 9)
+
+
 @needs_tokenizers
 def test_packed_pieces_give_back_every_token(spark):
     from tokenizers import Tokenizer

@@ -19,6 +19,9 @@ MARGIN = 24
 TRAINING_DOCUMENTS = 1_500
 TRAINING_STEPS = 400
 _HINT = re.compile(r"[0-9@]")
+_WORD_REST = re.compile(r"\S*")
+_NAME = re.compile(r"[A-Za-z0-9._%+-]*")
+_HOST_REST = re.compile(r"[A-Za-z0-9-]*(\.[A-Za-z0-9-]+)*")
 
 
 def _respelled(kind: str, text: str, rng: np.random.Generator) -> str:
@@ -65,10 +68,17 @@ def training_windows(texts: list[str], seed: int = 11) -> tuple[np.ndarray, np.n
 
 
 def _regions(text: str) -> list[tuple[int, int]]:
-    """Stretches around digits and at-signs, one of which every kind of personal data here contains."""
+    """Stretches around digits and at-signs, one of which every kind of personal data here contains; no word is cut."""
     regions: list[tuple[int, int]] = []
     for hint in _HINT.finditer(text):
         start, end = max(0, hint.start() - MARGIN), min(len(text), hint.end() + MARGIN)
+        done = regions[-1][1] if regions else 0
+        if end <= done:
+            continue
+        while start > done and not text[start].isspace() and not text[start - 1].isspace():
+            start -= 1
+        if not text[end - 1].isspace():
+            end = _WORD_REST.match(text, end).end()
         if regions and start <= regions[-1][1]:
             regions[-1] = (regions[-1][0], end)
         else:
@@ -113,6 +123,16 @@ def tagged_spans(tagger: SpanTagger, texts: list[str]) -> list[list[Span]]:
     return found
 
 
+def _whole_address(text: str, span: Span) -> Span:
+    """An e-mail span with all of the name and the host that it begins and ends in; other spans as they are."""
+    kind, start, end = span
+    if kind != "email" or "@" not in text[start:end]:
+        return span
+    while start > 0 and _NAME.fullmatch(text[start - 1 : start + 1]):
+        start -= 1
+    return kind, start, _HOST_REST.match(text, end).end() if text[end - 1] not in "@ " else end
+
+
 def personal_spans(tagger: SpanTagger | None, texts: list[str]) -> list[tuple[list[Span], list[Span]]]:
     """The pattern spans of each text, and all its spans: the tagger adds plausible ones that touch no pattern span."""
     results = []
@@ -120,7 +140,7 @@ def personal_spans(tagger: SpanTagger | None, texts: list[str]) -> list[tuple[li
     for text, more in zip(texts, tagged):
         base = pattern_spans(text)
         added = [
-            (kind, start, end) for kind, start, end in more
+            (kind, start, end) for kind, start, end in dict.fromkeys(_whole_address(text, span) for span in more)
             if end - start >= 7 and plausible(kind, text[start:end]) and (kind != "email" or "@" in text[start:end] and "." in text[start:end])
             and all(end <= s or start >= e for _, s, e in base)
         ]

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketframe.llm import contamination, embeddings, packing, personal_patterns, quality, sharding, simhash, token_counts, toxicity, urls
+from marketframe.llm import contamination, embeddings, packing, personal_data, personal_patterns, quality, sharding, simhash, token_counts, toxicity, urls
 from marketframe.llm.components import connected_components
 from marketframe.llm.personal_data import find_personal_data, mask_personal_data, redaction_edits, training_windows
 from marketframe.llm.tagger import SpanTagger
@@ -150,6 +150,16 @@ def test_personal_data_patterns_and_masks(spark):
     assert find_personal_data(table, None).where("spans != ''").count() == 1
 
 
+def test_long_addresses_are_found_whole(monkeypatch):
+    address = "anna." * 12 + "lee @ " + "mail-" * 14 + "host.example.org"
+    text = f"write to {address}. Thanks"
+    sign = text.index("@")
+    assert any(a <= 9 and b >= 9 + len(address) for a, b in personal_data._regions(text))
+    monkeypatch.setattr(personal_data, "tagged_spans", lambda tagger, texts: [[("email", sign - 20, sign + 60)]])
+    [(_, spans)] = personal_data.personal_spans(SpanTagger(9), [text])
+    assert [text[a:b] for _, a, b in spans] == [address]
+
+
 def test_tagger_gradient_and_learning():
     rng = np.random.default_rng(0)
     tagger = SpanTagger(3, hidden=4)

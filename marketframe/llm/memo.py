@@ -1,0 +1,46 @@
+"""What encoders know about single words, kept from batch to batch within a Python worker."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
+
+import pyarrow as pa
+
+
+class WordMemo(dict):
+    """The value of every word of the latest texts, worked out once by ``make(words)``.
+
+    A full memo becomes the ``earlier`` one and a new one starts; words that are met again move over, so
+    frequent words are never worked out twice and memory stays bounded.
+    """
+
+    def __init__(self, make: Callable[[list[str]], Iterable], limit: int = 200_000) -> None:
+        super().__init__()
+        self.make, self.limit, self.earlier, self.letters = make, limit, {}, 0
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Make sure that every one of ``words`` has a value."""
+        if len(self) > self.limit or self.letters > 40 * self.limit:
+            self.earlier, self.letters = dict(self), 0
+            self.clear()
+        new = set(words).difference(self)
+        met = new.intersection(self.earlier)
+        self.update((w, self.earlier[w]) for w in met)
+        unknown = list(new - met)
+        self.letters += sum(map(len, new))
+        for k in range(0, len(unknown), 5_000):
+            part = unknown[k : k + 5_000]
+            self.update(zip(part, self.make(part)))
+
+
+def portions(column: pa.Array, size: int = 1 << 20) -> Iterator[pa.Array]:
+    """Slices of a text or list column, of about ``size`` bytes or items each and one row at least."""
+    first, held = 0, 0
+    lengths = (column.value_lengths() if pa.types.is_list(column.type) else pa.compute.binary_length(column)).to_pylist()
+    for k, length in enumerate(lengths):
+        if held and held + (length or 0) > size:
+            yield column.slice(first, k - first)
+            first, held = k, 0
+        held += length or 0
+    if len(column) > first:
+        yield column.slice(first)

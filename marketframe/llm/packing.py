@@ -8,64 +8,81 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.llm.work import map_rows, text_bytes
+from marketframe.llm.byte_level import byte_alphabet, token_bytes
+from marketframe.llm.memo import portions
+from marketframe.llm.work import map_rows
 
-CACHED_WORDS = 400_000
+WORD_END = "</w>"
+# Words of these characters are encoded by merge ranks; normalising changes none of them.
+PLAIN = r"^[!-@\[-~ß-öø-ÿ]+$"
+# How the tokenizer takes a plain word apart before it merges letters.
+PARTS = r"('s|'t|'re|'ve|'m|'ll|'d|\pL+|\pN|[^\s\pL\pN]+)"
 
 
 class WordEncoder:
-    """Token ids of texts for a tokenizer that drops white space and treats words apart.
+    """Token ids of texts for a byte-pair tokenizer that drops white space and marks word ends.
 
-    Each distinct word is encoded once and kept, up to ``CACHED_WORDS``; a text's ids are
-    then gathered from the words' ids.  Only ASCII white space parts words here; anything
-    else, other white space included, is left to the tokenizer.
+    Each distinct word of a batch is encoded once and the texts' ids are gathered from the words' ids.
+    Plain words go through tiktoken in one call, with a blank standing for the end of a word; special
+    tokens and all other characters, white space outside ASCII included, are left to the tokenizer itself.
     """
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.marks = {ord(mark): self.tokenizer.encode(mark, add_special_tokens=False).ids for mark in ",."}
-        self.clear()
-
-    def clear(self) -> None:
-        self.index: dict[bytes, int] = {}
-        self.ids, self.start = np.empty(0, np.uint32), np.zeros(1, np.int64)
-
-    def _ids(self, word: bytes) -> list[int]:
-        at = self.index[word]
-        return self.ids[self.start[at] : self.start[at + 1]].tolist()
-
-    def _add(self, words: list[bytes], made: list[list[int]]) -> None:
-        if words:
-            self.index.update(zip(words, range(len(self.index), len(self.index) + len(words))))
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(made), np.uint32)])
-            self.start = np.concatenate([self.start, self.start[-1] + np.cumsum([len(ids) for ids in made])])
-
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        self.tokenizer, alphabet = Tokenizer.from_file(path), byte_alphabet()
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        special = {token.content for token in self.tokenizer.get_added_tokens_decoder().values()}
+        ranks = {
+            token_bytes(token.removesuffix(WORD_END), alphabet) + b" " * token.endswith(WORD_END): k
+            for token, k in vocabulary.items() if token not in special
+        }
+        self.ranked = Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[k for token, k in ranks.items() if token.endswith(b" ")]] = True
+
+    def _plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of plain words, joined, and the number of ids of each."""
+        parted = pc.replace_substring_regex(words, PARTS, r"\1 ")
+        ids = self.ranked.encode_to_numpy("".join(parted.to_pylist()))
+        last_part = np.cumsum(pc.count_substring(parted, " ").to_numpy())
+        part_ends = np.flatnonzero(self.ends_word[ids]) + 1
+        return ids, np.diff(part_ends[last_part - 1], prepend=0)
+
+    def _other(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words of any characters."""
+        made = [e.ids for e in self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(made), np.uint32), np.fromiter(map(len, made), np.int64, len(made))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, joined, and the number of ids of each text; a null text has none."""
+        texts = pc.fill_null(texts, "")
         # Letter case does not matter to the tokenizer, except in the names of its special tokens.
-        words = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        if len(self.index) > CACHED_WORDS:
-            self.clear()
-        new = {w for ws in words for w in ws}.difference(self.index)
-        # A comma or full stop after a letter is a token of its own, so only the word before it needs encoding.
-        marked = [w for w in new if w[-1] in b",." and len(w) > 1 and 97 <= w[-2] <= 122]
-        plain = list(new.difference(marked).union(w[:-1] for w in marked).difference(self.index))
-        for k in range(0, len(plain), 5_000):
-            part = plain[k : k + 5_000]
-            self._add(part, [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)])
-        self._add(marked, [[*self._ids(w[:-1]), *self.marks[w[-1]]] for w in marked])
-        out = []
-        for ws in words:
-            at = np.fromiter(map(self.index.__getitem__, ws), np.int64, len(ws))
-            length = self.start[at + 1] - self.start[at]
-            shift = self.start[at] - (np.cumsum(length) - length)
-            out.append(self.ids[np.repeat(shift, length) + np.arange(length.sum())])
-        return out
+        words = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts)))
+        coded = words.flatten().dictionary_encode()
+        plain = pc.and_not(pc.match_substring_regex(coded.dictionary, PLAIN), pc.match_substring(coded.dictionary, "<|"))
+        is_plain = plain.to_numpy(zero_copy_only=False)
+        ids, start, count = [], np.zeros(len(is_plain), np.int64), np.zeros(len(is_plain), np.int64)
+        first = 0
+        for chosen, encode in ((is_plain, self._plain), (~is_plain, self._other)):
+            if chosen.any():
+                found, lengths = encode(coded.dictionary.filter(pa.array(chosen)))
+                ids.append(found)
+                count[chosen], start[chosen] = lengths, first + np.cumsum(lengths) - lengths
+                first += len(found)
+        at = coded.indices.to_numpy()
+        length = count[at]
+        ends = np.cumsum(length)
+        per_text = np.diff(np.append(0, ends)[words.offsets.to_numpy() - words.offsets[0].as_py()])
+        if not len(at):
+            return np.empty(0, np.uint32), per_text
+        return np.concatenate(ids)[np.repeat(start[at] - ends + length, length) + np.arange(ends[-1])], per_text
 
 
 @lru_cache(maxsize=2)
@@ -91,25 +108,29 @@ def pack_documents(
     ``bucket`` (the length's exponent).  ``ids`` holds little-endian unsigned 32-bit integers.
 
     A null or empty text is one piece with ``end_id`` alone; a repeated row is packed again;
-    an empty table gives no pieces; other columns are ignored.  The tokenizer file must drop
-    white space and encode words independently, and lie at ``tokenizer_path`` on every executor.
+    an empty table gives no pieces; other columns are ignored.  The tokenizer file must hold a
+    byte-pair vocabulary that drops white space and marks word ends, and lie at ``tokenizer_path`` on every executor.
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError("longest must be a power of two")
 
+    end = np.array([end_id], "<u4").tobytes()
+
     def make(batch: pa.RecordBatch) -> dict:
-        row, start, length, total, ids = [], [], [], [], []
-        texts, encoder = text_bytes(batch[text_col]), word_encoder(tokenizer_path)
-        for first in range(0, len(texts), 500):
-            for k, found in enumerate(encoder.encode(texts[first : first + 500]), first):
-                data, at = np.append(found, np.uint32(end_id)).astype("<u4"), 0
-                for n in binary_lengths(len(data), longest):
+        row, start, length, total, ids, k = [], [], [], [], [], 0
+        for texts in portions(batch[text_col], 1 << 24):
+            joined, counts = word_encoder(tokenizer_path).encode(texts)
+            for found in np.split(joined.astype("<u4"), np.cumsum(counts)[:-1]):
+                data, at = found.tobytes() + end, 0
+                tokens = len(data) // 4
+                for n in binary_lengths(tokens, longest):
                     row.append(k)
                     start.append(at)
                     length.append(n)
-                    total.append(len(data))
-                    ids.append(data[at : at + n].tobytes())
+                    total.append(tokens)
+                    ids.append(data[4 * at : 4 * (at + n)])
                     at += n
+                k += 1
         as_long = lambda x: pa.array(x, pa.int64())
         return {
             id_col: batch[id_col].take(as_long(row)), "start": as_long(start), "length": as_long(length),

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, groupby
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,12 @@ class PieceModel:
         as_byte = [self.library.is_byte(k) for k in range(size)]
         plain = [k for k in range(size) if not (as_byte[k] or self.library.is_control(k) or self.library.is_unknown(k))]
         self.ids = {names[k]: k for k in plain}
-        self.cost = {names[k]: -self.library.get_score(k) for k in plain}
+        scores = {k: self.library.get_score(k) for k in plain}
+        order = {score: n for n, score in enumerate(sorted(set(scores.values()), reverse=True))}
+        self.place = {names[k]: order[scores[k]] for k in plain}
         self.byte_ids = {int(names[k][3:5], 16): k for k in range(size) if as_byte[k]}
+        self.control = {k for k in range(size) if self.library.is_control(k)}
+        self.led_by_blank = {k for k in plain if names[k].startswith(BLANK)}
         # What each id stands for in a text; control symbols stand for nothing.
         self.bytes = [b""] * size
         for k in plain:
@@ -40,50 +46,58 @@ class PieceModel:
         self.bytes[self.library.unk_id()] = " ⁇ ".encode()
         # No piece goes on over a line break or from a visible character into a blank, so words can be merged one by one.
         apart = not any("\n" in p or re.search(f"[^{BLANK}]{BLANK}", p) for p in self.ids)
-        self.words = re.compile(f"{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n" if apart else "(?s:.+)").findall
+        # Nor does one join a letter with a comma or full stop behind it: the word is then met again without its mark.
+        unmarked = f"{BLANK}*+[A-Za-z]++(?=[.,])|" if not any(re.search("[A-Za-z][.,]", p) for p in self.ids) else ""
+        self.words = re.compile(f"{unmarked}{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n" if apart else "(?s:.+)").findall
         self.differing: set[str] = set()
         self.memo = WordMemo(self._encode_words)
 
     def merge(self, word: str) -> list[str]:
         """Join adjacent symbols, the best-scored pair first and the leftmost of equals, until no pair is a piece."""
-        cost, symbols, end = self.cost, list(word), len(word)
+        place, symbols, end = self.place, list(word), len(word)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        agenda = [(cost[pair], k, k + 1, 2) for k, pair in enumerate(map(str.__add__, symbols, symbols[1:])) if pair in cost]
+        # An entry holds the pair's place in the score order and its left symbol's position.
+        agenda = [place[pair] * end + k for k, pair in enumerate(map(add, symbols, symbols[1:])) if pair in place]
         heapify(agenda)
         while agenda:
-            _, left, right, length = heappop(agenda)
-            # A pair is void once one of its symbols was joined with another.
-            if not symbols[left] or not symbols[right] or len(symbols[left]) + len(symbols[right]) != length:
+            first, left = divmod(heappop(agenda), end)
+            right = after[left]
+            if right == end or not symbols[left]:
                 continue
-            joined = symbols[left] = symbols[left] + symbols[right]
-            symbols[right] = ""
+            joined = symbols[left] + symbols[right]
+            # An entry is void once one of its symbols was joined with another.
+            if place.get(joined) != first:
+                continue
+            symbols[left], symbols[right] = joined, ""
             following, previous = after[right], before[left]
             after[left] = following
             if following < end:
                 before[following] = left
-                pair = joined + symbols[following]
-                if pair in cost:
-                    heappush(agenda, (cost[pair], left, following, len(pair)))
+                found = place.get(joined + symbols[following])
+                if found is not None:
+                    heappush(agenda, found * end + left)
             if previous >= 0:
-                pair = symbols[previous] + joined
-                if pair in cost:
-                    heappush(agenda, (cost[pair], previous, left, len(pair)))
-        return [s for s in symbols if s]
+                found = place.get(symbols[previous] + joined)
+                if found is not None:
+                    heappush(agenda, found * end + previous)
+        return list(filter(None, symbols))
+
+    def _ids(self, symbols: list[str]) -> list[int]:
+        """Ids of merged symbols; one that is no piece is spelled in bytes."""
+        ids = list(map(self.ids.get, symbols))
+        if None not in ids:
+            return ids
+        spelled = ([k] if k is not None else [self.byte_ids.get(b, self.library.unk_id()) for b in s.encode()] for k, s in zip(ids, symbols))
+        return list(chain.from_iterable(spelled))
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of each word as little-endian 32-bit integers; words that the library encodes otherwise are noted."""
-        made = []
-        for word in words:
-            ids = []
-            for symbol in self.merge(word):
-                known = self.ids.get(symbol)
-                ids += [known] if known is not None else [self.byte_ids.get(b, self.library.unk_id()) for b in symbol.encode()]
-            made.append(ids)
+        """Ids of each word as 32-bit integers; words that the library encodes otherwise are noted."""
+        made = list(map(self._ids, map(self.merge, words)))
         # The library puts a blank before every text; the line break keeps it apart from the word.
         checked = self.library.encode(["\n" + w for w in words], num_threads=1)
         lead = len(self.library.encode("\n"))
         self.differing.update(w for w, ours, theirs in zip(words, made, checked) if ours != theirs[lead:])
-        return [np.array(ids, "<i4").tobytes() for ids in made]
+        return [array("i", ids).tobytes() for ids in made]
 
     def encode(self, texts: list[str]) -> tuple[list[bytes], list[bool]]:
         """Ids of every text, and whether the library agrees on all of its words."""
@@ -93,11 +107,20 @@ class PieceModel:
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids`` without the blank that encoding puts in front; each broken byte becomes U+FFFD."""
-        data = b"".join(map(self.bytes.__getitem__, ids)).removeprefix(b" ")
+        if not self.control.isdisjoint(ids):
+            # A control symbol stands for nothing, but ends a run of bytes.
+            runs = [list(run) for is_control, run in groupby(ids, self.control.__contains__) if not is_control]
+            return "".join(self._text(run, k == 0) for k, run in enumerate(runs))
+        return self._text(ids, True)
+
+    def _text(self, ids: list[int], is_first: bool) -> str:
+        data = b"".join(map(self.bytes.__getitem__, ids))
+        if is_first and ids and ids[0] in self.led_by_blank:
+            data = data[1:]
         try:
             return data.decode()
         except UnicodeDecodeError:
-            return "".join("�" * len(c.encode("utf-8", "surrogateescape")) if "\udc80" <= c <= "\udcff" else c for c in data.decode("utf-8", "surrogateescape"))
+            return "".join("\ufffd" * len(c.encode("utf-8", "surrogateescape")) if "\udc80" <= c <= "\udcff" else c for c in data.decode("utf-8", "surrogateescape"))
 
 
 @lru_cache(maxsize=2)
@@ -124,7 +147,7 @@ def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
             ids += data
             agreed += same
         ends = np.cumsum([0, *(len(d) // 4 for d in ids)], dtype=np.int32)
-        values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
+        values = pa.array(np.frombuffer(b"".join(ids), np.int32))
         return {id_col: batch[id_col], "ids": pa.ListArray.from_arrays(pa.array(ends), values), "encoded_as_library": pa.array(agreed, pa.bool_())}
 
     return map_rows(docs, [id_col, text_col], make, f"{id_col} {docs.select(id_col).dtypes[0][1]}, ids array<int>, encoded_as_library boolean")

@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketframe.llm.alignment import align_tokenizers, with_link_counts
 from marketframe.llm.contamination import benchmark_passages
 from marketframe.llm.embeddings import embedding_near_copies
+from marketframe.llm.merkle import folded, merkle_proofs, row_digest
 from marketframe.llm.packing import pack_documents
 from marketframe.llm.personal_data import find_personal_data, redaction_edits, train_tagger
+from marketframe.llm.pieces import decode_pieces, encode_pieces
 from marketframe.llm.quality import quality_scores
 from marketframe.llm.sharding import balanced_shards
 from marketframe.llm.simhash import simhash_near_copies
@@ -22,6 +25,8 @@ from marketframe.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.tiktoken"
+BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 #: Site rules of the page filter: host and all its subdomains, then the beginning of the path.
 SITE_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
@@ -98,3 +103,39 @@ def token_counts_after_redaction(spark: SparkSession, data_dir: str, ranks_path:
     return trees.select("doc_id", "tokens").join(settle(redacted, "token_counts", "redacted"), "doc_id", "left").select(
         "doc_id", "tokens", F.coalesce("after", "tokens").alias("redacted_tokens"), F.coalesce("encoded_chars", F.lit(0)).alias("encoded_chars")
     )
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in one manifest of all documents, and whether its proof still holds.
+
+    To show that proofs notice changes, about half of the documents, chosen by a checksum of their id, are read again
+    without their line breaks: ``folded_root`` follows from what was read, and ``verified`` compares it with the root.
+    """
+    fields = lambda text: row_digest("doc_id", "source", "lang", "n_chars", text)
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    docs = read_table(spark, data_dir, "documents")
+    leaves = settle(docs.select("doc_id", "source", fields(F.col("text")).alias("leaf"), fields(changed).alias("read_again")), "manifest", "digests")
+    siblings = F.array_join(F.transform("steps", lambda s: F.concat(s["before"], s["after"])), "")
+    proofs = merkle_proofs(leaves, "leaf", "source", "doc_id").select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded(F.col("read_again"), F.col("steps")).alias("folded_root")
+    )
+    return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Number and checksum of every document's SentencePiece ids, and a checksum of the text that they decode to."""
+    model_path = model_path or tokenizer_file(PIECE_MODEL)
+    decoded = decode_pieces(encode_pieces(read_table(spark, data_dir, "documents"), model_path), model_path)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"), (F.col("encoded_as_library") & F.col("decoded_as_library")).alias("as_library"),
+    )
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str, byte_path: str | None = None, piece_path: str | None = None) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer cut every document, and how often their linked ids meet in all documents."""
+    aligned = align_tokenizers(
+        read_table(spark, data_dir, "documents"), byte_path or tokenizer_file(BYTE_LEVEL_TOKENIZER), piece_path or tokenizer_file(PIECE_MODEL)
+    )
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))

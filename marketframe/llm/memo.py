@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 class WordMemo(dict):
@@ -36,7 +37,7 @@ class WordMemo(dict):
 def portions(column: pa.Array, size: int = 1 << 20) -> Iterator[pa.Array]:
     """Slices of a text or list column, of about ``size`` bytes or items each and one row at least."""
     first, held = 0, 0
-    lengths = (column.value_lengths() if pa.types.is_list(column.type) else pa.compute.binary_length(column)).to_pylist()
+    lengths = (column.value_lengths() if pa.types.is_list(column.type) else pc.binary_length(column)).to_pylist()
     for k, length in enumerate(lengths):
         if held and held + (length or 0) > size:
             yield column.slice(first, k - first)

@@ -12,6 +12,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -134,7 +135,7 @@ def _steps_of_leaves(logs: DataFrame, block_levels: int) -> DataFrame:
         row = pa.array(row, pa.int64())
         first = pa.array(np.concatenate([np.arange(n) for n in leaves]) if leaves else [], pa.int64())
         return {
-            "tree": batch["tree"].take(row), "index": pa.compute.add(pa.compute.multiply(batch["block"].take(row), FAN**block_levels), first),
+            "tree": batch["tree"].take(row), "index": pc.add(pc.multiply(batch["block"].take(row), FAN**block_levels), first),
             "kept": batch["kept"].flatten(), "roots": batch["roots"].take(row), "steps": pa.ListArray.from_arrays(offsets, step),
         }
 

@@ -14,12 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.llm.byte_level import byte_alphabet, token_bytes
-from marketframe.llm.memo import portions
+from marketframe.llm.chunks import blank_led_chunks, portions, runs
 from marketframe.llm.work import settle
 
 BLANK = "▁"
-# Both tokenizers start a new token at a blank behind a visible character, so texts are cut there.
-CHUNKS = re.compile(r" *[^ ]+(?:(?<=\s) +[^ ]+)*| +").findall
 # How byte-level tokenizers take a text apart before they merge bytes.
 BYTE_LEVEL_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 GROUP_MARKS = ",|;"
@@ -34,12 +32,6 @@ def coalesced_groups(start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return group
 
 
-def runs(first: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """``first``, ``first + 1`` and so on for every run of ``count`` positions, joined."""
-    ends = np.cumsum(count)
-    return np.repeat(first - ends + count, count) + np.arange(count.sum())
-
-
 class TokenizerPair:
     """Both tokenizers, and what each of their ids stands for in a text."""
 
@@ -97,11 +89,9 @@ class TokenizerPair:
         ends = np.cumsum(counts).tolist()
         return np.array([b"".join(spelled[end - n : end]) == c.encode() for c, n, end in zip(chunks, counts.tolist(), ends)], bool)
 
-    def align(self, texts: list[str | None]) -> dict[str, pa.Array]:
+    def align(self, texts: pa.Array) -> dict[str, pa.Array]:
         """Token counts, groups and links of every text; each distinct chunk is encoded and aligned once."""
-        numbers: dict[str, int] = {}
-        chunk_lists = [[numbers.setdefault(c, len(numbers)) for c in CHUNKS(" " + t)] if t else [] for t in texts]
-        names = list(numbers)
+        sizes, used, names = blank_led_chunks(texts)
         sides = [(*self._encode_a(names), self.bytes_a, self.length_a), (*self._encode_b(names), self.bytes_b, self.length_b)]
         good = np.logical_and(*[self._spelled(names, found, n, of_id) for found, n, of_id, _ in sides])
         chunks = np.arange(len(good))
@@ -129,19 +119,20 @@ class TokenizerPair:
         groups = ["".join(written[i:j]) for i, j in zip(bounds, bounds[1:])]
         n_groups = np.bincount(of_chunk[order][ends_group], minlength=len(chunks))
 
-        # Every text gathers what is known of its chunks; a chunk without ids leaves its text without any.
-        chunk_lists = [x if good[x].all() else [] for x in chunk_lists]
-        sizes = np.fromiter(map(len, chunk_lists), np.int64, len(texts))
-        used, text = np.fromiter(chain.from_iterable(chunk_lists), np.int64), np.repeat(np.arange(len(texts)), sizes)
+        # Every text gathers what is known of its chunks; a chunk that is spelled otherwise leaves its text without tokens.
+        text = np.repeat(np.arange(len(texts)), sizes)
+        whole = np.bincount(text, ~good[used], len(texts)) == 0
+        used, text, sizes = used[whole[text]], text[whole[text]], sizes * whole
         total = lambda values: pa.array(np.bincount(text, values[used], len(texts)).astype(np.int64))
         link_text = np.repeat(text, n_links[used])
         found, times = np.unique(link_text << 32 | link_pair[runs((np.cumsum(n_links) - n_links)[used], n_links[used])], return_counts=True)
         pair = pairs[found & 0xFFFFFFFF]
         links = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in (pair >> 32, pair & 0xFFFFFFFF, times)], ["a", "b", "n"])
+        groups, bounds = list(map(groups.__getitem__, used.tolist())), np.cumsum([0, *sizes]).tolist()
         offsets = np.cumsum([0, *np.bincount(found >> 32, minlength=len(texts))], dtype=np.int32)
         return {
             "n_a": total(counts[0]), "n_b": total(counts[1]), "n_groups": total(n_groups), "n_links": total(n_links),
-            "groups": pa.array(["".join(map(groups.__getitem__, x))[:-1] for x in chunk_lists], pa.string()),
+            "groups": pa.array(["".join(groups[i:j])[:-1] for i, j in zip(bounds, bounds[1:])], pa.string()),
             "links": pa.ListArray.from_arrays(pa.array(offsets), links),
         }
 
@@ -167,8 +158,8 @@ def align_tokenizers(docs: DataFrame, byte_path: str, piece_path: str, id_col: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for part in portions(batch[text_col], 1 << 23):
-                made = tokenizer_pair(byte_path, piece_path).align(part.to_pylist())
+            for part in portions(batch[text_col], 1 << 22):
+                made = tokenizer_pair(byte_path, piece_path).align(part)
                 yield pa.RecordBatch.from_pydict({id_col: batch[id_col].slice(done, len(part)), **made})
                 done += len(part)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.llm.byte_level import byte_alphabet, token_bytes
-from marketframe.llm.memo import portions
+from marketframe.llm.chunks import portions
 from marketframe.llm.work import map_rows
 
 WORD_END = "</w>"

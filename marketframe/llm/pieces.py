@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from array import array
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain, groupby
@@ -11,12 +10,17 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from marketframe.llm.memo import WordMemo, portions
+from marketframe.llm.chunks import blank_led_chunks, portions, runs
 from marketframe.llm.work import map_rows
 
 BLANK = "▁"
+# Words of up to this many characters are merged together.
+SHORT = 64
+# The place in the score order of a pair that is no piece.
+NEVER = 1 << 30
 
 
 class PieceModel:
@@ -44,13 +48,56 @@ class PieceModel:
         for byte, k in self.byte_ids.items():
             self.bytes[k] = bytes([byte])
         self.bytes[self.library.unk_id()] = " ⁇ ".encode()
-        # No piece goes on over a line break or from a visible character into a blank, so words can be merged one by one.
-        apart = not any("\n" in p or re.search(f"[^{BLANK}]{BLANK}", p) for p in self.ids)
-        # Nor does one join a letter with a comma or full stop behind it: the word is then met again without its mark.
-        unmarked = f"{BLANK}*+[A-Za-z]++(?=[.,])|" if not any(re.search("[A-Za-z][.,]", p) for p in self.ids) else ""
-        self.words = re.compile(f"{unmarked}{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n" if apart else "(?s:.+)").findall
-        self.differing: set[str] = set()
-        self.memo = WordMemo(self._encode_words)
+        # Texts are cut at blanks, which only works if no piece goes on from a visible character into a blank.
+        if any("\n" in p or re.search(f"[^{BLANK}]{BLANK}", p) for p in self.ids):
+            raise ValueError("the vocabulary must not join a line break, or a visible character and a blank behind it")
+        self.lead = len(self.library.encode("\n"))
+        self.symbol_of = np.full(0x110000, -1, np.int64)
+        self.symbol_of[:128] = [self.byte_ids.get(b, -1) for b in range(128)]
+        for name in filter(lambda name: len(name) == 1, self.ids):
+            self.symbol_of[ord(name)] = self.ids[name]
+        self.place_of = np.full(size + 1, NEVER, np.int64)
+        self.place_of[[self.ids[name] for name in self.place]] = list(self.place.values())
+        joins = {
+            self.ids[name[:k]] * size + self.ids[name[k:]]: self.ids[name]
+            for name in self.ids for k in range(1, len(name)) if name[:k] in self.ids and name[k:] in self.ids
+        }
+        self.pair_keys = np.array(sorted(joins), np.int64)
+        self.pair_ids = np.array([joins[key] for key in sorted(joins)], np.int64)
+
+    def _joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The piece that each pair of symbols makes, or -1."""
+        key = left * len(self.bytes) + right
+        at = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
+        return np.where(self.pair_keys[at] == key, self.pair_ids[at], -1)
+
+    def merge_all(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``merge`` for many short words at once: in each step every word joins the first pair of its own agenda.
+
+        ``word`` holds the ascending word number of every symbol.  Symbols are piece ids.
+        """
+        done = []
+        pair = np.append(self._joined(symbols[:-1], symbols[1:]), -1)
+        pair[:-1][word[1:] != word[:-1]] = -1
+        while len(symbols):
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            first = np.minimum.reduceat(self.place_of[pair] << 32 | np.arange(len(pair)), starts)
+            more = first >> 32 < NEVER
+            going = np.repeat(more, np.diff(starts, append=len(symbols)))
+            done.append((word[~going], symbols[~going]))
+            left = first[more] & 0xFFFFFFFF
+            symbols[left] = pair[left]
+            going[left + 1] = False
+            left = np.cumsum(going)[left] - 1
+            symbols, word, pair = symbols[going], word[going], pair[going]
+            for at in (left, left[left > 0] - 1):
+                at = at[at + 1 < len(symbols)]
+                pair[at] = np.where(word[at] == word[at + 1], self._joined(symbols[at], symbols[at + 1]), -1)
+            if len(pair):
+                pair[-1] = -1
+        words, symbols = (np.concatenate(x) if done else np.empty(0, np.int64) for x in (zip(*done) if done else ((), ())))
+        order = np.argsort(words, kind="stable")
+        return symbols[order], words[order]
 
     def merge(self, word: str) -> list[str]:
         """Join adjacent symbols, the best-scored pair first and the leftmost of equals, until no pair is a piece."""
@@ -90,20 +137,38 @@ class PieceModel:
         spelled = ([k] if k is not None else [self.byte_ids.get(b, self.library.unk_id()) for b in s.encode()] for k, s in zip(ids, symbols))
         return list(chain.from_iterable(spelled))
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of each word as 32-bit integers; words that the library encodes otherwise are noted."""
-        made = list(map(self._ids, map(self.merge, words)))
-        # The library puts a blank before every text; the line break keeps it apart from the word.
-        checked = self.library.encode(["\n" + w for w in words], num_threads=1)
-        lead = len(self.library.encode("\n"))
-        self.differing.update(w for w, ours, theirs in zip(words, made, checked) if ours != theirs[lead:])
-        return [array("i", ids).tobytes() for ids in made]
-
-    def encode(self, texts: list[str]) -> tuple[list[bytes], list[bool]]:
-        """Ids of every text, and whether the library agrees on all of its words."""
-        words = [self.words(BLANK + t.replace(" ", BLANK)) if t else [] for t in texts]
-        self.memo.learn(chain.from_iterable(words))
-        return [b"".join(map(self.memo.__getitem__, ws)) for ws in words], [self.differing.isdisjoint(ws) for ws in words]
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, joined, and the number of ids of each."""
+        length = np.fromiter(map(len, words), np.int64, len(words))
+        symbols, word = self.symbol_of[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)], np.repeat(np.arange(len(words)), length)
+        # Long words, and those with characters outside the vocabulary, have an agenda of their own.
+        alone = (np.bincount(word, symbols < 0, len(words)) > 0) | (length > SHORT)
+        ids, of_word = self.merge_all(symbols[~alone[word]], word[~alone[word]])
+        if alone.any():
+            made = {k: self._ids(self.merge(words[k])) for k in np.flatnonzero(alone).tolist()}
+            of_word = np.concatenate([of_word, np.repeat(list(made), list(map(len, made.values())))])
+            order = np.argsort(of_word, kind="stable")
+            ids, of_word = np.concatenate([ids, list(chain.from_iterable(made.values()))])[order], of_word[order]
+        return ids.astype(np.int32), np.bincount(of_word, minlength=len(words))
+
+    def _as_library(self, words: list[str], ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Whether the library gives every word the same ids."""
+        # It puts a blank before every text; the line break keeps that apart from the word.
+        checked = [x[self.lead :] for x in self.library.encode(["\n" + w for w in words], num_threads=1)]
+        if counts.tolist() == list(map(len, checked)) and np.array_equal(ids, np.fromiter(chain.from_iterable(checked), np.int32)):
+            return np.ones(len(words), bool)
+        return np.array([x.tolist() == y for x, y in zip(np.split(ids, np.cumsum(counts)[:-1]), checked)], bool)
+
+    def encode(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+        """Ids of every text, and whether the library agrees on all of its words; each distinct word is encoded once."""
+        sizes, used, words = blank_led_chunks(pc.replace_substring(texts, BLANK, " "))
+        words = [w.replace(" ", BLANK) for w in words]
+        ids, counts = self._encode_words(words)
+        text = np.repeat(np.arange(len(texts)), sizes)
+        agreed = np.bincount(text, ~self._as_library(words, ids, counts)[used], len(texts)) == 0
+        offsets = np.cumsum([0, *np.bincount(text, counts[used], len(texts))], dtype=np.int32)
+        found = ids[runs((np.cumsum(counts) - counts)[used], counts[used])]
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(found)), agreed
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids`` without the blank that encoding puts in front; each broken byte becomes U+FFFD."""
@@ -141,14 +206,9 @@ def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
     """
 
     def make(batch: pa.RecordBatch) -> dict:
-        ids, agreed = [], []
-        for part in portions(batch[text_col]):
-            data, same = piece_model(model_path).encode([t or "" for t in part.to_pylist()])
-            ids += data
-            agreed += same
-        ends = np.cumsum([0, *(len(d) // 4 for d in ids)], dtype=np.int32)
-        values = pa.array(np.frombuffer(b"".join(ids), np.int32))
-        return {id_col: batch[id_col], "ids": pa.ListArray.from_arrays(pa.array(ends), values), "encoded_as_library": pa.array(agreed, pa.bool_())}
+        made = [piece_model(model_path).encode(part) for part in portions(batch[text_col], 1 << 23)]
+        ids = pa.concat_arrays([ids for ids, _ in made]) if made else pa.array([], pa.list_(pa.int32()))
+        return {id_col: batch[id_col], "ids": ids, "encoded_as_library": pa.array([x for _, agreed in made for x in agreed.tolist()], pa.bool_())}
 
     return map_rows(docs, [id_col, text_col], make, f"{id_col} {docs.select(id_col).dtypes[0][1]}, ids array<int>, encoded_as_library boolean")
 

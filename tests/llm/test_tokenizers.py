@@ -30,9 +30,10 @@ def texts(count: int, seed: int) -> list[str]:
 
 def test_merged_pieces_equal_the_library():
     model, made = PieceModel(PIECES), texts(20_000, 1)
-    ids, agreed = model.encode(made)
+    made += ["x" * 70, "ab " * 40 + "é" * 100, "the" * 30, ""]
+    ids, agreed = model.encode(pa.array(made))
     expected = model.library.encode(made)
-    assert [np.frombuffer(x, np.int32).tolist() for x in ids] == expected and all(agreed)
+    assert ids.to_pylist() == expected and agreed.all()
     assert list(map(model.decode, expected)) == model.library.decode(expected)
 
 
@@ -90,7 +91,7 @@ def plain_tokenizer():
 
 def test_aligned_tokens_equal_brute_force():
     pair, made, tokenizer = TokenizerPair(BYTES, PIECES), [None, *texts(5_000, 4)], plain_tokenizer()
-    found = pa.table(pair.align(made)).to_pylist()
+    found = pa.table(pair.align(pa.array(made, pa.string()))).to_pylist()
     for text, row in zip(made, found):
         groups, n_groups, links = brute_force(pair, tokenizer, text)
         assert (row["groups"], row["n_groups"], row["n_links"]) == (groups, n_groups, links.total())

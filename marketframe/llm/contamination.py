@@ -112,8 +112,9 @@ class PassageIndex:
 def _search(index: PassageIndex, item_ids: pa.Array, id_col: str):
     def slices(texts: list[str | None]) -> Iterator[tuple[np.ndarray, list[tuple[int, int, int]]]]:
         """Joined texts of bounded length with ``(row, place in the slice, place in the text)``; long texts overlap."""
+        # A gap in front as well lets a passage lack the characters that would stand before the first text.
         gap = np.zeros(index.overlap, np.uint32)
-        parts, places, size = [], [], 0
+        parts, places, size = [gap], [], len(gap)
         for row, text in enumerate(texts):
             codes = folded(text)
             for start in range(0, max(1, len(codes)), SLICE_CHARS):
@@ -123,8 +124,8 @@ def _search(index: PassageIndex, item_ids: pa.Array, id_col: str):
                 size += len(part) + len(gap)
                 if size >= SLICE_CHARS:
                     yield np.concatenate(parts), places
-                    parts, places, size = [], [], 0
-        if parts:
+                    parts, places, size = [gap], [], len(gap)
+        if places:
             yield np.concatenate(parts), places
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,8 +26,8 @@ def price_range(decoded: DataFrame, by: list[str] | None = None) -> DataFrame:
     )
 
 
-def latest_price_per_symbol(decoded: DataFrame) -> DataFrame:
-    """The most recently received valid price of each symbol (ties: greater request id).
+def latest_responses(decoded: DataFrame) -> DataFrame:
+    """The most recently received response with a price, for each symbol that has one (ties: greater request id).
 
     Rows without a price get a null ordering key, which ``max_by`` skips, so
     no filter on the decoded price runs before the aggregation (a filter
@@ -36,10 +36,13 @@ def latest_price_per_symbol(decoded: DataFrame) -> DataFrame:
     de-duplicated; symbols without any price are dropped after aggregating.
     """
     order = F.when(F.col("price").isNotNull(), F.struct("received_at", "request_id"))
-    best = decoded.groupBy("symbol").agg(
-        F.max_by(F.struct("price", F.col("received_at").alias("as_of"), "endpoint"), order).alias("_b")
-    )
-    return best.where(F.col("_b").isNotNull()).select("symbol", "_b.price", "_b.as_of", "_b.endpoint")
+    best = decoded.groupBy("symbol").agg(F.max_by(F.struct("price", "received_at", "request_id", "endpoint"), order).alias("_b"))
+    return best.where(F.col("_b").isNotNull()).select("symbol", "_b.*")
+
+
+def latest_price_per_symbol(decoded: DataFrame) -> DataFrame:
+    """The most recently received valid price of each symbol."""
+    return latest_responses(decoded).select("symbol", "price", F.col("received_at").alias("as_of"), "endpoint")
 
 
 def outcome():

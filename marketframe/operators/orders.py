@@ -111,7 +111,7 @@ def order_error(strict: bool = False) -> Column:
             F.lit("Expiry date must be in format YYYY-MM-DD"),
         ))
         checks.append((
-            F.col("trigger_kind").isNotNull() & _not_positive("trigger_price"),
+            F.col("trigger_kind").isin(TRIGGER_KINDS) & _not_positive("trigger_price"),
             F.concat(F.lit("Trigger price ("), F.col("trigger_kind"), F.lit(") must be positive")),
         ))
     checks.append((F.coalesce(priced, F.lit(False)) & _not_positive("order_price"), F.lit("Price must be positive")))

@@ -28,7 +28,7 @@ def with_order_attributes(spark: SparkSession, data_dir: str, order_type: str =
 
 
 def with_order_conditions(spark: SparkSession, data_dir: str, tif: str = "FOK",
-                          trigger_kind: str | None = "PriceBelow", trigger_price: float | None = 680.0) -> DataFrame:
+                          trigger_kind: str | None = "PriceBelow", trigger_price: float | None = 57.25) -> DataFrame:
     """Every order with the given time in force and price trigger."""
     out = O.with_order_conditions(order_book(spark, data_dir), tif, trigger_kind, trigger_price)
     return out.select("portfolio_id", "seq", "time_in_force", "trigger_kind", "trigger_price")

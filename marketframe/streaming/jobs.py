@@ -5,10 +5,10 @@ progress in ``checkpoint_dir`` and can be stopped and restarted at any point:
 
 * append-only results (decoded records, emitted prices) go to a Parquet file
   sink, which commits each micro-batch exactly once;
-* maintained tables (latest prices, hourly counts, portfolios, clean bars)
-  are upserted from ``foreachBatch`` as versioned snapshots
-  (``marketframe.streaming.snapshots``), so a replayed batch rewrites the
-  same version instead of applying twice.
+* maintained tables (latest prices, hourly counts, portfolios, clean bars,
+  alerts) are kept as the changes of each micro-batch
+  (``marketframe.streaming.changes``); the functions at the end derive the
+  current table from them.
 
 By default a job processes everything available and stops
 (``availableNow``); pass ``trigger={"processingTime": "1 minute"}`` to keep it
@@ -17,7 +17,7 @@ running.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,27 +27,22 @@ from marketframe.operators import feed_stats as S
 from marketframe.operators import feeds as D
 from marketframe.operators import portfolio as P
 from marketframe.sources.tables import (
-    ORDER_COLUMNS,
     ORDER_SCHEMA,
-    ORDER_VALUE_COLUMNS,
     PAYLOAD_SCHEMA,
     RAW_BARS_SCHEMA,
 )
-from marketframe.streaming import snapshots
+from marketframe.streaming.changes import read_changes, start_changes
 
 AVAILABLE_NOW = {"availableNow": True}
 ORDER_LOG_SCHEMA = (
     "portfolio_id bigint, seq bigint, op string, " + ORDER_SCHEMA.split(", ", 2)[2] + ", logged_at timestamp"
 )
-LATEST_PRICE_SCHEMA = "symbol string, price double, as_of timestamp, endpoint string"
+PRICED_RESPONSE_SCHEMA = "symbol string, price double, received_at timestamp, request_id bigint, endpoint string"
 ALERT_SCHEMA = (
     "portfolio_id bigint, seq bigint, symbol string, trigger_kind string, trigger_price double, "
     "price double, received_at timestamp, request_id bigint"
 )
 ERROR_COUNT_SCHEMA = "hour timestamp, endpoint string, outcome string, requests bigint"
-TOMBSTONE_SCHEMA = (
-    "portfolio_id bigint, " + ", ".join(ORDER_SCHEMA.split(", ")[2:]) + ", _removed_at bigint"
-)
 
 
 def read_landing(spark: SparkSession, landing_dir: str, schema: str, max_files: int | None = None,
@@ -69,42 +64,14 @@ def _start(writer, checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:
     return writer.option("checkpointLocation", checkpoint_dir).trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
-def _same_key(left: DataFrame, right: DataFrame, key: list[str]) -> Column:
-    cond = F.lit(True)
-    for k in key:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
-
-
-def _upsert(spark: SparkSession, root: str, batch_id: int, updates: DataFrame, key: list[str], schema: str) -> None:
-    # The batch runs once, also when it is replayed, so that the state of the stream is kept.
-    updates = snapshots.stage_updates(root, batch_id, updates)
-    parts = snapshots.touched_parts(updates, key[0])
-    previous = snapshots.read_previous(spark, root, batch_id, "table", schema, parts)
-    kept = previous.join(updates, _same_key(previous, updates, key), "left_anti")
-    snapshots.write_version(spark, root, batch_id, {"table": kept.unionByName(updates.select(*kept.columns))}, key=key[0], parts=parts)
-
-
 def stream_decode_payloads(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
-                           trigger: dict | None = None, max_files: int | None = None,
-                           dedupe_horizon: str | None = None) -> StreamingQuery:
+                           trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
     """Decode responses as they land; each request is written once, copies in later batches included.
 
-    Copies are dropped by streaming de-duplication on ``request_id``, whose
-    state lives in the checkpointed state store and spans all batches.  By
-    default that state keeps every request id, which is exact for any arrival
-    order.  With ``dedupe_horizon`` (e.g. ``"7 days"``) it is bounded by a
-    watermark on ``received_at``: a copy is still dropped when it arrives
-    within the horizon of the newest response seen, and responses older than
-    the watermark are no longer accepted, so use it only when the landing
-    order follows ``received_at``.
+    Copies are dropped by streaming de-duplication on ``request_id``, whose state lives in the checkpointed state
+    store and keeps every request id, so copies are found however late they arrive.
     """
-    stream = read_landing(spark, landing_dir, PAYLOAD_SCHEMA, max_files)
-    if dedupe_horizon:
-        rows = D.decode_feed_rows(stream).withWatermark("received_at", dedupe_horizon)
-        rows = rows.dropDuplicatesWithinWatermark(["request_id"])
-    else:
-        rows = D.decode_feed_payloads(stream)
+    rows = D.decode_feed_payloads(read_landing(spark, landing_dir, PAYLOAD_SCHEMA, max_files))
     decoded = rows.select("request_id", "endpoint", "symbol", "received_at", "price", "error")
     writer = decoded.writeStream.format("parquet").outputMode("append").option("path", output_dir)
     return _start(writer, checkpoint_dir, trigger)
@@ -129,129 +96,76 @@ def stream_prices(spark: SparkSession, landing_dir: str, output_dir: str, checkp
 
 def stream_latest_price(spark: SparkSession, landing_dir: str, table_root: str, checkpoint_dir: str,
                         trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
-    """Keep the latest valid price per symbol; late rows never replace newer prices.
+    """Keep the latest valid price per symbol (``latest_prices``); each batch writes its own latest ones."""
+    rows = D.decode_feed_rows(read_landing(spark, landing_dir, PAYLOAD_SCHEMA, max_files))
+    return start_changes(rows, table_root, checkpoint_dir, trigger or AVAILABLE_NOW, S.latest_responses)
 
-    The per-symbol ``max_by`` on ``(received_at, request_id)`` is kept in the
-    streaming state; each batch upserts the symbols it changed.
-    """
-    stream = read_landing(spark, landing_dir, PAYLOAD_SCHEMA, max_files)
-    latest = S.latest_price_per_symbol(D.decode_feed_rows(stream))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        _upsert(batch.sparkSession, table_root, batch_id, batch, ["symbol"], LATEST_PRICE_SCHEMA)
-
-    return _start(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint_dir, trigger)
+def latest_prices(spark: SparkSession, table_root: str) -> DataFrame:
+    """The latest price of every symbol; a late response never replaces a newer one."""
+    return S.latest_price_per_symbol(read_changes(spark, table_root, PRICED_RESPONSE_SCHEMA))
 
 
 def stream_trigger_alerts(spark: SparkSession, landing_dir: str, orders: DataFrame, table_root: str, checkpoint_dir: str,
                           trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
-    """Keep one alert per pending stock order whose price trigger a quote has met, with the earliest such quote.
-
-    A late quote may replace an alert's price; a redelivered one changes nothing.
-    """
+    """Keep one alert per pending stock order whose price trigger a quote has met (``triggered_alerts``)."""
     stream = read_landing(spark, landing_dir, PAYLOAD_SCHEMA, max_files).where("endpoint = 'quote'")
     quotes = D.decode_quotes(stream).where("error is null").select("symbol", "received_at", "request_id", F.col("c").alias("price"))
     watched = A.watched_orders(orders)
+    return start_changes(quotes, table_root, checkpoint_dir, trigger or AVAILABLE_NOW, lambda batch: A.triggered(watched, batch))
 
-    def alert(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        previous = snapshots.read_previous(s, table_root, batch_id, "table", ALERT_SCHEMA)
-        snapshots.write_version(s, table_root, batch_id, {"table": A.earliest(previous.unionByName(A.triggered(watched, batch)))})
 
-    return _start(quotes.writeStream.foreachBatch(alert), checkpoint_dir, trigger)
+def triggered_alerts(spark: SparkSession, table_root: str) -> DataFrame:
+    """One alert per order with the earliest quote that meets its trigger, however late that quote arrived."""
+    return A.earliest(read_changes(spark, table_root, ALERT_SCHEMA))
 
 
 def stream_feed_error_counts(spark: SparkSession, landing_dir: str, table_root: str, checkpoint_dir: str,
-                             lateness: str = "3 days", trigger: dict | None = None,
-                             max_files: int | None = None) -> StreamingQuery:
-    """Requests per (UTC hour of request, endpoint, outcome), open for ``lateness``.
+                             trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
+    """Count requests per UTC hour of request, endpoint and outcome (``hourly_outcomes``).
 
-    The watermark on ``requested_at`` bounds both the de-duplication state and
-    the hourly counts; responses up to ``lateness`` behind are still counted.
+    Every hour stays open, so a response counts however late it arrives; copies are dropped as in ``stream_decode_payloads``.
     """
-    stream = read_landing(spark, landing_dir, PAYLOAD_SCHEMA, max_files)
-    decoded = (
-        D.decode_feed_rows(stream)
-        .withWatermark("requested_at", lateness)
-        .dropDuplicatesWithinWatermark(["request_id"])
-    )
-    counts = decoded.groupBy(F.window("requested_at", "1 hour").alias("_w"), "endpoint", S.outcome().alias("outcome"))
-    counts = counts.agg(F.count(F.lit(1)).alias("requests")).select(
-        F.col("_w.start").alias("hour"), "endpoint", "outcome", "requests"
-    )
+    rows = D.decode_feed_payloads(read_landing(spark, landing_dir, PAYLOAD_SCHEMA, max_files))
+    requests = rows.select(F.timestamp_seconds(F.floor(F.unix_seconds("requested_at") / 3600) * 3600).alias("hour"), "endpoint", S.outcome().alias("outcome"))
+    counted = lambda batch: batch.groupBy("hour", "endpoint", "outcome").agg(F.count("*").alias("requests"))
+    return start_changes(requests, table_root, checkpoint_dir, trigger or AVAILABLE_NOW, counted)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        _upsert(batch.sparkSession, table_root, batch_id, batch, ["hour", "endpoint", "outcome"], ERROR_COUNT_SCHEMA)
 
-    return _start(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint_dir, trigger)
+def hourly_outcomes(spark: SparkSession, table_root: str) -> DataFrame:
+    """Requests per hour, endpoint and outcome over all batches."""
+    changes = read_changes(spark, table_root, ERROR_COUNT_SCHEMA)
+    return changes.groupBy("hour", "endpoint", "outcome").agg(F.sum("requests").alias("requests"))
 
 
 def stream_order_log(spark: SparkSession, landing_dir: str, table_root: str, checkpoint_dir: str,
                      trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
-    """Keep portfolios current from the order log, applying late entries by ``seq``.
-
-    Each version holds the surviving orders and, per portfolio and order
-    value, the latest remove seen (a tombstone).  A batch adds its adds,
-    raises tombstones with its removes, and drops every order that a
-    tombstone with a greater seq matches; an add arriving after a later
-    remove is therefore dropped on arrival, and a late remove still deletes
-    earlier adds.
-    """
-    stream = read_landing(spark, landing_dir, ORDER_LOG_SCHEMA, max_files)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        log = snapshots.stage_updates(table_root, batch_id, batch.distinct())
-        parts = snapshots.touched_parts(log, "portfolio_id")
-        orders = snapshots.read_previous(s, table_root, batch_id, "orders", ORDER_SCHEMA, parts)
-        tombs = snapshots.read_previous(s, table_root, batch_id, "tombstones", TOMBSTONE_SCHEMA, parts)
-        removes = log.where(F.col("op") == "remove").select("portfolio_id", *ORDER_VALUE_COLUMNS,
-                                                              F.col("seq").alias("_removed_at"))
-        tombs = tombs.unionByName(removes).groupBy("portfolio_id", *ORDER_VALUE_COLUMNS).agg(
-            F.max("_removed_at").alias("_removed_at")
-        )
-        adds = log.where(F.col("op") == "add").select(*ORDER_COLUMNS)
-        candidates = orders.unionByName(adds).distinct()
-        cond = P._same_order(candidates, tombs) & (candidates["seq"] < tombs["_removed_at"])
-        survivors = candidates.join(tombs, cond, "left_anti")
-        snapshots.write_version(s, table_root, batch_id, {"tombstones": tombs, "orders": survivors}, key="portfolio_id", parts=parts)
+    """Keep portfolios current from the order log (``current_orders``); entries may arrive late and twice."""
+    log = read_landing(spark, landing_dir, ORDER_LOG_SCHEMA, max_files)
+    return start_changes(log, table_root, checkpoint_dir, trigger or AVAILABLE_NOW, DataFrame.distinct)
+
 
-    return _start(stream.writeStream.foreachBatch(apply), checkpoint_dir, trigger)
+def current_orders(spark: SparkSession, table_root: str) -> DataFrame:
+    """The orders left by all log entries so far, applied by ``seq`` and not by arrival."""
+    return P.replay_order_log(read_changes(spark, table_root, ORDER_LOG_SCHEMA))
 
 
 def stream_ingest_bars(spark: SparkSession, landing_dir: str, table_root: str, checkpoint_dir: str,
                        trigger: dict | None = None, max_files: int | None = None,
                        file_format: str = "parquet") -> StreamingQuery:
-    """Keep the clean bars table and the quarantine current as raw bar files land.
+    """Collect raw bar files as they land, for ``ingested_bars`` and ``quarantined_rows``.
 
-    Files may be Parquet or bar CSV files (``file_format="csv"``: header line,
-    columns bound by position).  Each version keeps the distinct raw rows seen so far; the clean table and
-    the quarantine are derived from them with the batch cleaning rules, so a
-    key whose conflicting correction arrives later moves to the quarantine
-    and a repeated row changes nothing, whatever the arrival order.
+    Files may be Parquet or bar CSV files (``file_format="csv"``: header line, columns bound by position).
     """
-    stream = read_landing(spark, landing_dir, RAW_BARS_SCHEMA, max_files, file_format)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        if batch_id in snapshots.committed_versions(s, table_root):
-            return
-        new = snapshots.stage_updates(table_root, batch_id, batch.distinct())
-        parts = snapshots.touched_parts(new, "symbol")
-        if not parts:
-            return
-        seen = snapshots.read_previous(s, table_root, batch_id, "seen", RAW_BARS_SCHEMA, parts)
-        seen = seen.unionByName(new.select(*seen.columns)).distinct()
-        snapshots.write_version(s, table_root, batch_id, {"seen": seen}, commit=False, key="symbol")
-        raw = snapshots.read_version(s, table_root, batch_id, "seen")
-        snapshots.write_version(
-            s, table_root, batch_id, {"clean_bars": B.clean_bars(raw), "quarantine": B.quarantined_bars(B.counted_rows(raw))},
-            key="symbol", parts=parts,
-        )
+    raw = read_landing(spark, landing_dir, RAW_BARS_SCHEMA, max_files, file_format)
+    return start_changes(raw, table_root, checkpoint_dir, trigger or AVAILABLE_NOW, DataFrame.distinct)
+
 
-    return _start(stream.writeStream.foreachBatch(apply), checkpoint_dir, trigger)
+def ingested_bars(spark: SparkSession, table_root: str) -> DataFrame:
+    """The clean bars of all files so far; a key with a conflicting row is absent, whichever of them came first."""
+    return B.clean_bars(read_changes(spark, table_root, RAW_BARS_SCHEMA))
 
 
-def read_table(spark: SparkSession, table_root: str, table: str, schema: str) -> DataFrame:
-    """The newest committed version of a maintained table."""
-    return snapshots.read_latest(spark, table_root, table, schema)
+def quarantined_rows(spark: SparkSession, table_root: str) -> DataFrame:
+    """The raw rows that ``ingested_bars`` leaves out, with the reason."""
+    return B.quarantined_bars(B.counted_rows(read_changes(spark, table_root, RAW_BARS_SCHEMA).distinct()))

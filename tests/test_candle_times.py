@@ -12,7 +12,6 @@ import pytest
 
 from marketframe.plans import feed_jobs, forecast_jobs
 from marketframe.sources.tables import PAYLOAD_SCHEMA, RAW_BARS_SCHEMA
-from marketframe.streaming import snapshots
 
 NOON = 1_719_144_000  # 2024-06-23 12:00 UTC
 
@@ -65,11 +64,3 @@ def test_an_earlier_result_stays_readable_after_the_next_run(spark, tmp_path):
     assert forecast_jobs.multi_day_forecast(spark, str(tmp_path), horizon=0).isEmpty()
     chosen = forecast_jobs.multi_day_forecast(spark, str(tmp_path), horizon=2, symbols=["QZV"])
     assert sorted((r.symbol, r.step) for r in chosen.collect()) == [("QZV", 1), ("QZV", 2)]
-
-
-def test_replaying_a_committed_batch_leaves_its_version_alone(spark, tmp_path):
-    root = str(tmp_path / "table")
-    snapshots.write_version(spark, root, 0, {"table": spark.range(3)})
-    broken = spark.range(3).selectExpr("raise_error('made-up failure') AS id")
-    snapshots.write_version(spark, root, 0, {"table": broken})
-    assert snapshots.read_version(spark, root, 0, "table").count() == 3

@@ -52,11 +52,13 @@ def test_validation_first_failure_wins(spark):
         order(1, 4, kind="StockOption", opt="Call", strike=88.5, expiry="2024-99-99"),
         order(1, 5, kind="StockOption", opt="Call", strike=88.5, expiry="2025-06-20\n"),
         order(1, 6, otype="Limit", price=float("nan")),
-        order(1, 7, action="Sell", sym="TSLA", otype="Stop", price=700.0, tif="FOK", tkind="PriceBelow", tprice=680.0),
+        order(1, 7, action="Sell", sym="VXQR", otype="Stop", price=43.5, tif="FOK", tkind="PriceBelow", tprice=41.75),
         order(1, 8, tkind="PriceAbove", tprice=0.0),
         order(1, 9, action="buy"),
         order(1, 10, qty=None),
         order(1, 11, kind="StockOption", opt=None, strike=None),
+        order(1, 12, tkind="PriceNear", tprice=0.0),
+        order(1, 13, tkind="PriceNear", otype="Limit", price=-1.0),
     ]
     df = spark.createDataFrame(rows, ORDER_SCHEMA)
     base = {r.seq: r.error for r in O.validate_orders(df).collect()}
@@ -70,6 +72,10 @@ def test_validation_first_failure_wins(spark):
     assert strict[8] == "Trigger price (PriceAbove) must be positive" and base[8] is None
     assert base[9] == "Unknown action" and base[10] == "Quantity must be positive"
     assert base[11] == "Unknown option_type"
+    # An unknown kind of trigger has no price rule of its own.
+    assert strict[12] == "Unknown trigger_kind" and base[12] is None and strict[13] == "Price must be positive"
+    reasons = {r.seq: r.error for r in O.split_valid(df)[1].collect()}
+    assert reasons == {seq: error for seq, error in strict.items() if error}
 
 
 def test_build_orders_defaults_only_absent(spark):

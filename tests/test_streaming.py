@@ -11,8 +11,8 @@ import tempfile
 from marketframe.operators import bars as B
 from marketframe.operators import feeds as D
 from marketframe.operators import portfolio as P
-from marketframe.sources.tables import ORDER_COLUMNS, PAYLOAD_SCHEMA, RAW_BARS_SCHEMA
-from marketframe.streaming import jobs, snapshots
+from marketframe.sources.tables import PAYLOAD_SCHEMA, RAW_BARS_SCHEMA
+from marketframe.streaming import jobs
 
 T = dt.datetime(2024, 3, 1, 12, 0, 0)
 QUOTE = '{"c":%s,"d":1,"dp":1,"h":1,"l":1,"o":1,"pc":1}'
@@ -53,7 +53,7 @@ def test_latest_price_stream_ignores_older_late_rows(spark):
     land(spark, [(2, "quote", "AAA", T, T, QUOTE % 9), (3, "quote", "BBB", T, T, QUOTE % 5)], PAYLOAD_SCHEMA,
          landing + "/b=2")
     jobs.stream_latest_price(spark, landing, root, cp).awaitTermination()
-    got = {r.symbol: r.price for r in jobs.read_table(spark, root, "table", jobs.LATEST_PRICE_SCHEMA).collect()}
+    got = {r.symbol: r.price for r in jobs.latest_prices(spark, root).collect()}
     assert got == {"AAA": 11.0, "BBB": 5.0}
 
 
@@ -73,25 +73,24 @@ def test_order_log_stream_applies_late_entries_by_seq(spark):
     jobs.stream_order_log(spark, landing, root, cp).awaitTermination()
     land(spark, batch2, LOG_SCHEMA, landing + "/b=2")
     jobs.stream_order_log(spark, landing, root, cp).awaitTermination()
-    got = jobs.read_table(spark, root, "orders", ", ".join(f"{c} string" for c in ORDER_COLUMNS))
+    got = jobs.current_orders(spark, root)
     want = P.replay_order_log(spark.createDataFrame(batch1 + batch2, LOG_SCHEMA))
     assert sorted((r.portfolio_id, r.seq) for r in got.collect()) == sorted((r.portfolio_id, r.seq) for r in want.collect())
     assert sorted(r.seq for r in got.collect()) == [3]
 
 
-def test_a_batch_rewrites_only_the_parts_it_touches(spark):
-    landing, root, cp = folder("landing"), folder("table"), folder("cp")
-    other = next(n for n in range(8, 99) if len(snapshots.touched_parts(spark.createDataFrame([(7,), (n,)], "id long"), "id")) == 2)
-    elsewhere = [(other, *entry(1, "add", "A", T)[1:])]
-    land(spark, [entry(1, "add", "A", T), *elsewhere], LOG_SCHEMA, landing + "/b=1")
-    jobs.stream_order_log(spark, landing, root, cp).awaitTermination()
-    land(spark, [entry(2, "remove", "A", T)], LOG_SCHEMA, landing + "/b=2")
-    jobs.stream_order_log(spark, landing, root, cp).awaitTermination()
-    first, second = snapshots.committed_versions(spark, root)
-    assert snapshots.read_version(spark, root, second, "tombstones").select("portfolio_id").distinct().collect() == [(7,)]
-    # The removed order was the last of its part, and the other portfolio's order is still read from the first version.
-    got = jobs.read_table(spark, root, "orders", ", ".join(f"{c} string" for c in ORDER_COLUMNS)).collect()
-    assert [r.portfolio_id for r in got] == [other]
+def test_a_replayed_batch_replaces_its_own_changes(spark):
+    root = folder("table")
+    spark.createDataFrame([(T, "quote", "ok", 9)], jobs.ERROR_COUNT_SCHEMA).write.parquet(f"{root}/batch=0")
+    landing, cp = folder("landing"), folder("cp")
+    rows = [(n, "quote", "AAA", T - dt.timedelta(days=9 * n), T, QUOTE % 10) for n in (0, 1)]
+    land(spark, [rows[0], rows[0]], PAYLOAD_SCHEMA, landing + "/b=1")
+    jobs.stream_feed_error_counts(spark, landing, root, cp).awaitTermination()
+    land(spark, rows, PAYLOAD_SCHEMA, landing + "/b=2")
+    jobs.stream_feed_error_counts(spark, landing, root, cp).awaitTermination()
+    # The leftover of an earlier attempt at batch 0 is gone, and a response that is nine days late still counts.
+    counts = {r.hour: r.requests for r in jobs.hourly_outcomes(spark, root).collect()}
+    assert counts == {T: 1, T - dt.timedelta(days=9): 1}
 
 
 def test_ingest_stream_moves_a_later_conflict_to_quarantine(spark):
@@ -102,9 +101,9 @@ def test_ingest_stream_moves_a_later_conflict_to_quarantine(spark):
     jobs.stream_ingest_bars(spark, landing, root, cp).awaitTermination()
     land(spark, batch2, RAW_BARS_SCHEMA, landing + "/b=2")
     jobs.stream_ingest_bars(spark, landing, root, cp).awaitTermination()
-    clean = jobs.read_table(spark, root, "clean_bars", "symbol string")
+    clean = jobs.ingested_bars(spark, root)
     assert [str(r.date) for r in clean.collect()] == ["2024-01-03"]
-    quarantine = jobs.read_table(spark, root, "quarantine", "reason string").collect()
+    quarantine = jobs.quarantined_rows(spark, root).collect()
     assert {r.reason for r in quarantine} == {"conflict"} and len(quarantine) == 2
     want = B.clean_bars(spark.createDataFrame(batch1 + batch2, RAW_BARS_SCHEMA))
     assert bag(clean.select(*want.columns)) == bag(want)
@@ -117,7 +116,7 @@ def test_ingest_stream_reads_csv_files(spark):
     rows = [("2024-01-02", " AAA", 1.0, 1.0, 1.0, 1.0, 1.0, 5), ("2024/01/03", "AAA", 2.0, 2.0, 2.0, 2.0, 2.0, None)]
     write_bars_csv(spark.createDataFrame(rows, RAW_BARS_SCHEMA), landing + "/b=1")
     jobs.stream_ingest_bars(spark, landing, root, cp, file_format="csv").awaitTermination()
-    clean = jobs.read_table(spark, root, "clean_bars", "symbol string").collect()
+    clean = jobs.ingested_bars(spark, root).collect()
     assert [(r.symbol, str(r.date)) for r in clean] == [(" AAA", "2024-01-02")]
-    reasons = [r.reason for r in jobs.read_table(spark, root, "quarantine", "reason string").collect()]
+    reasons = [r.reason for r in jobs.quarantined_rows(spark, root).collect()]
     assert reasons == ["bad_date"]

@@ -24,20 +24,24 @@ from marketframe.operators.features import (
 from marketframe.operators.regression import drop_unlabelled, error_metrics, fit_linear_by_symbol, predict, training_frame
 
 
-def same_day_fit(bars: DataFrame, train: float = 0.8, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """Fit close on open, high, low, volume per symbol over a repeatable 80/20 split.
-
-    Returns ``(scored, models)``: every bar with ``is_test``, ``label``,
-    ``prediction`` and the symbol's test ``rmse``, and the per-symbol models.
-    """
+def same_day_rows(bars: DataFrame, train: float = 0.8, seed: int = 42) -> DataFrame:
+    """Features and the close as ``label``, with ``is_test`` for about ``1 - train`` of the rows, repeatably."""
     split = bars.withColumn("is_test", split_is_test(train, seed))
-    rows = training_frame(split, SAME_DAY_FEATURES, "close", ["symbol", "date", "is_test"])
-    models = fit_linear_by_symbol(rows.where(~F.col("is_test")), SAME_DAY_FEATURES, "label")
+    return training_frame(split, SAME_DAY_FEATURES, "close", ["symbol", "date", "is_test"])
+
+
+def same_day_models(rows: DataFrame) -> DataFrame:
+    """Per-symbol fits of close on open, high, low and volume over the training rows of ``same_day_rows``."""
+    return fit_linear_by_symbol(rows.where(~F.col("is_test")), SAME_DAY_FEATURES, "label")
+
+
+def same_day_scores(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Every row with ``is_test``, ``label``, ``prediction`` and the symbol's test ``rmse``."""
     scored = predict(rows, models, SAME_DAY_FEATURES)
     e = F.col("label") - F.col("prediction")
     rmse = scored.where(F.col("is_test")).groupBy("symbol").agg(F.sqrt(F.avg(e * e)).alias("rmse"))
     out = scored.join(rmse, "symbol", "left")
-    return out.select("symbol", "date", "is_test", "label", "prediction", "rmse"), models
+    return out.select("symbol", "date", "is_test", "label", "prediction", "rmse")
 
 
 def next_day_rows(bars: DataFrame) -> DataFrame:

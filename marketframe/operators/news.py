@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from marketframe.operators.features import series, whole_series
 from marketframe.operators.regression import drop_unlabelled, error_metrics, fit_linear, predict
+from marketframe.operators.trading_days import usable_returns
 
 RETURN_FEATURES = ["ret", "ret_1", "ret_2"]
 NEWS_FEATURES = ["news_count", "avg_sentiment"]
+#: Names for the sign of an article's score.
+TONES = {"positive": 1, "negative": -1, "neutral": 0}
 
 
 def latest_articles(news: DataFrame) -> DataFrame:
@@ -24,16 +27,20 @@ def latest_articles(news: DataFrame) -> DataFrame:
     return latest.select("article_id", *[f"last.{c}" for c in columns])
 
 
-def daily_news(news: DataFrame) -> DataFrame:
-    """``(symbol, date, articles, scored, sentiment)``: articles per named symbol and UTC day, and the sum of their usable scores.
+def named_articles(news: DataFrame) -> DataFrame:
+    """``(symbol, date, score)``: one row per article and symbol it names, with its UTC day and its score if usable.
 
     Symbols are trimmed and upper-cased, and count once per article; market-wide news names none and is left out.
     """
     day = F.date_from_unix_date(F.floor(F.unix_seconds("published_at") / 86_400).cast("int"))
     named = F.array_distinct(F.transform(F.filter("symbols", lambda s: F.trim(s) != ""), lambda s: F.upper(F.trim(s))))
     score = F.when(~F.isnan("sentiment"), F.col("sentiment"))
-    rows = latest_articles(news).select(F.explode(named).alias("symbol"), day.alias("date"), score.alias("score"))
-    return rows.groupBy("symbol", "date").agg(
+    return latest_articles(news).select(F.explode(named).alias("symbol"), day.alias("date"), score.alias("score"))
+
+
+def daily_news(news: DataFrame) -> DataFrame:
+    """``(symbol, date, articles, scored, sentiment)``: articles per named symbol and UTC day, and the sum of their usable scores."""
+    return named_articles(news).groupBy("symbol", "date").agg(
         F.count("*").alias("articles"), F.count("score").alias("scored"), F.coalesce(F.sum("score"), F.lit(0.0)).alias("sentiment")
     )
 
@@ -97,3 +104,35 @@ def diversified_portfolio(rows: DataFrame, last_day: DataFrame) -> DataFrame:
     chosen = chosen.select("symbol", "predicted_return", "volatility", (1 / F.col("volatility") ** 2).alias("share"), F.lit(1).alias("one"))
     total = chosen.groupBy("one").agg(F.sum("share").alias("total"))
     return chosen.join(F.broadcast(total), "one").select("symbol", "predicted_return", "volatility", (F.col("share") / F.col("total")).alias("weight"))
+
+
+
+def news_event_study(bars: DataFrame, news: DataFrame, days: int = 5) -> DataFrame:
+    """Mean return, and mean return beyond the market's, from ``days`` bars before to ``days`` after an article, by its tone.
+
+    An event is a scored article and a symbol it names.  Its day 0 is the symbol's first bar on or after the day of
+    publication; articles before a symbol's first bar or after its last have none.  Events are counted per bar first, so
+    that a symbol that most articles name costs one row a bar.
+    """
+    moved = usable_returns(bars)
+    market = moved.groupBy("date").agg(F.avg("ret").alias("market"))
+    counts = named_articles(news).where("score is not null").groupBy("symbol", "date").agg(
+        *[F.count_if(F.signum("score") == sign).alias(tone) for tone, sign in TONES.items()]
+    )
+    known = moved.join(market, "date").withColumn("bar", F.col("date"))
+    following = series().rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    so_far = series().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = known.unionByName(counts, allowMissingColumns=True).groupBy("symbol", "date").agg(*[F.max(c).alias(c) for c in ("bar", "ret", "market", *TONES)])
+    placed = placed.withColumn("started", F.count("bar").over(so_far) > 0).withColumn("bar", F.min("bar").over(following)).where("started and bar is not null")
+    of_bar = placed.groupBy("symbol", F.col("bar").alias("date")).agg(
+        F.max("ret").alias("ret"), F.max("market").alias("market"), *[F.coalesce(F.sum(tone), F.lit(0)).alias(tone) for tone in TONES]
+    )
+    met = [
+        F.struct(F.lit(tone).alias("tone"), F.lit(day).alias("day"), F.lag(tone, day, 0).over(series()).alias("events"))
+        for tone in TONES for day in range(-days, days + 1)
+    ]
+    seen = of_bar.select("symbol", "ret", "market", F.array(*met).alias("met")).where("ret is not null").select("ret", "market", F.inline("met")).where("events > 0")
+    mean = lambda value: F.sum(F.col("events") * value) / F.sum("events")
+    return seen.groupBy("tone", "day").agg(
+        F.sum("events").alias("n_events"), mean(F.col("ret")).alias("mean_return"), mean(F.col("ret") - F.col("market")).alias("mean_excess")
+    )

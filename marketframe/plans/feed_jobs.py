@@ -14,7 +14,10 @@ from marketframe.operators import bars as B
 from marketframe.operators import candles as C
 from marketframe.operators import feed_stats as S
 from marketframe.operators import feeds as D
-from marketframe.sources.tables import read_table, write_job_table
+from marketframe.operators import market_events as M
+from marketframe.operators import volatility as V
+from marketframe.session import output_path
+from marketframe.sources.tables import read_table, write_job_table, write_table
 
 DEFAULT_SYMBOLS = ["QZV", "XJQ"]
 DEFAULT_AS_OF = "2024-07-01 00:00:00"
@@ -181,3 +184,16 @@ def approx_top_requested_symbols(spark: SparkSession, data_dir: str, k: int = 10
 def approx_close_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 5th/50th/95th percentile daily close per symbol."""
     return S.approx_close_quantiles(B.clean_bars(read_table(spark, data_dir, "daily_bars")))
+
+
+def feed_outages(spark: SparkSession, data_dir: str, gap_seconds: float = 3600.0) -> DataFrame:
+    """When responses came in per endpoint, and how long the feed was silent before."""
+    requests = decoded(spark, data_dir).select("endpoint", "received_at", (F.col("error") == "request_failed").alias("failed"))
+    return M.feed_outages(requests, gap_seconds)
+
+
+def weighted_volatility(spark: SparkSession, data_dir: str, decay: float = 0.94) -> DataFrame:
+    """Each symbol's current volatility minute by minute, recent price moves counting most."""
+    entries = D.intraday_entries(D.decode_intraday(_endpoint(spark, data_dir, "intraday")))
+    returns = write_table(V.minute_returns(entries), output_path(spark, "weighted_volatility", "returns"))
+    return V.weighted_volatility(returns, decay)

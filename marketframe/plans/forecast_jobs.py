@@ -15,6 +15,9 @@ from marketframe.operators import bars as B
 from marketframe.operators import features as FT
 from marketframe.operators import forecasting as FC
 from marketframe.operators import regression as R
+from marketframe.operators import robust as RB
+from marketframe.operators import trading_days as TD
+from marketframe.operators import volatility as V
 from marketframe.session import output_path
 from marketframe.sources.tables import read_table, write_job_table, write_table
 
@@ -149,15 +152,14 @@ def error_metrics(spark: SparkSession, data_dir: str, cutoff: str = SCORING_CUTO
 
 def same_day_all_symbols(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Per-symbol same-day fit on an 80/20 split; writes the models, returns scored bars."""
-    scored, models = FC.same_day_fit(clean_filled_once(spark, data_dir, "same_day_all_symbols"), 0.8, seed)
-    write_job_table(models, "same_day_all_symbols", "models")
-    return scored
+    rows = FC.same_day_rows(clean_filled_once(spark, data_dir, "same_day_all_symbols"), 0.8, seed)
+    return FC.same_day_scores(rows, write_job_table(FC.same_day_models(rows), "same_day_all_symbols", "models"))
 
 
 def same_day_one_symbol(spark: SparkSession, data_dir: str, symbol: str = "qzv", seed: int = 42) -> DataFrame:
     """The same-day fit for one symbol (upper-cased before matching)."""
-    scored, _ = FC.same_day_fit(clean_filled_once(spark, data_dir, "same_day_one_symbol", [symbol]), 0.8, seed)
-    return scored
+    rows = FC.same_day_rows(clean_filled_once(spark, data_dir, "same_day_one_symbol", [symbol]), 0.8, seed)
+    return FC.same_day_scores(rows, FC.same_day_models(rows))
 
 
 def next_day_backtest(spark: SparkSession, data_dir: str, holdout: int = 1, symbols: list[str] | None = None) -> DataFrame:
@@ -180,3 +182,20 @@ def forecast_symbols(spark: SparkSession, data_dir: str, symbols: list[str] | No
     """Next close, ``horizon``-step path and last known error of every symbol, or of the chosen ones; written."""
     forecasts = FC.forecast_symbols(next_day_rows_once(spark, data_dir, "forecast_symbols", symbols), horizon)
     return write_job_table(forecasts, "forecast_symbols", "forecasts")
+
+
+def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of trading days on which a symbol should have a bar but has none."""
+    bars = write_table(clean(spark, data_dir).select("symbol", "date"), output_path(spark, "missing_trading_days", "bars"))
+    return TD.missing_trading_days(bars)
+
+
+def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates between which each symbol's volatility stayed alike, and how high it was."""
+    return V.volatility_regimes(TD.usable_returns(clean(spark, data_dir)))
+
+
+def robust_fit_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-symbol same-day models that outliers don't pull away, written as the models table."""
+    rows = clean_filled_once(spark, data_dir, "robust_fit_by_symbol")
+    return write_job_table(RB.robust_fit_by_symbol(rows, FT.SAME_DAY_FEATURES, "close"), "robust_fit_by_symbol", "models")

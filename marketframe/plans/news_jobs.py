@@ -36,3 +36,9 @@ def diversified_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     last_day = clean(spark, data_dir).agg(F.max("date").alias("date"))
     portfolio = N.diversified_portfolio(_return_rows(spark, data_dir, "diversified_portfolio"), last_day)
     return write_job_table(portfolio, "diversified_portfolio", "portfolio")
+
+
+def news_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How prices move from five trading days before to five after good, bad and neutral news."""
+    bars = write_table(clean(spark, data_dir).select("symbol", "date", "close"), output_path(spark, "news_event_study", "bars"))
+    return N.news_event_study(bars, read_table(spark, data_dir, "news"))

@@ -7,13 +7,17 @@ a table write it under the session's shared folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketframe.functions.ranking import position_within
 from marketframe.operators import orders as O
 from marketframe.operators import portfolio as P
 from marketframe.operators import pricing as PR
 from marketframe.operators.bars import clean_bars
-from marketframe.sources.tables import ORDER_COLUMNS, read_table, write_job_table
+from marketframe.operators.feeds import decode_quotes
+from marketframe.operators.market_events import prices_when_placed
+from marketframe.session import output_path
+from marketframe.sources.tables import ORDER_COLUMNS, read_table, write_job_table, write_table
 
 
 def order_book(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,3 +136,23 @@ def resolve_prices(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "price_feed"),
     )
     return write_job_table(out, "resolve_prices", "known_prices")
+
+
+def price_orders_when_placed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged order with the market price known at the moment it was placed."""
+    adds = read_table(spark, data_dir, "order_log").where("op = 'add'").select("portfolio_id", "seq", "symbol", "logged_at").distinct()
+    quotes = decode_quotes(read_table(spark, data_dir, "feed_payloads").where("endpoint = 'quote'")).where("error is null")
+    return prices_when_placed(adds, quotes.select("symbol", F.col("c").alias("price"), F.col("received_at").alias("quoted_at"), "request_id"))
+
+
+def portfolio_value_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdings and value of every portfolio at the end of each trading day; written as the daily values table."""
+    bars = clean_bars(read_table(spark, data_dir, "daily_bars")).select("symbol", "date", "close")
+    bars = write_table(bars, output_path(spark, "portfolio_value_by_day", "bars"))
+    return write_job_table(P.portfolio_value_by_day(read_table(spark, data_dir, "order_log"), bars), "portfolio_value_by_day", "daily_values")
+
+
+def rebalance_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that diversify the risk of what each portfolio already holds; written as the orders table."""
+    orders = P.rebalancing_orders(order_book(spark, data_dir), clean_bars(read_table(spark, data_dir, "daily_bars")))
+    return write_job_table(orders, "rebalance_portfolios", "orders")

@@ -101,6 +101,26 @@ def stream_latest_price(spark: SparkSession, landing_dir: str, table_root: str,
     return start_changes(rows, table_root, checkpoint_dir, trigger or AVAILABLE_NOW, S.latest_responses)
 
 
+def stream_quotes_after_orders(spark: SparkSession, orders_dir: str, payloads_dir: str, output_dir: str, checkpoint_dir: str,
+                               within_seconds: int = 3600, trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
+    """Emit every valid quote of an ordered stock that is received up to ``within_seconds`` after the order was logged.
+
+    Either side may arrive first and however late, so the join keeps both sides' narrow rows in its state.  Rows meet within
+    stretches of time, so a symbol with many quotes is spread over tasks.  Copies on either side add nothing.
+    """
+    log = read_landing(spark, orders_dir, ORDER_LOG_SCHEMA, max_files).where("op = 'add' and asset_kind = 'Stock'")
+    placed = log.select("portfolio_id", "seq", "symbol", "logged_at").dropDuplicates(["portfolio_id", "seq"])
+    stretch = lambda moment: F.floor(F.unix_seconds(moment) / within_seconds)
+    placed = placed.withColumn("stretch", F.explode(F.array(stretch("logged_at"), stretch("logged_at") + 1)))
+    stream = read_landing(spark, payloads_dir, PAYLOAD_SCHEMA, max_files).where("endpoint = 'quote'")
+    quotes = D.decode_quotes(stream).where("error is null").select("request_id", "symbol", "received_at", F.col("c").alias("price"))
+    quotes = quotes.dropDuplicates(["request_id"]).withColumn("stretch", stretch("received_at"))
+    delay = F.unix_micros("received_at") - F.unix_micros("logged_at")
+    matches = placed.join(quotes, ["symbol", "stretch"]).withColumn("delay", delay).where((F.col("delay") > 0) & (F.col("delay") <= within_seconds * 1_000_000))
+    found = matches.select("portfolio_id", "seq", "request_id", "symbol", "logged_at", "received_at", "price", (F.col("delay") / 1e6).alias("delay_seconds"))
+    return _start(found.writeStream.format("parquet").outputMode("append").option("path", output_dir), checkpoint_dir, trigger)
+
+
 def latest_prices(spark: SparkSession, table_root: str) -> DataFrame:
     """The latest price of every symbol; a late response never replaces a newer one."""
     return S.latest_price_per_symbol(read_changes(spark, table_root, PRICED_RESPONSE_SCHEMA))

@@ -50,6 +50,23 @@ def moment_aggregations(features: list[str], label: str) -> list[Column]:
     return aggs
 
 
+def product_sums(features: list[str], label: str) -> list[Column]:
+    """Aggregations like ``moment_aggregations`` that can be added up further; ``summed_moments`` reads the totals."""
+    terms = [*features, label]
+    pairs = [F.sum(F.col(a) * F.col(b)).alias(f"_p{i}_{j}") for i, a in enumerate(terms) for j, b in enumerate(terms) if j >= i]
+    return [F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_s{i}") for i, c in enumerate(terms)], *pairs]
+
+
+def summed_moments(features: list[str]) -> list[Column]:
+    """The moments that ``solve_moments`` needs, from totals of ``product_sums``."""
+    k, n = len(features), F.col("_n")
+    covariance = lambda i, j: F.col(f"_p{i}_{j}") / n - F.col(f"_s{i}") / n * F.col(f"_s{j}") / n
+    return [
+        n.alias("n_train"), (F.col(f"_s{k}") / n).alias("_my"), *[(F.col(f"_s{i}") / n).alias(_mean(i)) for i in range(k)],
+        *[covariance(i, j).alias(_cov(i, j)) for i in range(k) for j in range(i, k)], *[covariance(i, k).alias(_cov_label(i)) for i in range(k)],
+    ]
+
+
 def _eliminate(k: int):
     """One Gauss-Jordan step on the augmented matrix ``m`` at pivot ``p``."""
     width = k + 1

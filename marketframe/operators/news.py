@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketframe.functions.linalg import dot, product_sums, solve_moments, summed_moments
 from marketframe.operators.features import series, whole_series
 from marketframe.operators.regression import drop_unlabelled, error_metrics, fit_linear, predict
 from marketframe.operators.trading_days import usable_returns
@@ -63,12 +64,12 @@ def with_news_indicators(bars: DataFrame, news: DataFrame) -> DataFrame:
 
 
 def return_rows(indicators: DataFrame) -> DataFrame:
-    """Each bar's return, the two before it and, as ``label``, the next one; bars without a usable close are left out first."""
+    """Each bar's return, the two before it and, as ``label``, the next one and its date; bars without a usable close are left out first."""
     usable = indicators.where("close > 0 and close < double('Infinity')")
     returns = usable.withColumn("ret", F.col("close") / F.lag("close").over(series()) - 1)
     return returns.select(
         "symbol", "date", "ret", F.lag("ret", 1).over(series()).alias("ret_1"), F.lag("ret", 2).over(series()).alias("ret_2"),
-        *NEWS_FEATURES, F.lead("ret").over(series()).alias("label"),
+        *NEWS_FEATURES, F.lead("ret").over(series()).alias("label"), "close", F.lead("date").over(series()).alias("labelled_on"),
     )
 
 
@@ -107,6 +108,38 @@ def diversified_portfolio(rows: DataFrame, last_day: DataFrame) -> DataFrame:
 
 
 
+def backtest_portfolio(rows: DataFrame, bars: DataFrame) -> DataFrame:
+    """How ``diversified_portfolio`` would have done month by month, built each time from what was known before the month.
+
+    ``rows`` comes from ``return_rows``, ``bars`` holds every clean bar.  The model of a month is fitted on all rows whose
+    label was known before it; what a month adds to the fit is summed once and added up along the months.
+    """
+    features = RETURN_FEATURES + NEWS_FEATURES
+    month = lambda day: F.trunc(day, "month").alias("month")
+    # From here on tables have a row a month, or one a month and symbol.
+    earlier = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    months = bars.groupBy(month("date")).agg(F.max("date").alias("last"))
+    learned = drop_unlabelled(rows).where("ret_2 is not null").groupBy(month("labelled_on")).agg(*product_sums(features, "label"))
+    sums = [c for c in learned.columns if c != "month"]
+    known = months.join(learned, "month", "left").select("month", F.max("last").over(earlier).alias("date"), *[F.sum(c).over(earlier).alias(c) for c in sums])
+    models = solve_moments(known.where("_n > 0").select("month", "date", *summed_moments(features)), features)
+
+    so_far = series().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    candidates = rows.withColumn("volatility", F.stddev_samp("ret").over(so_far)).where("ret_2 is not null")
+    closing = rows.groupBy("symbol", month("date")).agg(F.max_by("close", "date").alias("sold_at"))
+    scored = models.select("month", "date", F.col("intercept").alias("_b0"), F.col("coefficients").alias("_b")).join(candidates, "date")
+    held = scored.join(closing, ["symbol", "month"], "left").select(
+        "month", ((F.col("_b0") + dot(F.col("_b"), features) > 0) & (F.col("volatility") > 0)).alias("chosen"),
+        (1 / F.nullif(F.col("volatility"), F.lit(0.0)) ** 2).alias("share"), F.coalesce(F.col("sold_at") / F.col("close") - 1, F.lit(0.0)).alias("gain"),
+    )
+    share = F.when(F.col("chosen"), F.col("share"))
+    results = held.groupBy("month").agg(
+        F.count_if("chosen").alias("n_stocks"), (F.sum(share * F.col("gain")) / F.sum(share)).alias("portfolio_return"), F.avg("gain").alias("market_return")
+    )
+    value = F.exp(F.sum(F.log1p("portfolio_return")).over(Window.orderBy("month")))
+    return models.select("month").join(results, "month", "left").fillna(0, ["n_stocks"]).fillna(0.0, ["portfolio_return"]).withColumn("value", value)
+
+
 def news_event_study(bars: DataFrame, news: DataFrame, days: int = 5) -> DataFrame:
     """Mean return, and mean return beyond the market's, from ``days`` bars before to ``days`` after an article, by its tone.
 

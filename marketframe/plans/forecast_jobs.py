@@ -16,6 +16,7 @@ from marketframe.operators import features as FT
 from marketframe.operators import forecasting as FC
 from marketframe.operators import regression as R
 from marketframe.operators import robust as RB
+from marketframe.operators import similarity
 from marketframe.operators import trading_days as TD
 from marketframe.operators import volatility as V
 from marketframe.session import output_path
@@ -199,3 +200,9 @@ def robust_fit_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-symbol same-day models that outliers don't pull away, written as the models table."""
     rows = clean_filled_once(spark, data_dir, "robust_fit_by_symbol")
     return write_job_table(RB.robust_fit_by_symbol(rows, FT.SAME_DAY_FEATURES, "close"), "robust_fit_by_symbol", "models")
+
+
+def similar_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each symbol, the five others whose daily returns move most like its own."""
+    returns = TD.usable_returns(clean(spark, data_dir)).select("symbol", "date", "ret")
+    return similarity.similar_stocks(write_table(returns, output_path(spark, "similar_stocks", "returns")))

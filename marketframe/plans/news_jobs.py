@@ -42,3 +42,9 @@ def news_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """How prices move from five trading days before to five after good, bad and neutral news."""
     bars = write_table(clean(spark, data_dir).select("symbol", "date", "close"), output_path(spark, "news_event_study", "bars"))
     return N.news_event_study(bars, read_table(spark, data_dir, "news"))
+
+
+def backtest_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The diversified portfolio refitted for every month and held through it, against all stocks equally; written."""
+    results = N.backtest_portfolio(_return_rows(spark, data_dir, "backtest_portfolio"), clean(spark, data_dir))
+    return write_job_table(results, "backtest_portfolio", "monthly_results")

@@ -10,9 +10,9 @@ from itertools import combinations
 import numpy as np
 
 from marketframe.operators import market_events as M
-from marketframe.operators import robust, trading_days, volatility
+from marketframe.operators import robust, similarity, trading_days, volatility
 from marketframe.operators import portfolio as P
-from marketframe.operators.news import news_event_study
+from marketframe.operators.news import backtest_portfolio, diversified_portfolio, news_event_study, return_rows, with_news_indicators
 from marketframe.streaming import jobs
 
 UTC = dt.timezone.utc
@@ -191,6 +191,57 @@ def test_event_study_counts_every_event_on_every_day(spark):
         assert np.allclose([found[key].mean_return, found[key].mean_excess], np.mean(seen, axis=0))
 
 
+def test_best_peers_are_found_across_blocks(spark):
+    rng = np.random.default_rng(11)
+    common = rng.normal(0, 0.01, (3, 130))
+    series = {f"S{k}": common[k % 3] + rng.normal(0, 0.01, 130) for k in range(23)}
+    series |= {"flat": np.full(130, 0.01), "short": common[0][:50], "late": np.append(np.full(60, np.nan), common[1][60:])}
+    table = spark.createDataFrame([(s, DAY + dt.timedelta(days=d), float(r)) for s, one in series.items() for d, r in enumerate(one) if r == r], "symbol string, date date, ret double")
+    expected = {}
+    for s, one in series.items():
+        for t, other in series.items():
+            n = min(len(one), len(other))
+            both = ~np.isnan(one[:n]) & ~np.isnan(other[:n])
+            if s != t and both.sum() >= 60 and "flat" not in (s, t):
+                expected.setdefault(s, []).append((-np.corrcoef(one[:n][both], other[:n][both])[0, 1], t, both.sum()))
+    for block in (1000, 6):
+        found: dict = {}
+        for r in similarity.similar_stocks(table, block=block).orderBy("symbol", "rank").collect():
+            found.setdefault(r.symbol, []).append((-r.correlation, r.peer, r.n_days))
+        assert set(found) == set(expected)
+        for s, peers in found.items():
+            best = sorted(expected[s])[:5]
+            assert [p[1:] for p in peers] == [b[1:] for b in best] and np.allclose([p[0] for p in peers], [b[0] for b in best])
+
+
+def test_backtest_uses_only_what_was_known_before_each_month(spark):
+    rng = random.Random(12)
+    bars = [(*b, 1.0) for b in made_up_bars(rng, "ABCDE", 130, 0.1)]
+    articles = [(n, 1, later(hours=rng.randrange(3000)), [rng.choice("ABCDE")], rng.uniform(-1, 1)) for n in range(300)]
+    bars, news = spark.createDataFrame(bars, BARS + ", volume double"), spark.createDataFrame(articles, "article_id bigint, revision bigint, published_at timestamp, symbols array<string>, sentiment double")
+    rows = return_rows(with_news_indicators(bars, news)).cache()
+    found = {r.month: r for r in backtest_portfolio(rows, bars).collect()}
+    series, value = {r.symbol: [] for r in rows.select("symbol").distinct().collect()}, 1.0
+    for r in rows.orderBy("date").collect():
+        series[r.symbol].append((r.date, r.close))
+    for month in sorted(found):
+        known = bars.where(bars.date < month)
+        last = known.agg({"date": "max"}).toDF("date")
+        day = last.first()[0]
+        chosen = diversified_portfolio(return_rows(with_news_indicators(known, news.where(news.published_at < month))), last).collect()
+        gain = {}
+        for s, one in series.items():
+            before, during = [c for d, c in one if d < month], [c for d, c in one if d >= month and (d.year, d.month) == (month.year, month.month)]
+            if len(before) > 3 and day in {d for d, _ in one}:
+                gain[s] = during[-1] / before[-1] - 1 if during else 0.0
+        total = sum(r.weight * gain[r.symbol] for r in chosen)
+        value *= 1 + total
+        row = found[month]
+        assert row.n_stocks == len(chosen) and np.allclose([row.portfolio_return, row.value], [total, value], atol=1e-9)
+        assert math.isclose(row.market_return, np.mean(list(gain.values())), abs_tol=1e-12) if gain else row.market_return is None
+    assert len(found) >= 4
+
+
 LOG = [(op, action, kind, s, q) for op in ("add", "add", "add", "remove") for action in ("Buy", "Sell") for kind in ("Stock", "Stock", "Bond") for s in "ABZ" for q in (5, 5, 7, -1)]
 
 

@@ -1,28 +1,24 @@
-"""Deal documents into equally long shards, keeping linked documents together."""
+"""Deal documents into equally long shards by label propagation, keeping linked documents together."""
 
 from __future__ import annotations
 
-import numpy as np
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.llm.work import settle
 
-BUCKETS = 1024
-PART_ROWS = 100_000
-
-
-def _hash_bucket(*columns: str) -> Column:
-    return F.pmod(F.xxhash64(F.lit("bucket"), *columns), F.lit(BUCKETS)).cast("int")
+WINDOW_ROWS = 50_000
 
 
-def _running(rows: DataFrame, within: list[str], hashed: list[str], order: list[str], amount: Column, job: str) -> DataFrame:
+def _running(rows: DataFrame, within: list[str], bucket: Column, order: list, amount: Column, job: str) -> DataFrame:
     """Add ``before``: the sum of ``amount`` over the earlier rows of the same ``within`` group.
 
-    Rows are summed by hash bucket first, so that a window only ever spans one bucket
+    Rows are summed by ``bucket`` first, so that a window only ever spans one bucket
     and a group may hold any number of rows.  ``rows`` must be a written table.
     """
-    dealt = rows.withColumn("bucket", _hash_bucket(*hashed)).withColumn("amount", amount)
+    dealt = rows.withColumn("bucket", bucket).withColumn("amount", amount)
     earlier = Window.partitionBy(*within).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     sums = settle(dealt.groupBy(*within, "bucket").agg(F.sum("amount").alias("total")), job, "bucket_sums")
     starts = sums.select(*within, "bucket", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("start"))
@@ -33,76 +29,82 @@ def _running(rows: DataFrame, within: list[str], hashed: list[str], order: list[
     )
 
 
-def _even_places(room: np.ndarray, size: int, groups: int) -> np.ndarray:
-    """How many of ``groups`` groups of ``size`` rows each shard takes whole, the emptiest first."""
-    if (room // size).sum() <= groups:
-        return room // size
-    low, high = 0, int(room.max())
-    while high - low > 1:
-        level = (low + high) // 2
-        low, high = (level, high) if (np.maximum(room - level, 0) // size).sum() >= groups else (low, level)
-    taken = np.maximum(room - low, 0) // size
-    last = np.flatnonzero((taken > 0) & ((room - low) % size == 0))
-    taken[last[: taken.sum() - groups]] -= 1
-    return taken
+def _free_spans(room: list[int]) -> Column:
+    """The free places of all shards in one line, the emptiest shard first, as ``(end, shard)``."""
+    order = sorted(range(len(room)), key=lambda s: (-room[s], s))
+    ends = accumulate(room[s] for s in order)
+    return F.array(*[F.struct(F.lit(end).cast("long").alias("end"), F.lit(s).alias("shard")) for end, s in zip(ends, order)])
 
 
-def shard_spans(sizes: list[tuple[int, int]], quotas: list[int]) -> list[list[tuple[int, int, int]]]:
-    """Where the rows of each ``(size, groups)`` go, as spans ``(end, shard, shift)``; sizes must fall.
+def _settle_labels(groups: DataFrame, quotas: list[int], buckets: int, job: str) -> tuple[DataFrame, list[int]]:
+    """``(link, part, shard)`` of all ``groups(link, part, copies)`` that find room in a shard, and the room left.
 
-    The rows of equally large groups stand in one line, group after group.  A span ends before row ``end``, and a row's
-    slot is its place in the line plus ``shift``.  A group is cut only if no shard has room for all of it.
+    A group starts with the shard that the hash of its link names.  Groups beyond a shard's quota, the smaller ones first,
+    move on together to shards with room, until each has a shard or is larger than any room left.
     """
-    room, quota, result = np.array(quotas, np.int64), np.array(quotas, np.int64), []
-    for size, groups in sizes:
-        spans, at = [], 0
-
-        def give(shard: int, rows: int) -> None:
-            nonlocal at
-            spans.append((at + rows, int(shard), int(quota[shard] - room[shard]) - at))
-            room[shard] -= rows
-            at += rows
-
-        taken = _even_places(room, size, groups)
-        for shard in np.flatnonzero(taken):
-            give(shard, int(taken[shard]) * size)
-        while at < size * groups:
-            shard = room.argmax()
-            give(shard, min(int(room[shard]), size * groups - at))
-        result.append(spans)
-    return result
+    spread = max(1, buckets // 32)
+    # Larger groups come first, by their power of two.
+    bucket = (64 - F.floor(F.log2("copies"))) * spread + F.pmod(F.xxhash64("link", "part"), F.lit(spread))
+    order, copies = [F.desc("copies"), "link", "part"], F.col("copies")
+    start = settle(groups.withColumn("shard", F.pmod(F.xxhash64("link"), F.lit(len(quotas))).cast("int")), job, "start")
+    quota = F.array(*[F.lit(q).cast("long") for q in quotas])[F.col("shard")]
+    tried = settle(_running(start, ["shard"], bucket, order, copies, job).withColumn("fits", F.col("before") + copies <= quota), job, "tried")
+    placed, room = [], list(quotas)
+    while True:
+        found = tried.where("fits").select("link", "part", "shard", "copies")
+        placed.append(found.drop("copies"))
+        for r in found.groupBy("shard").agg(F.sum("copies").alias("rows")).collect():
+            room[r["shard"]] -= r["rows"]
+        moving = tried.where(~F.col("fits") & (copies <= max(room))).select("link", "part", "copies")
+        if moving.isEmpty():
+            break
+        # The first group in line always fits the emptiest shard, so every round settles some.
+        line = _running(settle(moving, job, "moving"), [], bucket, order, copies, job)
+        first = F.filter(_free_spans(room), lambda s: s["end"] > F.col("before"))[0]
+        line = line.withColumn("span", first).withColumn("fits", F.coalesce(F.col("before") + copies <= F.col("span.end"), F.lit(False)))
+        tried = settle(line.withColumn("shard", F.col("span.shard")).drop("span"), job, "tried")
+    labels = placed[0]
+    for more in placed[1:]:
+        labels = labels.unionByName(more)
+    return settle(labels, job, "labels"), room
 
 
 def balanced_shards(rows: DataFrame, link_col: str, shards: int, id_col: str = "doc_id") -> DataFrame:
     """Add ``shard`` and ``slot``: linked rows together where possible, row counts at most one apart.
 
-    Rows with the same ``link_col`` are linked.  Equally large groups of linked rows are interchangeable, so counts of
-    groups by size suffice to give every group a shard: the largest come first, each shard takes as many as the others,
-    and smaller groups and unlinked rows fill what is left.  A group is cut only if no shard has room for all of it.
+    Rows with the same ``link_col`` are linked.  They start in one shard and move together while shards are
+    over their quota; as the rows of one link are interchangeable, a round joins and moves counts, not rows.  Links
+    with more rows than a shard are dealt into parts of a quarter of a shard.  Unlinked rows, and groups larger than
+    any room left, then fill the free places, so the counts come out exact.
 
     A null link links with nothing.  Repeated rows and null ids each take a slot of their own; an empty
     table gives an empty result.  ``slot`` counts from 0 without gaps in every shard.  ``rows`` must be
-    deterministic; its other columns are kept and must not be named shard, slot, link, copies, large, dealt, before or spans.
+    deterministic; its other columns are kept, whatever their names, but for ``shard`` and ``slot``, which are replaced.
     """
     job = "balanced_shards"
-    total = rows.count()
+    kept = [c for c in rows.columns if c not in ("shard", "slot")]
+    narrow = rows.select(F.col(link_col).alias("link"), F.col(id_col).alias("id"), F.struct(*[F.col(c).alias(f"c{k}") for k, c in enumerate(kept)]).alias("kept"))
+    narrow = settle(narrow, job, "rows")
+    total = narrow.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
-    part_rows = min(max(1, total // shards // 4), PART_ROWS)
-
-    known = rows.where(F.col(link_col).isNotNull())
-    sizes = settle(known.groupBy(F.col(link_col).alias("link")).agg(F.count("*").alias("copies")).where("copies > 1"), job, "links")
-    sized = rows.withColumn("link", F.col(link_col)).join(sizes, "link", "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
-    # Groups too large for one window get a line of their own, in which their rows may stand in any order.
-    large = F.col("copies") > part_rows
-    sized = sized.withColumn("large", F.when(large & (F.col("copies") > 1), F.xxhash64("link")).otherwise(0))
-    alone = large | (F.col("copies") == 1)
-    sized = settle(sized.withColumn("dealt", F.when(alone, F.xxhash64(id_col)).otherwise(F.xxhash64("link"))), job, "dealt")
-
-    lines = sized.groupBy("copies", "large").count().orderBy(F.desc("copies"), "large").collect()
-    spans = shard_spans([(r["copies"], r["count"] // r["copies"]) for r in lines], quotas)
-    table = [(r["copies"], r["large"], s) for r, s in zip(lines, spans)]
-    places = rows.sparkSession.createDataFrame(table, "copies bigint, large bigint, spans array<struct<end:bigint,shard:int,shift:bigint>>")
-    line = _running(sized, ["copies", "large"], ["dealt"], ["dealt", "link", id_col], F.lit(1).cast("long"), job)
-    span = F.filter("spans", lambda s: s["end"] > F.col("before"))[0]
-    placed = line.join(F.broadcast(places), ["copies", "large"]).withColumn("span", span)
-    return placed.select(*rows.columns, F.col("span.shard").alias("shard"), (F.col("before") + F.col("span.shift")).alias("slot"))
+    buckets = max(64, total // WINDOW_ROWS)
+
+    sizes = narrow.where("link is not null").groupBy("link").agg(F.count("*").alias("copies")).where("copies > 1")
+    parts = F.when(F.col("copies") > quotas[-1], F.ceil(F.col("copies") / max(1, quotas[-1] // 4))).otherwise(1).cast("int")
+    sizes = settle(sizes.select("link", parts.alias("parts")), job, "links")
+    linked = narrow.join(sizes, "link", "left").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")).drop("parts")
+    linked = settle(linked, job, "linked")
+    groups = linked.where("part is not null").groupBy("link", "part").agg(F.count("*").alias("copies"))
+    labels, room = _settle_labels(groups, quotas, buckets, job)
+
+    labelled = settle(linked.join(labels, ["link", "part"], "left"), job, "labelled")
+    free = labelled.where("shard is null").drop("shard")
+    # What is left of a link stands together, so that it is cut as seldom as possible.
+    near = F.when(F.col("part").isNotNull(), F.xxhash64("link", "part")).otherwise(F.xxhash64("id"))
+    free = settle(free.withColumn("near", near), job, "free")
+    line = _running(free, [], F.pmod("near", F.lit(buckets)), ["near", "link", "id"], F.lit(1).cast("long"), job)
+    filled = line.withColumn("shard", F.filter(_free_spans(room), lambda s: s["end"] > F.col("before"))[0]["shard"])
+    columns = ["id", "kept", "shard"]
+    dealt = settle(labelled.where("shard is not null").select(*columns).unionByName(filled.select(*columns)), job, "dealt")
+    slots = _running(dealt, ["shard"], F.pmod(F.xxhash64("id"), F.lit(buckets)), ["id"], F.lit(1).cast("long"), job)
+    return slots.select(*[F.col("kept")[f"c{k}"].alias(c) for k, c in enumerate(kept)], "shard", F.col("before").alias("slot"))

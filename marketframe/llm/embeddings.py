@@ -105,21 +105,21 @@ def embedding_near_copies(
     a cluster never comes out as all its pairs.
 
     Vectors that are null, empty, zero or hold null or non-finite components, and rows without a
-    label, link with nothing.  Ids must be whole numbers and unique; an empty table gives an empty
-    result; other columns are ignored.
+    label, link with nothing.  Ids must be whole numbers; a repeated row, or one with a null id, counts as another
+    vector, and only a component without any id has none.  An empty table gives an empty result; other columns are ignored.
     """
     job = "embedding_near_copies"
     id_type, label_type = (vectors.select(c).dtypes[0][1] for c in (id_col, label_col))
     source = vectors.select(id_col, F.col(label_col).alias("group"), F.col(vector_col).alias("vector"))
-    hashed = settle(
-        source.mapInArrow(_hashed(id_col, tables, projections, width), f"{id_col} {id_type}, group {label_type}, digest binary, codes array<bigint>, unit array<double>"),
-        job, "hashed",
-    )
+    schema = f"{id_col} {id_type}, group {label_type}, digest binary, codes array<bigint>, unit array<double>"
+    hashed = source.mapInArrow(_hashed(id_col, tables, projections, width), schema)
+    # The written number tells rows apart, whatever their ids.
+    hashed = settle(hashed.withColumn("row", F.monotonically_increasing_id()), job, "hashed")
     usable = hashed.where("digest is not null")
     classes = settle(
-        usable.groupBy("group", "digest").agg(F.min(id_col).cast("long").alias("class_id"), F.count("*").alias("copies")), job, "classes"
+        usable.groupBy("group", "digest").agg(F.min("row").alias("class_id"), F.min(id_col).cast("long").alias("first_id"), F.count("*").alias("copies")), job, "classes"
     )
-    firsts = usable.withColumn("class_id", F.col(id_col).cast("long")).join(classes, ["class_id", "group", "digest"])
+    firsts = usable.withColumnRenamed("row", "class_id").join(classes, ["class_id", "group", "digest"])
     firsts = settle(firsts.select("class_id", "group", "copies", "codes", "unit"), job, "firsts")
     buckets = firsts.select("class_id", "group", F.posexplode("codes").alias("table_no", "code"))
     blocks = bucket_blocks(buckets, ["table_no", "group", "code"], "class_id", firsts.drop("group"), job, block)
@@ -128,11 +128,12 @@ def embedding_near_copies(
     counted = found.groupBy("class_id").agg(F.sum("links").alias("links"))
     resolved = (
         classes.join(counted, "class_id", "left").join(groups.withColumnRenamed("id", "class_id"), "class_id", "left")
-        .select("group", "digest", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "class_id").alias("component_id"))
+        .select("group", "digest", "first_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "class_id").alias("component"))
     )
-    resolved = settle(resolved, job, "components")
+    lowest = resolved.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    resolved = settle(resolved.join(lowest, "component").select("group", "digest", "n_links", "component_id"), job, "components")
     return (
         hashed.select(id_col, "group", "digest").join(resolved, ["group", "digest"], "left")
         .select(id_col, F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", F.col(id_col).cast("long")).alias("component_id"))
-        .withColumn("kept", F.col(id_col) == F.col("component_id"))
+        .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(False)))
     )

@@ -99,8 +99,10 @@ def token_counts_after_redaction(spark: SparkSession, data_dir: str, ranks_path:
     ranks_path = ranks_path or tokenizer_file(BYTE_TOKENIZER)
     docs = read_table(spark, data_dir, "documents")
     trees = settle(token_trees(docs, ranks_path), "token_counts", "trees")
-    redacted = recounted(redaction_edits(docs), trees, ranks_path).select("doc_id", F.col("tokens").alias("after"), "encoded_chars")
-    return trees.select("doc_id", "tokens").join(settle(redacted, "token_counts", "redacted"), "doc_id", "left").select(
+    redacted = recounted(redaction_edits(docs), trees, ranks_path).select(F.col("doc_id").alias("id"), "before", F.col("tokens").alias("after"), "encoded_chars")
+    redacted = settle(redacted.distinct(), "token_counts", "redacted")
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("before"))
+    return trees.select("doc_id", "tokens", "digest").join(redacted, same, "left").select(
         "doc_id", "tokens", F.coalesce("after", "tokens").alias("redacted_tokens"), F.coalesce("encoded_chars", F.lit(0)).alias("encoded_chars")
     )
 

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEAF_CHARS = 1_000
@@ -98,8 +98,13 @@ def edited_tree(encoder, text: str, lengths: list[int], nodes: list[int], edits:
     return "".join([*pieces, text[at:]]), lengths, nodes, encoded
 
 
+def text_digest(text_col: str) -> Column:
+    """A checksum of a text; a null text is empty."""
+    return F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+
+
 def token_trees(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, tokens, lengths, nodes)``: each document's token count, the lengths of its segments and their tree of sums.
+    """``(id, tokens, lengths, nodes, digest)``: each document's token count, the lengths of its segments and their tree of sums.
 
     The counts equal those of the whole text encoded at once.  Null and empty texts have 0 tokens and one
     empty segment; repeated rows come back repeated; an empty table gives an empty result; other columns are ignored.
@@ -119,19 +124,23 @@ def token_trees(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_c
                 nodes.append(summed(counts))
             ints = pa.list_(pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [batch[id_col], pa.array([n[0] for n in nodes], pa.int64()), pa.array(lengths, ints), pa.array(nodes, ints)], names=[id_col, "tokens", "lengths", "nodes"]
+                [batch[id_col], pa.array([n[0] for n in nodes], pa.int64()), pa.array(lengths, ints), pa.array(nodes, ints), batch["digest"]],
+                names=[id_col, "tokens", "lengths", "nodes", "digest"],
             )
 
     id_type = docs.select(id_col).dtypes[0][1]
-    return docs.select(id_col, F.col(text_col).alias("text")).mapInArrow(run, f"{id_col} {id_type}, tokens bigint, lengths array<int>, nodes array<int>")
+    numbered = docs.select(id_col, F.col(text_col).alias("text"), text_digest(text_col).alias("digest"))
+    return numbered.mapInArrow(run, f"{id_col} {id_type}, tokens bigint, lengths array<int>, nodes array<int>, digest bigint")
 
 
 def recounted(edited: DataFrame, trees: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, text, tokens, lengths, nodes, encoded_chars)`` of edited documents, encoding only what their edits touch.
+    """``(id, text, tokens, lengths, nodes, encoded_chars, before, digest)`` of edited documents, encoding only what their edits touch.
 
     ``edited`` holds the old texts and ``edits``, an array of ``(start, end, text)`` that replaces code points
     ``start`` to ``end``; ``trees`` comes from ``token_trees`` or from an earlier call.  Null texts are empty and null or no
-    edits change nothing.  Ids must be unique; documents without a tree are left out; an empty table gives an empty result.
+    edits change nothing.  A tree belongs to the document with its id and text, of which ``digest`` is a checksum and
+    ``before`` that of the old text; so repeated rows come back repeated, and null ids are matched like others.  Documents
+    without a tree are left out; an empty table gives an empty result.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,10 +153,13 @@ def recounted(edited: DataFrame, trees: DataFrame, ranks_path: str, id_col: str
             texts, lengths, nodes, encoded = zip(*rows) if rows else ((), (), (), ())
             ints = pa.list_(pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [batch[id_col], pa.array(texts, pa.string()), pa.array([n[0] for n in nodes], pa.int64()), pa.array(lengths, ints), pa.array(nodes, ints), pa.array(encoded, pa.int64())],
-                names=[id_col, "text", "tokens", "lengths", "nodes", "encoded_chars"],
+                [batch[id_col], pa.array(texts, pa.string()), pa.array([n[0] for n in nodes], pa.int64()), pa.array(lengths, ints), pa.array(nodes, ints), pa.array(encoded, pa.int64()), batch["before"]],
+                names=[id_col, "text", "tokens", "lengths", "nodes", "encoded_chars", "before"],
             )
 
     id_type = edited.select(id_col).dtypes[0][1]
-    joined = edited.select(id_col, F.col(text_col).alias("text"), F.col("edits").cast(EDITS).alias("edits")).join(trees.select(id_col, "lengths", "nodes"), id_col)
-    return joined.mapInArrow(run, f"{id_col} {id_type}, text string, tokens bigint, lengths array<int>, nodes array<int>, encoded_chars bigint")
+    known = trees.dropDuplicates([id_col, "digest"]).select(F.col(id_col).alias("tree_id"), "digest", "lengths", "nodes")
+    joined = edited.select(id_col, F.col(text_col).alias("text"), F.col("edits").cast(EDITS).alias("edits"), text_digest(text_col).alias("before"))
+    joined = joined.join(known, F.col(id_col).eqNullSafe(F.col("tree_id")) & (F.col("before") == F.col("digest"))).drop("tree_id", "digest")
+    schema = f"{id_col} {id_type}, text string, tokens bigint, lengths array<int>, nodes array<int>, encoded_chars bigint, before bigint"
+    return joined.mapInArrow(run, schema).withColumn("digest", text_digest("text"))

@@ -73,8 +73,8 @@ def filter_urls(
     confident mined combination they contain, the more specific and then the blocking one on a tie, and are allowed if there is none.
     Combinations are found through an inverted index from token to rule.
 
-    A null url or one without ``://`` has an empty host and path and is allowed.  Ids must be unique; an empty table gives
-    an empty result; other columns are ignored.
+    A null url or one without ``://`` has an empty host and path and is allowed.  Equal addresses get equal verdicts,
+    so repeated rows and null ids are judged like others; an empty table gives an empty result; other columns are ignored.
     """
     job = "filter_urls"
     if not rules:
@@ -87,10 +87,12 @@ def filter_urls(
     mined = mine_token_rules(known.where("rule is not null").select(tokens, "verdict"), min_support, min_confidence, job)
     index = settle(mined.select("rule_id", "verdict", "confidence", F.size("tokens").alias("size"), F.explode("tokens").alias("token")), job, "index")
 
-    held = known.where("rule is null").select(id_col, F.explode(tokens).alias("token")).join(small_or_shuffled(index, 100_000), "token")
-    whole = held.groupBy(id_col, "rule_id").agg(*[F.first(c).alias(c) for c in ("verdict", "confidence", "size")], F.count("*").alias("held")).where("held = size")
+    addresses = known.where("rule is null").select("host", "path").distinct()
+    held = addresses.select("host", "path", F.explode(tokens).alias("token")).join(small_or_shuffled(index, 100_000), "token")
+    whole = held.groupBy("host", "path", "rule_id").agg(*[F.first(c).alias(c) for c in ("verdict", "confidence", "size")], F.count("*").alias("held")).where("held = size")
     best = F.max(F.struct("confidence", "size", F.col("verdict").alias("mined"))).alias("best")
-    chosen = whole.groupBy(id_col).agg(best).select(id_col, "best.mined", "best.confidence")
-    return known.join(chosen, id_col, "left").select(
+    chosen = whole.groupBy(F.col("host").alias("mined_host"), F.col("path").alias("mined_path")).agg(best).select("mined_host", "mined_path", "best.mined", "best.confidence")
+    same = (F.col("host") == F.col("mined_host")) & (F.col("path") == F.col("mined_path")) & F.col("rule").isNull()
+    return known.join(chosen, same, "left").select(
         id_col, "host", "path", "rule", F.coalesce("verdict", "mined", F.lit("allow")).alias("verdict"), "confidence"
     )

@@ -251,3 +251,29 @@ def test_url_rules_and_mined_tokens(spark):
     assert (rows[3].host, rows[3].path, rows[4].host, rows[4].path) == ("a.example.org", "/es/1", "org", "")
     assert [rows[k].verdict for k in (0, 47, 48)] == ["allow", "block", "allow"]
     assert urls.filter_urls(pages.limit(0), rules).isEmpty()
+
+
+def test_repeated_rows_and_missing_ids_change_no_other_result(spark):
+    rules = {"good.example/": "allow", "bad.example/": "block"}
+    pages = [(k, f"http://{'bad' if k % 2 else 'good'}.example/{'casino/play' if k % 2 else 'news/today'}/{k}") for k in range(60)]
+    pages += [(100, "http://other.example/casino/play/x")] * 3 + [(None, "http://other.example/casino/play/y"), (101, None)]
+    found = urls.filter_urls(spark.createDataFrame(pages, "page_id bigint, url string"), rules).collect()
+    assert len(found) == len(pages) and all(r.verdict == "block" for r in found if r.page_id == 100 or (r.page_id is None))
+
+    near = [[1.0, 0.0, 0.01 * k] for k in range(3)]
+    vectors = [(k, v, 1) for k, v in enumerate(near)] + [(1, near[1], 1), (None, near[2], 1), (9, [0.0, 1.0, 0.0], 1), (9, [0.0, 0.0, 1.0], 1), (None, [0.0, 1.0, 1.0], 1)]
+    found = embeddings.embedding_near_copies(spark.createDataFrame(vectors, "vec_id bigint, embedding array<double>, label int")).collect()
+    assert sorted((r.vec_id is None, r.vec_id or 0, r.n_links, r.component_id) for r in found if r.n_links) == [(False, 0, 4, 0), (False, 1, 4, 0), (False, 1, 4, 0), (False, 2, 4, 0), (True, 0, 4, 0)]
+    assert sorted((r.vec_id or 0, r.kept) for r in found if not r.n_links) == [(0, False), (9, True), (9, True)]
+
+
+@needs_tokenizers
+def test_recounting_keeps_repeated_rows_apart(spark):
+    ranks = os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken")
+    rows = [(1, "write to a@b.example now"), (1, "write to a@b.example now"), (1, "another text of 10.1.2.3"), (None, "mail c@d.example"), (2, None)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    trees = token_counts.token_trees(table, ranks)
+    found = token_counts.recounted(redaction_edits(table), trees, ranks).collect()
+    encoder = token_counts.byte_encoder(ranks)
+    assert sorted(r.doc_id or 0 for r in found) == [0, 1, 1, 1]
+    assert all(r.tokens == len(encoder.encode_ordinary(r.text)) and "example" not in r.text for r in found)

@@ -7,6 +7,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from ahocorasick import Automaton
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,10 @@ def folded(text: str | None) -> np.ndarray:
     return codes
 
 
+def as_text(codes: np.ndarray) -> str:
+    return codes.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
+
+
 def gram_hashes(codes: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the eight code points from each position on, by doubling the window three times."""
     hashes = codes.astype(np.uint64) * SPREAD
@@ -86,6 +91,15 @@ class PassageIndex:
         self.place = np.concatenate([*(np.arange(len(g)) for g in grams), np.empty(0, np.int64)]).astype(np.int64)[order]
         self.possible = np.zeros(1 << FILTER_BITS, bool)
         self.possible[self.hashes >> np.uint64(64 - FILTER_BITS)] = True
+        # Passages too short for a q-gram are looked up as whole words.
+        short: dict[str, list[int]] = {}
+        for number, passage in enumerate(passages):
+            if len(passage) < Q and (word := as_text(passage).strip()):
+                short.setdefault(word, []).append(number)
+        self.words = Automaton()
+        for word, numbers in short.items():
+            self.words.add_word(word, (numbers, len(word)))
+        self.words.make_automaton()
 
     def candidates(self, codes: np.ndarray) -> Iterator[tuple[int, int]]:
         """``(item, first diagonal)`` of every band that shares enough q-grams with a passage."""
@@ -109,6 +123,15 @@ class PassageIndex:
                 yield item, int(key & ((1 << 40) - 1)) * int(self.half[item]) - self.overlap
 
 
+def whole_words(words: Automaton, codes: np.ndarray) -> Iterator[tuple[list[int], int, int]]:
+    """``(items, start, end)`` wherever one of the words stands in a folded text without a letter or digit next to it."""
+    text = as_text(codes)
+    for last, (items, length) in words.iter(text):
+        start, end = last + 1 - length, last + 1
+        if not text[start - 1 : start].isalnum() and not text[end : end + 1].isalnum():
+            yield items, start, end
+
+
 def _search(index: PassageIndex, item_ids: pa.Array, id_col: str):
     def slices(texts: list[str | None]) -> Iterator[tuple[np.ndarray, list[tuple[int, int, int]]]]:
         """Joined texts of bounded length with ``(row, place in the slice, place in the text)``; long texts overlap."""
@@ -142,6 +165,10 @@ def _search(index: PassageIndex, item_ids: pa.Array, id_col: str):
                         shift = low - place + start
                         best = (match[0], match[1] + shift, match[2] + shift)
                         found[row, item] = min(found.get((row, item), best), best)
+            for row, text in enumerate(batch["text"].to_pylist() if len(index.words) else []):
+                for items, start, end in whole_words(index.words, folded(text)):
+                    for item in items:
+                        found.setdefault((row, item), (0, start, end))
             rows, items = (pa.array([key[k] for key in found], pa.int64()) for k in (0, 1))
             numbers = [pa.array([match[k] for match in found.values()], pa.int64()) for k in (1, 2, 0)]
             yield pa.RecordBatch.from_arrays([batch[id_col].take(rows), item_ids.take(items), *numbers], names=[id_col, "item_id", "start", "end", "edits"])
@@ -156,14 +183,15 @@ def benchmark_passages(
 
     An item counts as present if it occurs with at most one edit per ten characters, letter case and kind
     of white space aside.  k edits destroy at most 8k of a passage's 8-grams, so enough of them must remain within a
-    band of neighbouring diagonals; such regions are aligned exactly.  Items shorter than 16 characters must occur unchanged.
+    band of neighbouring diagonals; such regions are aligned exactly.  Items shorter than 16 characters must occur unchanged,
+    those shorter than 8 also as whole words, so that an answer like "no" is not found within "nothing".
 
     The benchmark is searched in blocks of about ``block_chars`` characters, so what goes to each task is bounded.
-    Null, empty and shorter than 8-character items match nothing, nor do null texts; a repeated document or item is
-    reported again; empty tables give an empty result; other columns are ignored.
+    Null, empty and blank items match nothing, nor do null texts; a repeated document or item is reported again;
+    empty tables give an empty result; other columns are ignored.
     """
     texts = docs.select(id_col, F.col(text_col).alias("text"))
-    items = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("item")).where(F.length("item") >= Q)
+    items = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("item")).where(F.col("item").rlike(r"\S"))
     blocks = -(-(items.agg(F.sum(F.length("item"))).first()[0] or 0) // block_chars)
     id_type, item_type = texts.dtypes[0][1], items.dtypes[0][1]
     schema = f"{id_col} {id_type}, item_id {item_type}, start bigint, end bigint, edits bigint"

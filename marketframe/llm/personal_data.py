@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.personal_patterns import KINDS, Span, pattern_spans, plausible
 from marketframe.llm.tagger import SpanTagger, char_ids
+from marketframe.llm.work import settle
 
 WINDOW = 64
 STRIDE = 32
 MARGIN = 24
 TRAINING_DOCUMENTS = 1_500
-TRAINING_STEPS = 400
+TRAINING_WINDOWS = 20_000
+TRAINING_STEPS = 800
+SPELLINGS = 4
 _HINT = re.compile(r"[0-9@]")
 _WORD_REST = re.compile(r"\S*")
 _NAME = re.compile(r"[A-Za-z0-9._%+-]*")
@@ -36,35 +39,45 @@ def _respelled(kind: str, text: str, rng: np.random.Generator) -> str:
     return text
 
 
-def training_windows(texts: list[str], seed: int = 11) -> tuple[np.ndarray, np.ndarray]:
-    """Windows around every digit group and at-sign, tagged from the patterns' spans; half the spans are respelled.
+def _partly_respelled(text: str, rng: np.random.Generator) -> tuple[str, np.ndarray]:
+    """The text with about half of its pattern spans respelled, and the tag of every character.
 
     Tag 0 is other text; each kind has one tag for its first character and one for the rest.
     """
+    parts, marks, at = [], [], 0
+    for kind, start, end in sorted(pattern_spans(text), key=lambda s: (s[1], -s[2])):
+        if start < at:
+            continue
+        datum = text[start:end] if rng.random() < 0.5 else _respelled(kind, text[start:end], rng)
+        tags = np.full(len(datum), 2 + 2 * KINDS.index(kind), np.uint8)
+        tags[0] -= 1
+        parts += [text[at:start], datum]
+        marks += [np.zeros(start - at, np.uint8), tags]
+        at = end
+    return "".join([*parts, text[at:]]), np.concatenate([*marks, np.zeros(len(text) - at, np.uint8)])
+
+
+def training_windows(text: str, most: int, seed: int = 11) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Random numbers, characters and tags of windows around the digit groups and at-signs of a whole text, spelled in a few ways.
+
+    For each spelling these are the ``most`` windows with personal data that drew the lowest numbers, and as many without.
+    """
     rng = np.random.default_rng(seed)
-    chars, tags = [], []
-    for text in texts:
-        spans, out, marks, at = sorted(pattern_spans(text), key=lambda s: (s[1], -s[2])), "", [], 0
-        for kind, start, end in spans:
-            if start < at:
-                continue
-            datum = text[start:end] if rng.random() < 0.5 else _respelled(kind, text[start:end], rng)
-            first = 1 + 2 * KINDS.index(kind)
-            out += text[at:start] + datum
-            marks += [0] * (start - at) + [first] + [first + 1] * (len(datum) - 1)
-            at = end
-        out, marks = out + text[at:], marks + [0] * (len(text) - at)
-        last = -WINDOW
-        for hint in _HINT.finditer(out):
-            if hint.start() - last < WINDOW // 2:
-                continue
-            last = hint.start()
-            start = max(0, last - int(rng.integers(4, WINDOW - 16)))
-            ids = char_ids(out[start : start + WINDOW])
-            chars.append(np.pad(ids, (0, WINDOW - len(ids))))
-            tags.append(np.pad(marks[start : start + WINDOW], (0, WINDOW - len(ids))))
-    shape = (-1, WINDOW)
-    return np.array(chars, np.int64).reshape(shape).T, np.array(tags, np.int64).reshape(shape).T
+    for _ in range(SPELLINGS):
+        spelled, marks = _partly_respelled(text, rng)
+        hints, last = [], -WINDOW
+        for hint in _HINT.finditer(spelled):
+            if hint.start() - last >= WINDOW // 2:
+                last = hint.start()
+                hints.append(last)
+        starts = np.maximum(0, np.array(hints, np.int64) - rng.integers(4, WINDOW - 16, len(hints)))
+        chars, marks = (np.pad(x, (0, WINDOW)) for x in (char_ids(spelled).astype(np.uint8), marks))
+        marked = np.append(0, np.cumsum(marks > 0))
+        tagged, drawn = marked[starts + WINDOW] > marked[starts], rng.random(len(hints))
+        order = np.argsort(drawn)
+        kept = np.concatenate([order[tagged[order]][:most], order[~tagged[order]][:most]])
+        places = starts[kept, None] + np.arange(WINDOW)
+        yield drawn[kept], chars[places], marks[places]
 
 
 def _regions(text: str) -> list[tuple[int, int]]:
@@ -148,18 +161,38 @@ def personal_spans(tagger: SpanTagger | None, texts: list[str]) -> list[tuple[li
     return results
 
 
-def train_tagger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", documents: int = TRAINING_DOCUMENTS, steps: int = TRAINING_STEPS) -> SpanTagger | None:
-    """A tagger fitted on up to ``documents`` documents with digits or at-signs, chosen by a hash of the id; None if there are none.
+def _cut_windows(most: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = (pa.float64(), pa.bool_(), pa.binary(), pa.binary())
+        for batch in batches:
+            for text, dealt in zip(batch["text"].to_pylist(), batch["dealt"].to_pylist()):
+                for drawn, chars, tags in training_windows(text, most, dealt % (1 << 32)):
+                    columns = drawn, tags.any(axis=1), [row.tobytes() for row in chars], [row.tobytes() for row in tags]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["drawn", "tagged", "chars", "tags"])
+
+    return run
+
 
-    Only the first 20,000 characters of a training document are used; detection reads whole texts.
+def train_tagger(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", documents: int = TRAINING_DOCUMENTS, windows: int = TRAINING_WINDOWS, steps: int = TRAINING_STEPS
+) -> SpanTagger | None:
+    """A tagger fitted on windows of documents with digits or at-signs; None if no pattern span is among them.
+
+    Up to ``documents`` documents are chosen by a hash, more only if they are repeated rows.  Windows are cut from
+    their whole texts, and at most ``windows`` of them, drawn at random, half with personal data, reach Spark's driver.
     """
-    hinted = docs.where(F.col(text_col).rlike("[0-9@]")).select(F.xxhash64(id_col).alias("dealt"), F.substring(text_col, 1, 20_000).alias("text"))
+    dealt = F.xxhash64(id_col, text_col).alias("dealt")
+    hinted = docs.where(F.col(text_col).rlike("[0-9@]")).select(dealt, F.col(text_col).alias("text"))
     # Only hashes are ranked; the texts of the chosen documents follow in a second pass.
     last = hinted.select("dealt").orderBy("dealt").limit(documents).agg(F.max("dealt")).first()[0]
-    texts = [row.text for row in hinted.where(F.col("dealt") <= last).orderBy("dealt", "text").limit(documents).collect()] if last is not None else []
-    chars, tags = training_windows(texts)
-    if not tags.any():
+    if last is None:
+        return None
+    cut = hinted.where(F.col("dealt") <= last).mapInArrow(_cut_windows(windows // 2), "drawn double, tagged boolean, chars binary, tags binary")
+    cut = settle(cut, "train_tagger", "windows")
+    chosen = [row for tagged in (True, False) for row in cut.where(F.col("tagged") == tagged).orderBy("drawn", "chars", "tags").limit(windows // 2).collect()]
+    if not any(row.tagged for row in chosen):
         return None
+    chars, tags = (np.frombuffer(b"".join(row[c] for row in chosen), np.uint8).reshape(-1, WINDOW).T.astype(np.int64) for c in ("chars", "tags"))
     tagger = SpanTagger(1 + 2 * len(KINDS))
     tagger.fit(chars, tags, steps)
     return tagger

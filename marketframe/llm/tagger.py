@@ -80,17 +80,18 @@ class SpanTagger:
         grads = {"moves": pairs / size, "bias": d_scores.sum((0, 1)), "out": np.einsum("tnh,tnk->hk", both, d_scores)}
         d_both, h = d_scores @ self.weights["out"].T, self.hidden
         for k, way in enumerate(passes):
-            d_in, d_state = np.zeros((ALPHABET, 4 * h)), np.zeros((h, 4 * h))
+            all_gates, lasts = np.empty((steps, size, 4 * h)), np.empty((steps, size, h))
             carried, cell = np.zeros((size, h)), np.zeros((size, h))
             for t, opened, new, before, last, squashed in reversed(passes[way][1]):
                 d_out = d_both[t][:, k * h : (k + 1) * h] + carried
                 cell = cell + d_out * opened[:, 2 * h :] * (1 - squashed**2)
                 d_open = np.concatenate([cell * new, cell * before, d_out * squashed], axis=1) * opened * (1 - opened)
                 d_gates = np.concatenate([d_open, cell * opened[:, :h] * (1 - new**2)], axis=1)
-                np.add.at(d_in, chars[t], d_gates)
-                d_state += last.T @ d_gates
+                all_gates[t], lasts[t] = d_gates, last
                 carried, cell = d_gates @ self.weights[f"{way}_state"].T, cell * opened[:, h : 2 * h]
-            grads[f"{way}_in"], grads[f"{way}_state"] = d_in, d_state
+            flat = all_gates.reshape(-1, 4 * h)
+            grads[f"{way}_in"] = (chars.reshape(-1) == np.arange(ALPHABET)[:, None]).astype(float) @ flat
+            grads[f"{way}_state"] = lasts.reshape(-1, h).T @ flat
         return float(loss), grads
 
     def fit(self, chars: np.ndarray, tags: np.ndarray, steps: int, batch: int = 32, rate: float = 0.02, seed: int = 5) -> list[float]:

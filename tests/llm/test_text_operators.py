@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -150,6 +151,45 @@ def test_personal_data_patterns_and_masks(spark):
     assert find_personal_data(table, None).where("spans != ''").count() == 1
 
 
+def test_pattern_spans_equal_plain_searches():
+    plain = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+    rng = random.Random(21)
+    bits = ["1", "25", "4111 1111 1111 1111", "+1 555 0100 22", "10.0.0.7", "a.b@c.org", "@", ".", "-", " ", "+", "é", "x", "(", "٣"]
+    for _ in range(5000):
+        text = "".join(rng.choice(bits) for _ in range(rng.randint(0, 14)))
+        found = [(kind, m.start(), m.end()) for kind, pattern in plain.items() for m in re.finditer(pattern, text) if personal_patterns.plausible(kind, m[0])]
+        assert personal_patterns.pattern_spans(text) == found
+
+
+def test_trained_tagger_finds_unseen_spellings(spark):
+    """At least four in five addresses, numbers and cards in forms that no pattern covers, and nothing in clean texts."""
+    rng = random.Random(22)
+
+    def card():
+        number = "4" + "".join(rng.choices("0123456789", k=14))
+        return next(number + c for c in "0123456789" if personal_patterns.luhn(number + c))
+
+    def line(datum):
+        return f"{prose(rng, 12)} {rng.choice(['write to', 'call', 'paid by', 'see'])} {datum} {prose(rng, 8)} in {rng.randint(1900, 2030)}, part {rng.randint(1, 99)}."
+
+    email = lambda: (f"{rng.choice(['ann', 'lee', 'kim', 'joe'])}.{prose(rng, 1)}{rng.randint(1, 99)}", f"{prose(rng, 1)}.example.{rng.choice(['org', 'com'])}")
+    phone = lambda: f"({rng.randint(200, 999)}) {rng.randint(200, 999)}-{rng.randint(1000, 9999)}"
+    # Data that teach stand behind 30,000 characters of text in some documents.
+    taught = [line(rng.choice(["@".join(email()), "+1 " + phone(), card(), "nobody"])) for _ in range(600)]
+    taught = [("long ago " * 4000 if k % 100 == 0 else "") + t for k, t in enumerate(taught)]
+    tagger = personal_data.train_tagger(docs(spark, [*ODD, *taught]))
+    made = [datum for _ in range(40) for datum in (" @ ".join(email()), phone(), "/".join(re.findall("....", card())))]
+    texts = [line(datum) for datum in made]
+    rows = find_personal_data(docs(spark, texts + [line("nobody") for _ in range(100)]), tagger).collect()
+    found = [r.doc_id for r in rows if r.doc_id < len(made) and made[r.doc_id] in [texts[r.doc_id][slice(*map(int, s.split(":")[1:]))] for s in r.spans.split(",") if s]]
+    assert len(found) > 0.8 * len(made)
+    assert not any(r.spans for r in rows if r.doc_id >= len(made))
+    assert personal_data.train_tagger(docs(spark, ODD)) is None and personal_data.train_tagger(docs(spark, taught).limit(0)) is None
+
+
 def test_long_addresses_are_found_whole(monkeypatch):
     address = "anna." * 12 + "lee @ " + "mail-" * 14 + "host.example.org"
     text = f"write to {address}. Thanks"
@@ -173,7 +213,8 @@ def test_tagger_gradient_and_learning():
         tagger.weights[name][at] += 1e-5
         assert abs((losses[0] - losses[1]) / 2e-5 - grads[name][at]) < 1e-5
     texts = [f"see {'abcdef'[k % 6]} call +1 (555) 010-{1000 + k} soon, version {k}.0" for k in range(80)]
-    windows, marks = training_windows(texts)
+    cut = [part for text in texts for part in training_windows(text, 10)]
+    windows, marks = (np.concatenate([part[k] for part in cut]).T.astype(int) for k in (1, 2))
     learner = SpanTagger(9, hidden=8)
     learner.fit(windows, marks, 120)
     scores = learner.emissions(windows)
@@ -181,7 +222,41 @@ def test_tagger_gradient_and_learning():
     assert right > 0.95
 
 
+def fewest_edits(item, text):
+    """Edits between the item and the part of the text that is most like it."""
+    costs = [0] * (len(text) + 1)
+    for row, char in enumerate(item, 1):
+        last, costs[0] = costs[0], row
+        for k, other in enumerate(text, 1):
+            last, costs[k] = costs[k], min(last + (char != other), costs[k] + 1, costs[k - 1] + 1)
+    return min(costs)
+
+
 def test_benchmark_matches_equal_full_alignment(spark):
+    rng = random.Random(23)
+    items = [prose(rng, words) for words in (2, 4, 6, 9) for _ in range(4)]
+
+    def changed(item):
+        letters = list(item)
+        for _ in range(rng.randint(0, len(item) // 7)):
+            letters[rng.randrange(len(letters))] = rng.choice(["", "q", "zz"])
+        return "".join(letters)
+
+    texts = [prose(rng, rng.randint(0, 4)) + changed(rng.choice(items)) + prose(rng, rng.randint(0, 4)) for _ in range(120)]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id): r.edits for r in contamination.benchmark_passages(docs(spark, texts), bench).collect()}
+    edits = {(d, k): fewest_edits(item, text) for d, text in enumerate(texts) for k, item in enumerate(items)}
+    assert found == {(d, k): n for (d, k), n in edits.items() if n <= contamination.edit_budget(len(items[k]))}
+
+
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    bench = spark.createDataFrame([(1, " 42 "), (2, "No"), (3, "a b"), (4, "b c"), (5, "  "), (6, "é"), (7, "42")], "item_id bigint, text string")
+    texts = [None, "nothing 142 a bc", "It is 42.", "NO", "a b\tc", "x é", "  "]
+    found = {(r.doc_id, r.item_id, r.start, r.end, r.edits) for r in contamination.benchmark_passages(docs(spark, texts), bench).collect()}
+    assert found == {(2, 1, 6, 8, 0), (2, 7, 6, 8, 0), (3, 2, 0, 2, 0), (4, 3, 0, 3, 0), (4, 4, 2, 5, 0), (5, 6, 2, 3, 0)}
+
+
+def test_benchmark_passages_are_found_within_long_texts(spark):
     rng = random.Random(8)
     item = prose(rng, 30)
     letters = list(item)

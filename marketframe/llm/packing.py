@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.llm.byte_level import byte_alphabet, token_bytes
-from marketframe.llm.chunks import portions
 from marketframe.llm.work import map_rows
 
 WORD_END = "</w>"
@@ -68,7 +67,8 @@ class WordEncoder:
         coded = words.flatten().dictionary_encode()
         plain = pc.and_not(pc.match_substring_regex(coded.dictionary, PLAIN), pc.match_substring(coded.dictionary, "<|"))
         is_plain = plain.to_numpy(zero_copy_only=False)
-        ids, start, count = [], np.zeros(len(is_plain), np.int64), np.zeros(len(is_plain), np.int64)
+        # An Arrow text column has less than 2 GB, so positions fit in 32 bits, which halves the memory of a batch.
+        ids, start, count = [], np.zeros(len(is_plain), np.int32), np.zeros(len(is_plain), np.int32)
         first = 0
         for chosen, encode in ((is_plain, self._plain), (~is_plain, self._other)):
             if chosen.any():
@@ -78,11 +78,13 @@ class WordEncoder:
                 first += len(found)
         at = coded.indices.to_numpy()
         length = count[at]
-        ends = np.cumsum(length)
+        ends = np.cumsum(length, dtype=np.int32)
         per_text = np.diff(np.append(0, ends)[words.offsets.to_numpy() - words.offsets[0].as_py()])
         if not len(at):
             return np.empty(0, np.uint32), per_text
-        return np.concatenate(ids)[np.repeat(start[at] - ends + length, length) + np.arange(ends[-1])], per_text
+        place = np.repeat(start[at] - ends + length, length)
+        place += np.arange(len(place), dtype=np.int32)
+        return np.concatenate(ids)[place], per_text
 
 
 @lru_cache(maxsize=2)
@@ -117,20 +119,18 @@ def pack_documents(
     end = np.array([end_id], "<u4").tobytes()
 
     def make(batch: pa.RecordBatch) -> dict:
-        row, start, length, total, ids, k = [], [], [], [], [], 0
-        for texts in portions(batch[text_col], 1 << 24):
-            joined, counts = word_encoder(tokenizer_path).encode(texts)
-            for found in np.split(joined.astype("<u4"), np.cumsum(counts)[:-1]):
-                data, at = found.tobytes() + end, 0
-                tokens = len(data) // 4
-                for n in binary_lengths(tokens, longest):
-                    row.append(k)
-                    start.append(at)
-                    length.append(n)
-                    total.append(tokens)
-                    ids.append(data[4 * at : 4 * (at + n)])
-                    at += n
-                k += 1
+        row, start, length, total, ids = [], [], [], [], []
+        joined, counts = word_encoder(tokenizer_path).encode(batch[text_col])
+        for k, found in enumerate(np.split(joined.astype("<u4", copy=False), np.cumsum(counts)[:-1])):
+            data, at = found.tobytes() + end, 0
+            tokens = len(data) // 4
+            for n in binary_lengths(tokens, longest):
+                row.append(k)
+                start.append(at)
+                length.append(n)
+                total.append(tokens)
+                ids.append(data[4 * at : 4 * (at + n)])
+                at += n
         as_long = lambda x: pa.array(x, pa.int64())
         return {
             id_col: batch[id_col].take(as_long(row)), "start": as_long(start), "length": as_long(length),
@@ -138,7 +138,8 @@ def pack_documents(
         }
 
     id_type = docs.select(id_col).dtypes[0][1]
-    pieces = map_rows(docs, [id_col, text_col], make, f"{id_col} {id_type}, start bigint, length bigint, ids binary, doc_tokens bigint")
+    schema = f"{id_col} {id_type}, start bigint, length bigint, ids binary, doc_tokens bigint"
+    pieces = map_rows(docs, [id_col, text_col], make, schema, sized_by=text_col)
     return pieces.select(
         "*", F.round(F.log2("length")).cast("int").alias("bucket"), F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.personal_patterns import KINDS, Span, pattern_spans, plausible
 from marketframe.llm.tagger import SpanTagger, char_ids
-from marketframe.llm.work import settle
+from marketframe.llm.work import bounded, settle
 
 WINDOW = 64
 STRIDE = 32
@@ -221,7 +221,7 @@ def find_personal_data(docs: DataFrame, tagger: SpanTagger | None, id_col: str =
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, "text"):
             texts = [t or "" for t in batch["text"].to_pylist()]
             spans = personal_spans(tagger, texts)
             columns = [[_joined(base) for base, _ in spans], [_joined(every) for _, every in spans], [_masked(t, every) for t, (_, every) in zip(texts, spans)]]
@@ -235,7 +235,7 @@ def mask_personal_data(docs: DataFrame, tagger: SpanTagger | None, text_col: str
     """``docs`` with every span of personal data in the text replaced by its kind in brackets; all else stays as it is, null texts too."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, text_col):
             texts = batch[text_col].to_pylist()
             masked = [None if t is None else _masked(t, every) for t, (_, every) in zip(texts, personal_spans(tagger, [t or "" for t in texts]))]
             yield batch.set_column(batch.schema.get_field_index(text_col), text_col, pa.array(masked, pa.string()))

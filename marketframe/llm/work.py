@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketframe.llm.chunks import portions
 from marketframe.session import output_path
 from marketframe.sources.tables import write_table
 
@@ -22,12 +23,24 @@ def settle(df: DataFrame, job: str, table: str) -> DataFrame:
     return write_table(df, output_path(df.sparkSession, job, table))
 
 
-def map_rows(df: DataFrame, columns: list, make: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
-    """Apply ``make`` to Arrow batches of the given columns; it returns the new columns by name."""
+def bounded(batches: Iterator[pa.RecordBatch], column: str, size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in slices with about ``size`` bytes of the text ``column`` each, and one row at least.
+
+    A batch is bounded by rows, so what a task makes of it would grow with the length of its texts.
+    """
+    for batch in batches:
+        first = 0
+        for part in portions(batch[column], size):
+            yield batch.slice(first, len(part))
+            first += len(part)
+
+
+def map_rows(df: DataFrame, columns: list, make: Callable[[pa.RecordBatch], dict], schema: str, sized_by: str | None = None) -> DataFrame:
+    """Apply ``make`` to Arrow batches of the given columns, ``bounded`` by the text column ``sized_by``; it returns the new columns by name."""
     names = [part.split()[0] for part in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, sized_by) if sized_by else batches:
             made = make(batch)
             yield pa.RecordBatch.from_arrays([pa.array(made[n]) if not isinstance(made[n], pa.Array) else made[n] for n in names], names=names)
 

@@ -42,7 +42,7 @@ ALERT_SCHEMA = (
     "portfolio_id bigint, seq bigint, symbol string, trigger_kind string, trigger_price double, "
     "price double, received_at timestamp, request_id bigint"
 )
-ERROR_COUNT_SCHEMA = "hour timestamp, endpoint string, outcome string, requests bigint"
+ERROR_COUNT_SCHEMA = "hour timestamp, endpoint string, outcome string, request_id bigint"
 
 
 def read_landing(spark: SparkSession, landing_dir: str, schema: str, max_files: int | None = None,
@@ -144,18 +144,19 @@ def stream_feed_error_counts(spark: SparkSession, landing_dir: str, table_root:
                              trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
     """Count requests per UTC hour of request, endpoint and outcome (``hourly_outcomes``).
 
-    Every hour stays open, so a response counts however late it arrives; copies are dropped as in ``stream_decode_payloads``.
+    Every hour stays open, so a response counts however late it arrives.  Each batch keeps the hour and outcome of its
+    requests on disk, where copies in any batch are told apart: no list of all requests has to stay in memory.
     """
-    rows = D.decode_feed_payloads(read_landing(spark, landing_dir, PAYLOAD_SCHEMA, max_files))
-    requests = rows.select(F.timestamp_seconds(F.floor(F.unix_seconds("requested_at") / 3600) * 3600).alias("hour"), "endpoint", S.outcome().alias("outcome"))
-    counted = lambda batch: batch.groupBy("hour", "endpoint", "outcome").agg(F.count("*").alias("requests"))
-    return start_changes(requests, table_root, checkpoint_dir, trigger or AVAILABLE_NOW, counted)
+    rows = D.decode_feed_rows(read_landing(spark, landing_dir, PAYLOAD_SCHEMA, max_files))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("requested_at") / 3600) * 3600)
+    requests = rows.select(hour.alias("hour"), "endpoint", S.outcome().alias("outcome"), "request_id")
+    return start_changes(requests, table_root, checkpoint_dir, trigger or AVAILABLE_NOW)
 
 
 def hourly_outcomes(spark: SparkSession, table_root: str) -> DataFrame:
-    """Requests per hour, endpoint and outcome over all batches."""
-    changes = read_changes(spark, table_root, ERROR_COUNT_SCHEMA)
-    return changes.groupBy("hour", "endpoint", "outcome").agg(F.sum("requests").alias("requests"))
+    """Requests per hour, endpoint and outcome over all batches, each request counted once."""
+    requests = read_changes(spark, table_root, ERROR_COUNT_SCHEMA).dropDuplicates(["request_id"])
+    return requests.groupBy("hour", "endpoint", "outcome").agg(F.count("*").alias("requests"))
 
 
 def stream_order_log(spark: SparkSession, landing_dir: str, table_root: str, checkpoint_dir: str,

@@ -93,6 +93,17 @@ def test_a_replayed_batch_replaces_its_own_changes(spark):
     assert counts == {T: 1, T - dt.timedelta(days=9): 1}
 
 
+def test_hourly_counts_tell_copies_apart_without_a_list_of_requests_in_memory(spark):
+    landing, root, cp = folder("landing"), folder("table"), folder("cp")
+    rows = [(n, "quote", "AAA", T, T, QUOTE % 10 if n else None) for n in range(3)]
+    for batch, some in enumerate((rows[:2], rows)):
+        land(spark, some, PAYLOAD_SCHEMA, f"{landing}/b={batch}")
+        query = jobs.stream_feed_error_counts(spark, landing, root, cp)
+        query.awaitTermination()
+        assert not any(progress.stateOperators for progress in query.recentProgress)
+    assert bag(jobs.hourly_outcomes(spark, root)) == [(T, "quote", "ok", 2), (T, "quote", "request_failed", 1)]
+
+
 def test_ingest_stream_moves_a_later_conflict_to_quarantine(spark):
     landing, root, cp = folder("landing"), folder("table"), folder("cp")
     batch1 = [("2024-01-02", "AAA", 1.0, 1.0, 1.0, 1.0, 1.0, 5), ("2024-01-03", "AAA", 2.0, 2.0, 2.0, 2.0, 2.0, 5)]

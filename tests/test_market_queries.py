@@ -129,6 +129,16 @@ def test_minute_volatility_equals_a_plain_loop(spark):
     assert np.allclose([f[2] for f in found], [e[2] for e in expected], rtol=1e-12)
 
 
+def test_minute_returns_read_their_entries_once_and_cross_midnight(spark):
+    minutes = ["2024-03-01 23:58:59", "2024-03-01 23:59:30", "2024-03-01 23:59:59", "2024-03-02 00:00:30", "2024-03-02 00:02:30"]
+    entries = spark.createDataFrame(
+        [("A", minute, 2.0**n, START, n) for n, minute in enumerate(minutes)], "symbol string, minute string, close double, received_at timestamp, request_id bigint"
+    )
+    returns = volatility.minute_returns(entries)
+    assert sorted((str(r.minute), r.price, round(r.ret / math.log(2), 9)) for r in returns.collect()) == [("2024-03-01 23:59:59", 4.0, 2.0), ("2024-03-02 00:00:30", 8.0, 2.0)]
+    assert returns._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
+
+
 def test_no_other_cut_is_cheaper(spark):
     rng = np.random.default_rng(5)
     for scale in ([1, 1, 1], [1, 9, 1], [0, 0, 5]):

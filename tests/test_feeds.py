@@ -118,3 +118,23 @@ def test_feed_payloads_decode_once_per_request(spark):
     assert out[1].price == 1.0 and out[2].price == 30.0
     assert out[3].error == "provider_message" and out[4].error == "no_data"
     assert out[5].error == "malformed" and out[6].error == "request_failed"
+
+
+def test_each_body_is_checked_once(spark):
+    rows = D.decode_feed_rows(spark.createDataFrame([], SCHEMA))
+    plan = rows._jdf.queryExecution().analyzed().toString()
+    # Two looks at the type of a value and one at its items; another check would repeat them.
+    assert 0 < plan.count("$.pc") <= 2
+    assert 0 < plan.count("$.v,") <= 3
+
+
+def test_lists_with_nulls_or_other_fields_decode_as_strictly(spark):
+    # Bodies made up for the test.
+    candles = '{"s":"ok","t":[1,2],"o":[1,2],"h":[1,2],"l":[1,2],"c":[3,4.5],"v":[%s]%s}'
+    quote = '{"c":%s,"d":1,"dp":1,"h":1.5,"l":1,"o":1,"pc":1%s}'
+    bodies = [("candles", candles % ("1,2", "")), ("candles", candles % ("1,null", "")), ("candles", candles % ("1,2", ',"x":null')), ("candles", candles % ('1,"2"', "")),
+              ("quote", quote % (7, ',"t":5')), ("quote", quote % (7, ',"x":"y"')), ("quote", quote % ("null", ',"t":5'))]
+    rows = [(n, endpoint, "A", None, None, body) for n, (endpoint, body) in enumerate(bodies)]
+    found = D.decode_feed_rows(spark.createDataFrame(rows, SCHEMA)).orderBy("request_id").collect()
+    assert [r.price for r in found] == [4.5, None, 4.5, None, 7.0, 7.0, None]
+    assert [r.error for r in found] == [None, "malformed", None, "malformed", None, None, "malformed"]
